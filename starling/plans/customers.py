@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from starling.functions.scalars import months_between_labels
-from starling.plans.model import RetailModel
+from starling.plans.model import RETAIL_MODEL_SQL, RetailModel
 from starling.plans.sales import SUM_MONEY
 
 NET_MONEY = DecimalType(21, 2)
@@ -225,3 +225,121 @@ def promotion_share_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of orders and revenue that used a promotion, per order month."""
     m = RetailModel(spark, source_dir)
     return promotion_share(m.fact, m.silver["orders"])
+
+
+# --- the reports stated in DuckDB SQL over the raw tables, for tests -----------------
+
+CITY_REVENUE_SQL = RETAIL_MODEL_SQL + """
+SELECT c.city, count(DISTINCT f.customer_id)::BIGINT AS customers, count(DISTINCT f.order_id)::BIGINT AS orders,
+       CAST(sum(f.total_price) AS DECIMAL(20,2)) AS revenue
+FROM fact_order_items f LEFT JOIN dim_customers c ON c.customer_id = f.customer_id
+GROUP BY c.city
+"""
+
+CUSTOMER_LIFETIME_VALUE_SQL = RETAIL_MODEL_SQL + """,
+base AS (
+  SELECT customer_id, count(DISTINCT order_id)::BIGINT AS orders, count(*)::BIGINT AS lines,
+         CAST(sum(total_price) AS DECIMAL(20,2)) AS revenue, min(order_date) AS first_order_date,
+         max(order_date) AS last_order_date
+  FROM fact_order_items GROUP BY customer_id),
+refunds AS (
+  SELECT f.customer_id, sum(r.refund) AS refunds
+  FROM silver_returns r JOIN fact_order_items f ON f.order_item_id = r.order_item_id GROUP BY f.customer_id)
+SELECT b.customer_id, b.orders, b.lines, b.revenue,
+       CAST(coalesce(r.refunds, 0) AS DECIMAL(20,2)) AS refunds,
+       CAST(b.revenue - coalesce(r.refunds, 0) AS DECIMAL(21,2)) AS net_revenue,
+       b.first_order_date, b.last_order_date
+FROM base b LEFT JOIN refunds r ON r.customer_id = b.customer_id
+"""
+
+COHORT_RETENTION_SQL = RETAIL_MODEL_SQL + """,
+cust AS (SELECT customer_id, signup_month FROM dim_customers WHERE signup_month IS NOT NULL),
+sizes AS (SELECT signup_month, count(*)::BIGINT AS cohort_size FROM cust GROUP BY signup_month),
+active AS (
+  SELECT c.signup_month,
+         CAST((CAST(substr(f.order_month, 1, 4) AS INTEGER) * 12 + CAST(substr(f.order_month, 6, 2) AS INTEGER))
+            - (CAST(substr(c.signup_month, 1, 4) AS INTEGER) * 12 + CAST(substr(c.signup_month, 6, 2) AS INTEGER))
+            AS INTEGER) AS months_since,
+         f.customer_id
+  FROM fact_order_items f JOIN cust c ON c.customer_id = f.customer_id
+  WHERE f.order_month IS NOT NULL)
+SELECT a.signup_month, a.months_since, s.cohort_size, count(DISTINCT a.customer_id)::BIGINT AS active_customers,
+       count(DISTINCT a.customer_id) / s.cohort_size AS retention
+FROM active a JOIN sizes s ON s.signup_month = a.signup_month
+WHERE a.months_since >= 0
+GROUP BY a.signup_month, a.months_since, s.cohort_size
+"""
+
+NEW_VS_RETURNING_BY_MONTH_SQL = RETAIL_MODEL_SQL + """,
+months AS (SELECT DISTINCT customer_id, order_month FROM fact_order_items WHERE order_month IS NOT NULL),
+firsts AS (SELECT customer_id, min(order_month) AS first_month FROM months GROUP BY customer_id)
+SELECT m.order_month, count(*)::BIGINT AS buyers,
+       count(*) FILTER (WHERE m.order_month = f.first_month)::BIGINT AS new_buyers,
+       count(*) FILTER (WHERE m.order_month <> f.first_month)::BIGINT AS returning_buyers
+FROM months m JOIN firsts f ON f.customer_id = m.customer_id GROUP BY m.order_month
+"""
+
+REPEAT_PURCHASE_RATE_SQL = RETAIL_MODEL_SQL + """,
+per_customer AS (
+  SELECT customer_id, min(order_month) AS first_month, count(DISTINCT order_id) AS orders
+  FROM fact_order_items WHERE order_month IS NOT NULL GROUP BY customer_id)
+SELECT first_month, count(*)::BIGINT AS customers, count(*) FILTER (WHERE orders >= 2)::BIGINT AS repeaters,
+       count(*) FILTER (WHERE orders >= 2) / count(*) AS rate
+FROM per_customer GROUP BY first_month
+"""
+
+RFM_SEGMENTS_SQL = RETAIL_MODEL_SQL + """,
+dated AS (SELECT * FROM fact_order_items WHERE order_date IS NOT NULL),
+per_customer AS (
+  SELECT customer_id,
+         CAST(date_diff('day', max(order_date), (SELECT max(order_date) FROM dated)) AS INTEGER) AS recency_days,
+         count(DISTINCT order_id)::BIGINT AS frequency, CAST(sum(total_price) AS DECIMAL(20,2)) AS monetary
+  FROM dated GROUP BY customer_id),
+scored AS (
+  SELECT *,
+         CASE WHEN recency_days <= 30 THEN 5 WHEN recency_days <= 90 THEN 4 WHEN recency_days <= 180 THEN 3
+              WHEN recency_days <= 365 THEN 2 ELSE 1 END AS r_score,
+         CASE WHEN frequency >= 6 THEN 5 WHEN frequency >= 4 THEN 4 ELSE frequency END AS f_score,
+         CASE WHEN monetary < 50 THEN 1 WHEN monetary < 200 THEN 2 WHEN monetary < 500 THEN 3
+              WHEN monetary < 1000 THEN 4 ELSE 5 END AS m_score
+  FROM per_customer)
+SELECT customer_id, recency_days, frequency, monetary, CAST(r_score AS INTEGER) AS r_score,
+       CAST(f_score AS INTEGER) AS f_score, CAST(m_score AS INTEGER) AS m_score,
+       CAST(r_score AS VARCHAR) || CAST(f_score AS VARCHAR) || CAST(m_score AS VARCHAR) AS segment
+FROM scored
+"""
+
+SIGNUP_TO_FIRST_ORDER_SQL = RETAIL_MODEL_SQL + """,
+firsts AS (
+  SELECT customer_id, min(order_date) AS first_order_date
+  FROM fact_order_items WHERE order_date IS NOT NULL GROUP BY customer_id)
+SELECT c.customer_id, c.signup_date, f.first_order_date,
+       CAST(date_diff('day', c.signup_date, f.first_order_date) AS INTEGER) AS days_to_first_order
+FROM firsts f JOIN dim_customers c ON c.customer_id = f.customer_id
+WHERE c.signup_date IS NOT NULL
+"""
+
+INACTIVE_CUSTOMERS_SQL = RETAIL_MODEL_SQL + """,
+dated AS (SELECT * FROM fact_order_items WHERE order_date IS NOT NULL),
+last AS (SELECT customer_id, max(order_date) AS last_order_date FROM dated GROUP BY customer_id),
+joined AS (
+  SELECT c.customer_id, l.last_order_date,
+         CAST(date_diff('day', l.last_order_date, (SELECT max(order_date) FROM dated)) AS INTEGER) AS days_inactive
+  FROM dim_customers c LEFT JOIN last l ON l.customer_id = c.customer_id)
+SELECT * FROM joined WHERE last_order_date IS NULL OR days_inactive > 90
+"""
+
+PROMOTION_SHARE_BY_MONTH_SQL = RETAIL_MODEL_SQL + """,
+per_order AS (
+  SELECT f.order_month, f.order_id, sum(f.total_price) AS revenue, any_value(o.promotion_id) AS promotion_id
+  FROM fact_order_items f JOIN silver_orders o ON o.order_id = f.order_id GROUP BY f.order_month, f.order_id),
+monthly AS (
+  SELECT order_month, count(*)::BIGINT AS orders,
+         count(*) FILTER (WHERE promotion_id IS NOT NULL)::BIGINT AS promo_orders,
+         CAST(sum(revenue) AS DECIMAL(20,2)) AS revenue,
+         CAST(coalesce(sum(revenue) FILTER (WHERE promotion_id IS NOT NULL), 0) AS DECIMAL(20,2)) AS promo_revenue
+  FROM per_order GROUP BY order_month)
+SELECT *, CASE WHEN revenue = 0 THEN NULL ELSE CAST(promo_revenue AS DOUBLE) / CAST(revenue AS DOUBLE) END
+          AS promo_share
+FROM monthly
+"""

@@ -8,7 +8,7 @@ from pyspark.sql.types import DecimalType
 
 from starling.functions.scalars import fold_text, month_label, parse_date, utc_date
 from starling.operators.dedup import latest_per_key
-from starling.plans.model import RetailModel
+from starling.plans.model import RETAIL_MODEL_SQL, RetailModel
 from starling.plans.sales import SUM_MONEY
 
 NET_MONEY = DecimalType(21, 2)
@@ -262,3 +262,115 @@ def landing_lag(raw_orders: DataFrame, strict: bool = True) -> DataFrame:
 def ingestion_lag_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Late-data monitor: how long orders take to land after the order day, per order month."""
     return landing_lag(RetailModel(spark, source_dir).raw("orders"))
+
+
+# --- the reports stated in DuckDB SQL over the raw tables, for tests -----------------
+
+PAYMENT_RECONCILIATION_SQL = RETAIL_MODEL_SQL + """,
+totals AS (SELECT order_id, sum(total_price) AS order_total FROM fact_order_items GROUP BY order_id),
+paid AS (SELECT order_id, sum(amount) AS paid, count(*) AS payments FROM silver_payments GROUP BY order_id)
+SELECT o.order_id, CAST(coalesce(t.order_total, 0) AS DECIMAL(20,2)) AS order_total,
+       CAST(coalesce(p.paid, 0) AS DECIMAL(20,2)) AS paid, coalesce(p.payments, 0)::BIGINT AS payments,
+       CAST(coalesce(p.paid, 0) - coalesce(t.order_total, 0) AS DECIMAL(21,2)) AS difference,
+       CASE WHEN p.payments IS NULL THEN 'unpaid'
+            WHEN coalesce(p.paid, 0) = coalesce(t.order_total, 0) THEN 'matched'
+            WHEN coalesce(p.paid, 0) < coalesce(t.order_total, 0) THEN 'underpaid' ELSE 'overpaid' END AS status
+FROM silver_orders o LEFT JOIN totals t ON t.order_id = o.order_id LEFT JOIN paid p ON p.order_id = o.order_id
+"""
+
+PAID_UNSHIPPED_ORDERS_SQL = RETAIL_MODEL_SQL + """
+SELECT o.order_id, o.order_date, o.store_id, CAST(sum(p.amount) AS DECIMAL(20,2)) AS paid
+FROM silver_orders o JOIN silver_payments p ON p.order_id = o.order_id
+WHERE o.order_id NOT IN (SELECT order_id FROM silver_shipments)
+GROUP BY o.order_id, o.order_date, o.store_id
+"""
+
+PAYMENT_METHOD_MIX_SQL = RETAIL_MODEL_SQL + """
+SELECT strftime(o.order_date, '%Y-%m') AS order_month, lower(trim(p.payment_method, ' ')) AS method,
+       count(*)::BIGINT AS payments, CAST(sum(p.amount) AS DECIMAL(20,2)) AS amount
+FROM silver_payments p JOIN silver_orders o ON o.order_id = p.order_id
+GROUP BY 1, 2
+"""
+
+SHIPMENT_STATUS_BY_MONTH_SQL = RETAIL_MODEL_SQL + """
+SELECT strftime(o.order_date, '%Y-%m') AS order_month, s.status, count(*)::BIGINT AS shipments,
+       count(DISTINCT s.order_id)::BIGINT AS orders
+FROM silver_shipments s JOIN silver_orders o ON o.order_id = s.order_id
+GROUP BY 1, 2
+"""
+
+LATE_SHIPMENT_RATE_BY_STORE_SQL = RETAIL_MODEL_SQL + """,
+counts AS (
+  SELECT o.store_id, count(*)::BIGINT AS shipments,
+         count(*) FILTER (WHERE s.status = 'delivered')::BIGINT AS delivered,
+         count(*) FILTER (WHERE s.status = 'late')::BIGINT AS late,
+         count(*) FILTER (WHERE s.status = 'shipped')::BIGINT AS shipped
+  FROM silver_shipments s JOIN silver_orders o ON o.order_id = s.order_id GROUP BY o.store_id)
+SELECT *, CASE WHEN late + delivered = 0 THEN NULL ELSE late / (late + delivered) END AS late_rate FROM counts
+"""
+
+CARRIER_PERFORMANCE_SQL = RETAIL_MODEL_SQL + """,
+counts AS (
+  SELECT carrier, count(*)::BIGINT AS shipments,
+         count(*) FILTER (WHERE status = 'delivered')::BIGINT AS delivered,
+         count(*) FILTER (WHERE status = 'late')::BIGINT AS late,
+         count(*) FILTER (WHERE status = 'shipped')::BIGINT AS shipped
+  FROM silver_shipments GROUP BY carrier)
+SELECT *, CASE WHEN late + delivered = 0 THEN NULL ELSE late / (late + delivered) END AS late_rate FROM counts
+"""
+
+ORDER_FULFILMENT_STATUS_SQL = RETAIL_MODEL_SQL + """,
+per_order AS (
+  SELECT order_id, count(*) AS n, count(*) FILTER (WHERE status = 'late') AS late,
+         count(*) FILTER (WHERE status = 'delivered') AS delivered
+  FROM silver_shipments GROUP BY order_id)
+SELECT o.order_id, coalesce(p.n, 0)::BIGINT AS shipments,
+       CASE WHEN p.n IS NULL THEN 'no_shipment' WHEN p.late > 0 THEN 'late'
+            WHEN p.delivered = p.n THEN 'delivered' ELSE 'in_progress' END AS state
+FROM silver_orders o LEFT JOIN per_order p ON p.order_id = o.order_id
+"""
+
+REFUND_EXCEEDS_LINE_TOTAL_SQL = RETAIL_MODEL_SQL + """,
+per_line AS (SELECT order_item_id, CAST(sum(refund) AS DECIMAL(20,2)) AS line_refunds
+             FROM silver_returns GROUP BY order_item_id)
+SELECT r.return_id, r.order_item_id, r.refund, i.total_price,
+       CAST(r.refund - i.total_price AS DECIMAL(11,2)) AS excess, l.line_refunds
+FROM silver_returns r JOIN silver_order_items i ON i.order_item_id = r.order_item_id
+JOIN per_line l ON l.order_item_id = r.order_item_id
+WHERE r.refund > i.total_price OR l.line_refunds > i.total_price
+"""
+
+NET_REVENUE_BY_MONTH_SQL = RETAIL_MODEL_SQL + """,
+per_line AS (SELECT order_item_id, sum(refund) AS refund FROM silver_returns GROUP BY order_item_id)
+SELECT f.order_month, CAST(sum(f.total_price) AS DECIMAL(20,2)) AS gross,
+       CAST(coalesce(sum(l.refund), 0) AS DECIMAL(20,2)) AS refunds,
+       CAST(sum(f.total_price) - coalesce(sum(l.refund), 0) AS DECIMAL(21,2)) AS net,
+       count(l.order_item_id)::BIGINT AS returned_lines
+FROM fact_order_items f LEFT JOIN per_line l ON l.order_item_id = f.order_item_id
+GROUP BY f.order_month
+"""
+
+RETURN_RATE_BY_CATEGORY_SQL = RETAIL_MODEL_SQL + """,
+per_line AS (SELECT order_item_id, sum(refund) AS refund FROM silver_returns GROUP BY order_item_id)
+SELECT p.category_id, count(*)::BIGINT AS lines, count(l.order_item_id)::BIGINT AS returned_lines,
+       count(l.order_item_id) / count(*) AS return_rate, CAST(sum(f.total_price) AS DECIMAL(20,2)) AS revenue,
+       CAST(coalesce(sum(l.refund), 0) AS DECIMAL(20,2)) AS refunds
+FROM fact_order_items f LEFT JOIN dim_products p ON p.product_id = f.product_id
+LEFT JOIN per_line l ON l.order_item_id = f.order_item_id
+GROUP BY p.category_id
+"""
+
+INGESTION_LAG_REPORT_SQL = """
+WITH first_landing AS (
+  SELECT * FROM raw_orders
+  QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY ingestion_timestamp ASC) = 1),
+dated AS (
+  SELECT CAST(substr(order_date, 1, 10) AS DATE) AS d,
+         CAST(timezone('UTC', ingestion_timestamp) AS DATE) AS landed
+  FROM first_landing WHERE order_date IS NOT NULL)
+SELECT strftime(d, '%Y-%m') AS order_month, count(*)::BIGINT AS orders,
+       count(*) FILTER (WHERE date_diff('day', d, landed) <= 1)::BIGINT AS on_time,
+       count(*) FILTER (WHERE date_diff('day', d, landed) > 1)::BIGINT AS late,
+       CAST(max(date_diff('day', d, landed)) AS INTEGER) AS max_lag_days
+FROM dated GROUP BY 1
+"""

@@ -40,3 +40,35 @@ def product_price_history(spark: SparkSession, source_dir: str, store: TableStor
     store.replace(price_history(read_raw(spark, source_dir, "products")), "product_price_history",
                   cluster_by="product_id")
     return store.read("product_price_history")
+
+
+# The histories stated in DuckDB SQL over the raw tables, for tests.
+CUSTOMER_CITY_HISTORY_SQL = """
+WITH versions AS (
+  SELECT customer_id, ingestion_timestamp, any_value(city) AS city, any_value(signup_date) AS signup_date
+  FROM raw_customers GROUP BY customer_id, ingestion_timestamp),
+flagged AS (
+  SELECT *, lag(city) OVER w AS prev_city, row_number() OVER w AS rn
+  FROM versions WINDOW w AS (PARTITION BY customer_id ORDER BY ingestion_timestamp)),
+starts AS (SELECT * FROM flagged WHERE rn = 1 OR city IS DISTINCT FROM prev_city)
+SELECT customer_id, city, CAST(substr(signup_date, 1, 10) AS DATE) AS signup_date, ingestion_timestamp AS valid_from,
+       lead(ingestion_timestamp) OVER (PARTITION BY customer_id ORDER BY ingestion_timestamp) AS valid_to,
+       lead(ingestion_timestamp) OVER (PARTITION BY customer_id ORDER BY ingestion_timestamp) IS NULL AS is_current
+FROM starts
+"""
+
+PRODUCT_PRICE_HISTORY_SQL = """
+WITH versions AS (
+  SELECT product_id, ingestion_timestamp,
+         CASE WHEN isnan(any_value(price)) OR isinf(any_value(price)) THEN NULL
+              ELSE CAST(CAST(any_value(price) AS VARCHAR) AS DECIMAL(10,2)) END AS price
+  FROM raw_products GROUP BY product_id, ingestion_timestamp),
+flagged AS (
+  SELECT *, lag(price) OVER w AS prev_price, row_number() OVER w AS rn
+  FROM versions WINDOW w AS (PARTITION BY product_id ORDER BY ingestion_timestamp)),
+starts AS (SELECT * FROM flagged WHERE rn = 1 OR price IS DISTINCT FROM prev_price)
+SELECT product_id, price, ingestion_timestamp AS valid_from,
+       lead(ingestion_timestamp) OVER (PARTITION BY product_id ORDER BY ingestion_timestamp) AS valid_to,
+       lead(ingestion_timestamp) OVER (PARTITION BY product_id ORDER BY ingestion_timestamp) IS NULL AS is_current
+FROM starts
+"""

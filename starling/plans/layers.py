@@ -20,6 +20,7 @@ from starling.operators.checks import check_required_columns, check_row_count, c
 from starling.operators.keys import DEFAULT_BROADCAST_KEYS
 from starling.plans import gold
 from starling.plans.silver import annotate, apply_types, passes_key_checks
+from starling.plans.model import RETAIL_MODEL_SQL
 from starling.plans.spec import SPECS
 from starling.sources.raw import ENTITIES, read_all_raw, read_raw
 from starling.sources.store import TableStore
@@ -310,3 +311,43 @@ def ingestion_run_log(spark: SparkSession, source_dir: str, run_id: str = "refre
     store.replace_slices(spark.createDataFrame(rows, RUN_LOG_SCHEMA), RUN_LOG_TABLE, "run_id", num_partitions=1)
     log_df = store.read_slices(RUN_LOG_TABLE, slice_col="run_id")
     return log_df.where(F.col("run_id") == run_id).select(*RUN_LOG_SCHEMA.fieldNames())
+
+
+# --- the status reports stated in DuckDB SQL over the raw tables, for tests --------------
+BRONZE_ORDER_ITEMS_SQL = "SELECT * FROM raw_order_items"
+
+BRONZE_LAYER_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{e}' AS table_name, 'ok' AS status, (SELECT count(*) FROM raw_{e})::BIGINT AS rows, "
+    f"CAST(NULL AS VARCHAR) AS error" for e in ENTITIES
+)
+
+SILVER_LAYER_SQL = RETAIL_MODEL_SQL + "\nUNION ALL\n".join(
+    f"SELECT '{e}' AS table_name, 'ok' AS status, (SELECT count(*) FROM silver_{e})::BIGINT AS rows, "
+    f"CAST(NULL AS VARCHAR) AS error" for e in ENTITIES
+)
+
+GOLD_LAYER_SQL = RETAIL_MODEL_SQL + "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, 'ok' AS status, (SELECT count(*) FROM {t})::BIGINT AS rows, "
+    f"CAST(NULL AS VARCHAR) AS error" for t in GOLD_TABLES
+)
+
+RAW_TO_STAR_REFRESH_SQL = RETAIL_MODEL_SQL + "\nUNION ALL\n".join(
+    [f"SELECT 'bronze' AS layer, '{e}' AS table_name, 'ok' AS status, (SELECT count(*) FROM raw_{e})::BIGINT AS rows"
+     for e in ENTITIES]
+    + [f"SELECT 'silver', '{e}', 'ok', (SELECT count(*) FROM silver_{e})" for e in ENTITIES]
+    + [f"SELECT 'gold', '{t}', 'ok', (SELECT count(*) FROM {t})" for t in GOLD_TABLES]
+)
+
+_GOLD_INPUTS = {"fact_order_items": "silver_order_items", "dim_products": "silver_products",
+                "dim_customers": "silver_customers"}
+
+INGESTION_RUN_LOG_SQL = RETAIL_MODEL_SQL + "\nUNION ALL\n".join(
+    [f"SELECT 'refresh' AS run_id, 'bronze' AS layer, '{e}' AS table_name, 'ok' AS status, "
+     f"(SELECT count(*) FROM raw_{e})::BIGINT AS rows_in, (SELECT count(*) FROM raw_{e})::BIGINT AS rows_out, "
+     f"CAST(NULL AS VARCHAR) AS error" for e in ENTITIES]
+    + [f"SELECT 'refresh', 'silver', '{e}', 'ok', (SELECT count(*) FROM raw_{e}), "
+       f"(SELECT count(*) FROM silver_{e}), NULL" for e in ENTITIES]
+    + [f"SELECT 'refresh', 'gold', '{t}', 'ok', (SELECT count(*) FROM {_GOLD_INPUTS[t]}), "
+       f"(SELECT count(*) FROM {t}), NULL" for t in ("fact_order_items", "dim_products", "dim_customers")]
+    + ["SELECT 'refresh', 'gold', 'dim_date', 'ok', 0, (SELECT count(*) FROM dim_date), NULL"]
+)

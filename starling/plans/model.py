@@ -193,3 +193,22 @@ def dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 def calendar_for_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Calendar spanning exactly the clean orders' dates, days without orders included."""
     return gold.calendar_between_data(RetailModel(spark, source_dir).silver["orders"], "order_date")
+
+
+SILVER_CUSTOMERS_SQL = RETAIL_MODEL_SQL + "SELECT * FROM silver_customers"
+SILVER_PRODUCTS_SQL = RETAIL_MODEL_SQL + "SELECT * FROM silver_products"
+SILVER_ORDERS_SQL = RETAIL_MODEL_SQL + "SELECT * FROM silver_orders"
+SILVER_ORDER_ITEMS_SQL = RETAIL_MODEL_SQL + "SELECT * FROM silver_order_items"
+SILVER_PAYMENTS_SQL = RETAIL_MODEL_SQL + "SELECT * FROM silver_payments"
+SILVER_SHIPMENTS_SQL = RETAIL_MODEL_SQL + "SELECT * FROM silver_shipments"
+SILVER_RETURNS_SQL = RETAIL_MODEL_SQL + "SELECT * FROM silver_returns"
+FACT_ORDER_ITEMS_SQL = RETAIL_MODEL_SQL + "SELECT * FROM fact_order_items"
+DIM_PRODUCTS_SQL = RETAIL_MODEL_SQL + "SELECT * FROM dim_products"
+DIM_CUSTOMERS_SQL = RETAIL_MODEL_SQL + "SELECT * FROM dim_customers"
+CALENDAR_FOR_ORDERS_SQL = RETAIL_MODEL_SQL + """
+SELECT CAST(d AS DATE) AS date, CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month,
+       CAST(day(d) AS INTEGER) AS day, monthname(d) AS month_name, dayname(d) AS day_name,
+       CAST(quarter(d) AS INTEGER) AS quarter, strftime(d, '%Y-%m') AS year_month
+FROM generate_series((SELECT min(order_date) FROM silver_orders), (SELECT max(order_date) FROM silver_orders),
+                     INTERVAL 1 DAY) AS t(d)
+"""

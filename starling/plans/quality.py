@@ -17,7 +17,7 @@ from starling.operators.checks import (
     required_columns_report, row_count_report, uniqueness_report,
 )
 from starling.operators.profile import column_profile, repeat_profile, schema_drift
-from starling.plans.model import RetailModel
+from starling.plans.model import RETAIL_MODEL_SQL, RetailModel
 from starling.plans.silver import annotate, first_failed_check, passes_key_checks
 from starling.plans.spec import SPECS
 from starling.sources.raw import ENTITIES, read_all_raw
@@ -181,3 +181,146 @@ def orphans(m: RetailModel) -> DataFrame:
 def orphan_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Foreign-key health per relation: rows checked, NULL keys, keys whose parent is missing."""
     return orphans(RetailModel(spark, source_dir))
+
+
+# --- the reports stated in DuckDB SQL over the raw tables, for tests -----------------
+# Statements covering all seven tables are generated from the table specs.
+
+NOT_EMPTY_CHECK_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{e}' AS table_name, (SELECT count(*) FROM raw_{e}) > 0 AS has_rows" for e in ENTITIES
+)
+
+KEY_NULL_CHECK_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{e}' AS table_name, '{c}' AS column_name, count(*)::BIGINT AS rows, "
+    f"count(*) FILTER (WHERE {c} IS NULL)::BIGINT AS null_count FROM raw_{e}"
+    for e in ENTITIES for c in SPECS[e].required
+)
+
+NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{e}' AS table_name, '{c}' AS column_name, count(*)::BIGINT AS rows, "
+    f"count(*) FILTER (WHERE {c} IS NULL)::BIGINT AS null_count, count(DISTINCT {c})::BIGINT AS distinct_values "
+    f"FROM raw_{e}"
+    for e in ENTITIES for c in SPECS[e].declared_types
+)
+
+DUPLICATE_ROWS_REPORT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{e}' AS table_name, (SELECT count(*) FROM raw_{e})::BIGINT AS rows, "
+    f"(SELECT count(*) FROM (SELECT DISTINCT * FROM raw_{e}))::BIGINT AS distinct_rows, "
+    f"count(*)::BIGINT AS keys, count(*) FILTER (WHERE v >= 2)::BIGINT AS multi_version_keys, "
+    f"coalesce(max(v), 0)::BIGINT AS max_versions "
+    f"FROM (SELECT {SPECS[e].key}, count(DISTINCT ingestion_timestamp) AS v FROM raw_{e} GROUP BY 1)"
+    for e in ENTITIES
+)
+
+
+def _unique_sql(table: str, label: str, key: str) -> str:
+    distinct = f"count(DISTINCT {key}) + CASE WHEN count(*) FILTER (WHERE {key} IS NULL) > 0 THEN 1 ELSE 0 END"
+    return (f"SELECT '{label}' AS table_name, count(*)::BIGINT AS rows, ({distinct})::BIGINT AS distinct_keys, "
+            f"count(*) = {distinct} AS passed FROM {table}")
+
+
+KEY_UNIQUENESS_CHECK_SQL = RETAIL_MODEL_SQL + "\nUNION ALL\n".join(
+    [_unique_sql(f"silver_{e}", f"silver_{e}", SPECS[e].key) for e in ENTITIES]
+    + [_unique_sql("dim_products", "dim_products", "product_id"),
+       _unique_sql("dim_customers", "dim_customers", "customer_id"),
+       _unique_sql("fact_order_items", "fact_order_items", "order_item_id")]
+)
+
+FACT_ROW_COUNT_CHECK_SQL = RETAIL_MODEL_SQL + """
+SELECT (SELECT count(*) FROM silver_order_items)::BIGINT AS source_rows,
+       (SELECT count(*) FROM fact_order_items)::BIGINT AS fact_rows,
+       (SELECT count(*) FROM silver_order_items) = (SELECT count(*) FROM fact_order_items) AS passed
+"""
+
+# Rows of each table that reach its key checks: newest version passing the value rules.
+_REACHING_SQL = RETAIL_MODEL_SQL + """,
+reach_orders AS (SELECT * FROM latest_orders),
+reach_order_items AS (SELECT * FROM latest_order_items WHERE price > 0 AND qty > 0),
+reach_payments AS (SELECT * FROM latest_payments WHERE amount > 0),
+reach_shipments AS (SELECT * FROM latest_shipments WHERE lower(trim(status, ' ')) IN ('shipped', 'delivered', 'late')),
+reach_returns AS (SELECT * FROM latest_returns WHERE refund > 0)
+"""
+
+ORPHAN_REPORT_SQL = _REACHING_SQL + """
+SELECT 'orders' AS child_table, 'customer_id' AS fk_column, 'customers' AS parent_table, count(*)::BIGINT AS rows_checked,
+       count(*) FILTER (WHERE customer_id IS NULL)::BIGINT AS null_keys,
+       count(*) FILTER (WHERE customer_id IS NOT NULL
+                        AND customer_id NOT IN (SELECT customer_id FROM silver_customers))::BIGINT AS orphan_keys
+FROM reach_orders
+UNION ALL
+SELECT 'order_items', 'order_id', 'orders', count(*), count(*) FILTER (WHERE order_id IS NULL),
+       count(*) FILTER (WHERE order_id IS NOT NULL AND order_id NOT IN (SELECT order_id FROM silver_orders))
+FROM reach_order_items
+UNION ALL
+SELECT 'order_items', 'product_id', 'products', count(*), count(*) FILTER (WHERE product_id IS NULL),
+       count(*) FILTER (WHERE product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM silver_products))
+FROM reach_order_items WHERE order_id IN (SELECT order_id FROM silver_orders)
+UNION ALL
+SELECT 'payments', 'order_id', 'orders', count(*), count(*) FILTER (WHERE order_id IS NULL),
+       count(*) FILTER (WHERE order_id IS NOT NULL AND order_id NOT IN (SELECT order_id FROM silver_orders))
+FROM reach_payments
+UNION ALL
+SELECT 'shipments', 'order_id', 'orders', count(*), count(*) FILTER (WHERE order_id IS NULL),
+       count(*) FILTER (WHERE order_id IS NOT NULL AND order_id NOT IN (SELECT order_id FROM silver_orders))
+FROM reach_shipments
+UNION ALL
+SELECT 'returns', 'order_item_id', 'order_items', count(*), count(*) FILTER (WHERE order_item_id IS NULL),
+       count(*) FILTER (WHERE order_item_id IS NOT NULL
+                        AND order_item_id NOT IN (SELECT order_item_id FROM silver_order_items))
+FROM reach_returns
+"""
+
+QUARANTINE_REJECTS_SQL = RETAIL_MODEL_SQL + """
+SELECT 'products' AS table_name, product_id AS record_key, 'rule:price' AS reason, ingestion_timestamp
+FROM latest_products WHERE product_id NOT IN (SELECT product_id FROM silver_products)
+UNION ALL
+SELECT 'orders', order_id, 'fk:customer_id', ingestion_timestamp
+FROM latest_orders WHERE order_id NOT IN (SELECT order_id FROM silver_orders)
+UNION ALL
+SELECT 'order_items', order_item_id,
+       CASE WHEN coalesce(price > 0, false) = false THEN 'rule:price'
+            WHEN coalesce(qty > 0, false) = false THEN 'rule:qty'
+            WHEN order_id IS NULL OR order_id NOT IN (SELECT order_id FROM silver_orders) THEN 'fk:order_id'
+            ELSE 'fk:product_id' END, ingestion_timestamp
+FROM latest_order_items WHERE order_item_id NOT IN (SELECT order_item_id FROM silver_order_items)
+UNION ALL
+SELECT 'payments', payment_id,
+       CASE WHEN coalesce(amount > 0, false) = false THEN 'rule:amount' ELSE 'fk:order_id' END, ingestion_timestamp
+FROM latest_payments WHERE payment_id NOT IN (SELECT payment_id FROM silver_payments)
+UNION ALL
+SELECT 'shipments', shipment_id,
+       CASE WHEN coalesce(lower(trim(status, ' ')) IN ('shipped', 'delivered', 'late'), false) = false
+            THEN 'rule:status' ELSE 'fk:order_id' END, ingestion_timestamp
+FROM latest_shipments WHERE shipment_id NOT IN (SELECT shipment_id FROM silver_shipments)
+UNION ALL
+SELECT 'returns', return_id,
+       CASE WHEN coalesce(refund > 0, false) = false THEN 'rule:refund' ELSE 'fk:order_item_id' END,
+       ingestion_timestamp
+FROM latest_returns WHERE return_id NOT IN (SELECT return_id FROM silver_returns)
+"""
+
+ROW_COUNT_AUDIT_SQL = RETAIL_MODEL_SQL + """
+SELECT 'customers' AS table_name, (SELECT count(*) FROM raw_customers)::BIGINT AS rows_in,
+       (SELECT count(*) FROM latest_customers)::BIGINT AS rows_deduped,
+       (SELECT count(*) FROM latest_customers)::BIGINT AS rows_valid,
+       (SELECT count(*) FROM silver_customers)::BIGINT AS rows_out
+UNION ALL
+SELECT 'products', (SELECT count(*) FROM raw_products), (SELECT count(*) FROM latest_products),
+       (SELECT count(*) FROM latest_products WHERE price > 0), (SELECT count(*) FROM silver_products)
+UNION ALL
+SELECT 'orders', (SELECT count(*) FROM raw_orders), (SELECT count(*) FROM latest_orders),
+       (SELECT count(*) FROM latest_orders), (SELECT count(*) FROM silver_orders)
+UNION ALL
+SELECT 'order_items', (SELECT count(*) FROM raw_order_items), (SELECT count(*) FROM latest_order_items),
+       (SELECT count(*) FROM latest_order_items WHERE price > 0 AND qty > 0), (SELECT count(*) FROM silver_order_items)
+UNION ALL
+SELECT 'payments', (SELECT count(*) FROM raw_payments), (SELECT count(*) FROM latest_payments),
+       (SELECT count(*) FROM latest_payments WHERE amount > 0), (SELECT count(*) FROM silver_payments)
+UNION ALL
+SELECT 'shipments', (SELECT count(*) FROM raw_shipments), (SELECT count(*) FROM latest_shipments),
+       (SELECT count(*) FROM latest_shipments WHERE lower(trim(status, ' ')) IN ('shipped', 'delivered', 'late')),
+       (SELECT count(*) FROM silver_shipments)
+UNION ALL
+SELECT 'returns', (SELECT count(*) FROM raw_returns), (SELECT count(*) FROM latest_returns),
+       (SELECT count(*) FROM latest_returns WHERE refund > 0), (SELECT count(*) FROM silver_returns)
+"""

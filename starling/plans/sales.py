@@ -20,7 +20,7 @@ from pyspark.sql.types import DecimalType
 
 from starling.functions.scalars import months_between_labels
 from starling.operators.ranking import top_k_with_ties
-from starling.plans.model import RetailModel
+from starling.plans.model import RETAIL_MODEL_SQL, RetailModel
 
 SUM_MONEY = DecimalType(20, 2)
 
@@ -306,3 +306,124 @@ def top_products_monthly(fact: DataFrame, k: int = 3) -> DataFrame:
 def top_products_per_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """The three best-selling products of each order month by revenue, ties kept."""
     return top_products_monthly(RetailModel(spark, source_dir).fact, 3)
+
+
+# --- the reports stated in DuckDB SQL over the raw tables, for tests -----------------
+REVENUE_BY_MONTH_SQL = RETAIL_MODEL_SQL + """
+SELECT order_month, count(*)::BIGINT AS lines, count(DISTINCT order_id)::BIGINT AS orders,
+       sum(qty)::BIGINT AS units, CAST(sum(total_price) AS DECIMAL(20,2)) AS revenue
+FROM fact_order_items GROUP BY order_month
+"""
+
+REVENUE_BY_CATEGORY_MONTH_SQL = RETAIL_MODEL_SQL + """
+SELECT f.order_month, p.category_id, count(*)::BIGINT AS lines, sum(f.qty)::BIGINT AS units,
+       CAST(sum(f.total_price) AS DECIMAL(20,2)) AS revenue
+FROM fact_order_items f LEFT JOIN dim_products p ON f.product_id = p.product_id
+GROUP BY f.order_month, p.category_id
+"""
+
+SUPPLIER_REVENUE_BY_MONTH_SQL = RETAIL_MODEL_SQL + """
+SELECT f.order_month, p.supplier_id, count(DISTINCT f.product_id)::BIGINT AS products, count(*)::BIGINT AS lines,
+       sum(f.qty)::BIGINT AS units, CAST(sum(f.total_price) AS DECIMAL(20,2)) AS revenue
+FROM fact_order_items f LEFT JOIN dim_products p ON f.product_id = p.product_id
+GROUP BY f.order_month, p.supplier_id
+"""
+
+AVERAGE_ORDER_VALUE_BY_MONTH_SQL = RETAIL_MODEL_SQL + """,
+per_order AS (
+  SELECT order_month, order_id, count(*) AS lines, sum(total_price) AS value
+  FROM fact_order_items GROUP BY order_month, order_id)
+SELECT order_month, count(*)::BIGINT AS orders, CAST(sum(value) AS DECIMAL(20,2)) AS revenue,
+       CAST(sum(value) AS DOUBLE) / count(*) AS avg_order_value, sum(lines) / count(*) AS avg_lines,
+       CAST(max(value) AS DECIMAL(20,2)) AS max_order_value
+FROM per_order GROUP BY order_month
+"""
+
+BASKET_SIZE_DISTRIBUTION_SQL = RETAIL_MODEL_SQL + """,
+per_order AS (
+  SELECT order_id, count(*) AS lines, sum(qty) AS units, sum(total_price) AS value
+  FROM fact_order_items GROUP BY order_id)
+SELECT lines::BIGINT AS basket_lines, count(*)::BIGINT AS orders, sum(units)::BIGINT AS units,
+       CAST(sum(value) AS DECIMAL(20,2)) AS revenue
+FROM per_order GROUP BY lines
+"""
+
+REVENUE_GROWTH_BY_MONTH_SQL = RETAIL_MODEL_SQL + """,
+monthly AS (
+  SELECT order_month, CAST(sum(total_price) AS DECIMAL(20,2)) AS revenue
+  FROM fact_order_items WHERE order_month IS NOT NULL GROUP BY order_month),
+with_prev AS (
+  SELECT m.order_month, m.revenue,
+         CAST(sum(m.revenue) OVER (ORDER BY m.order_month) AS DECIMAL(30,2)) AS cumulative_revenue,
+         p.revenue AS prev_revenue
+  FROM monthly m LEFT JOIN monthly p
+    ON p.order_month = strftime(strptime(m.order_month || '-01', '%Y-%m-%d') - INTERVAL 1 MONTH, '%Y-%m'))
+SELECT order_month, revenue, cumulative_revenue, prev_revenue,
+       CASE WHEN prev_revenue IS NULL OR prev_revenue = 0 THEN NULL
+            ELSE CAST(revenue - prev_revenue AS DOUBLE) / CAST(prev_revenue AS DOUBLE) END AS growth
+FROM with_prev
+"""
+
+SALES_BY_QUARTER_SQL = RETAIL_MODEL_SQL + """
+SELECT CAST(year(order_date) AS INTEGER) AS year, CAST(quarter(order_date) AS INTEGER) AS quarter,
+       count(DISTINCT order_id)::BIGINT AS orders, count(DISTINCT customer_id)::BIGINT AS customers,
+       count(*)::BIGINT AS lines, CAST(sum(total_price) AS DECIMAL(20,2)) AS revenue
+FROM fact_order_items WHERE order_date IS NOT NULL GROUP BY 1, 2
+"""
+
+SALES_BY_WEEKDAY_SQL = RETAIL_MODEL_SQL + """,
+daily AS (
+  SELECT order_date, count(*) AS lines, sum(total_price) AS revenue
+  FROM fact_order_items WHERE order_date IS NOT NULL GROUP BY order_date)
+SELECT d.day_name, count(*)::BIGINT AS calendar_days, coalesce(sum(s.lines), 0)::BIGINT AS lines,
+       CAST(coalesce(sum(s.revenue), 0) AS DECIMAL(20,2)) AS revenue,
+       CAST(coalesce(sum(s.revenue), 0) AS DOUBLE) / count(*) AS avg_daily_revenue
+FROM dim_date d LEFT JOIN daily s ON s.order_date = d.date
+GROUP BY d.day_name
+"""
+
+STORE_DAILY_SALES_SQL = RETAIL_MODEL_SQL + """,
+lines AS (
+  SELECT f.order_id, f.order_date, f.total_price, o.store_id
+  FROM fact_order_items f JOIN silver_orders o ON f.order_id = o.order_id),
+stores AS (SELECT DISTINCT store_id FROM lines),
+daily AS (
+  SELECT store_id, order_date, count(DISTINCT order_id) AS orders, sum(total_price) AS revenue
+  FROM lines WHERE order_date BETWEEN DATE '2020-01-01' AND DATE '2024-01-31'
+  GROUP BY store_id, order_date)
+SELECT s.store_id, d.date, coalesce(x.orders, 0)::BIGINT AS orders,
+       CAST(coalesce(x.revenue, 0) AS DECIMAL(20,2)) AS revenue
+FROM stores s CROSS JOIN dim_date d
+LEFT JOIN daily x ON x.store_id IS NOT DISTINCT FROM s.store_id AND x.order_date = d.date
+"""
+
+FACT_DATES_OUTSIDE_CALENDAR_SQL = RETAIL_MODEL_SQL + """,
+issues AS (
+  SELECT 'null_date' AS issue UNION ALL SELECT 'before_calendar' UNION ALL SELECT 'after_calendar'),
+tagged AS (
+  SELECT CASE WHEN order_date IS NULL THEN 'null_date'
+              WHEN order_date < DATE '2020-01-01' THEN 'before_calendar'
+              WHEN order_date > DATE '2024-01-31' THEN 'after_calendar' END AS issue, total_price
+  FROM fact_order_items)
+SELECT i.issue, count(t.issue)::BIGINT AS lines, CAST(coalesce(sum(t.total_price), 0) AS DECIMAL(20,2)) AS revenue
+FROM issues i LEFT JOIN tagged t ON t.issue = i.issue GROUP BY i.issue
+"""
+
+TOP_PRODUCTS_BY_REVENUE_SQL = RETAIL_MODEL_SQL + """,
+per_product AS (
+  SELECT product_id, CAST(sum(total_price) AS DECIMAL(20,2)) AS revenue, sum(qty)::BIGINT AS units,
+         count(*)::BIGINT AS lines
+  FROM fact_order_items GROUP BY product_id),
+ranked AS (SELECT *, CAST(rank() OVER (ORDER BY revenue DESC) AS INTEGER) AS rank FROM per_product)
+SELECT r.product_id, p.category_id, r.revenue, r.units, r.lines, r.rank
+FROM ranked r LEFT JOIN dim_products p ON p.product_id = r.product_id WHERE r.rank <= 10
+"""
+
+TOP_PRODUCTS_PER_MONTH_SQL = RETAIL_MODEL_SQL + """,
+per AS (
+  SELECT order_month, product_id, CAST(sum(total_price) AS DECIMAL(20,2)) AS revenue
+  FROM fact_order_items WHERE order_month IS NOT NULL GROUP BY order_month, product_id),
+ranked AS (
+  SELECT *, CAST(rank() OVER (PARTITION BY order_month ORDER BY revenue DESC) AS INTEGER) AS rank FROM per)
+SELECT order_month, product_id, revenue, rank FROM ranked WHERE rank <= 3
+"""

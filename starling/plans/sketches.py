@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starling.plans.model import RetailModel
+from starling.plans.model import RETAIL_MODEL_SQL, RetailModel
 
 # Relative standard deviation of the HyperLogLog++ distinct count.
 DISTINCT_RSD = 0.01
