@@ -22,7 +22,7 @@ def city_history(raw_customers: DataFrame, strict: bool = True) -> DataFrame:
 
 def customer_city_history(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
     """Type 2 history of customer city, stored and read back."""
-    store = store or TableStore(spark)
+    store = store or TableStore.for_source(spark, source_dir)
     store.replace(city_history(read_raw(spark, source_dir, "customers")), "customer_city_history",
                   cluster_by="customer_id")
     return store.read("customer_city_history")
@@ -36,7 +36,7 @@ def price_history(raw_products: DataFrame, strict: bool = True) -> DataFrame:
 
 def product_price_history(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
     """Type 2 history of product list price, stored and read back."""
-    store = store or TableStore(spark)
+    store = store or TableStore.for_source(spark, source_dir)
     store.replace(price_history(read_raw(spark, source_dir, "products")), "product_price_history",
                   cluster_by="product_id")
     return store.read("product_price_history")

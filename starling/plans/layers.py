@@ -123,14 +123,14 @@ def run_bronze_layer(store: TableStore, landed: dict[str, DataFrame], raise_on_f
 
 def bronze_order_items(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
     """Land raw order lines as the bronze table after structural checks; returns the stored table."""
-    store = store or TableStore(spark)
+    store = store or TableStore.for_source(spark, source_dir)
     ingest_bronze(store, "order_items", read_raw(spark, source_dir, "order_items"))
     return store.read(bronze_table("order_items"))
 
 
 def bronze_layer(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
     """Land all seven raw tables as bronze tables and report the status of each."""
-    results = run_bronze_layer(store or TableStore(spark), read_all_raw(spark, source_dir))
+    results = run_bronze_layer(store or TableStore.for_source(spark, source_dir), read_all_raw(spark, source_dir))
     return status_frame(spark, results)
 
 
@@ -192,7 +192,7 @@ def run_silver_layer(store: TableStore, bronze: dict[str, DataFrame], raise_on_f
 
 def silver_layer(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
     """Build all seven silver tables from the landings, parents first; report status per table."""
-    results = run_silver_layer(store or TableStore(spark), read_all_raw(spark, source_dir))
+    results = run_silver_layer(store or TableStore.for_source(spark, source_dir), read_all_raw(spark, source_dir))
     return status_frame(spark, results)
 
 
@@ -244,7 +244,7 @@ def gold_layer(spark: SparkSession, source_dir: str, store: TableStore | None =
     Silver tables are read from the store when it holds them all, and are
     built from the landings first otherwise.
     """
-    store = store or TableStore(spark)
+    store = store or TableStore.for_source(spark, source_dir)
     if not all(store.exists(silver_table(e)) for e in ENTITIES):
         run_silver_layer(store, read_all_raw(spark, source_dir))
     silver = {e: store.read(silver_table(e)) for e in ENTITIES}
@@ -280,7 +280,7 @@ def run_refresh(store: TableStore, landed: dict[str, DataFrame]) -> list[BuildRe
 
 def raw_to_star_refresh(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
     """End-to-end run from raw landings to the star schema; one status row per (layer, table)."""
-    results = run_refresh(store or TableStore(spark), read_all_raw(spark, source_dir))
+    results = run_refresh(store or TableStore.for_source(spark, source_dir), read_all_raw(spark, source_dir))
     return spark.createDataFrame([(r.layer, r.table_name, r.status, r.rows) for r in results], REFRESH_SCHEMA)
 
 
@@ -304,7 +304,7 @@ def ingestion_run_log(spark: SparkSession, source_dir: str, run_id: str = "refre
     The log is sliced by run id, so a rerun with the same id replaces that
     run's rows and earlier runs stay. Returns the given run's rows.
     """
-    store = store or TableStore(spark)
+    store = store or TableStore.for_source(spark, source_dir)
     results = run_refresh(store, read_all_raw(spark, source_dir))
     rows = [(run_id, r.layer, r.table_name, r.status, r.rows_in, r.rows if r.status == "ok" else None, r.error)
             for r in results]

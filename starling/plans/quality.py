@@ -123,7 +123,7 @@ def row_count_audit(spark: SparkSession, source_dir: str, store: TableStore | No
     tagged = annotated_tables(m)
     counts = _union([step_counts(m.raw(e), tagged[e], e) for e in ENTITIES])
     run_id = run_id or dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    store = store or TableStore(spark)
+    store = store or TableStore.for_source(spark, source_dir)
     store.replace_slices(counts.withColumn("run_id", F.lit(run_id)), AUDIT_TABLE, "run_id", num_partitions=1)
     stored = store.read_slices(AUDIT_TABLE, slice_col="run_id")
     return stored.where(F.col("run_id") == run_id).select(
@@ -153,7 +153,7 @@ QUARANTINE_TABLE = "quarantine_rejects"
 
 def quarantine_rejects(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
     """Write the quarantine of every key the silver layer drops, tagged with the first failed check."""
-    store = store or TableStore(spark)
+    store = store or TableStore.for_source(spark, source_dir)
     store.replace(quarantine(RetailModel(spark, source_dir)), QUARANTINE_TABLE, cluster_by="table_name")
     return store.read(QUARANTINE_TABLE)
 

@@ -56,9 +56,12 @@ def apply_types(spec: TableSpec, df: DataFrame, strict: bool = True) -> DataFram
     return df
 
 
-def validated(spec: TableSpec, raw: DataFrame, strict: bool = True) -> DataFrame:
-    """Newest version per key that passes the value rules, with exact types."""
-    latest = latest_per_key(raw, spec.key)
+def validated(spec: TableSpec, raw: DataFrame, strict: bool = True, deduplicated: bool = False) -> DataFrame:
+    """Newest version per key that passes the value rules, with exact types.
+
+    ``deduplicated`` says the rows already hold one newest version per key.
+    """
+    latest = raw if deduplicated else latest_per_key(raw, spec.key)
     if spec.rule_columns:
         latest = latest.filter(rules_pass(spec))
     return apply_types(spec, latest, strict)
@@ -70,6 +73,7 @@ def clean(
     parents: dict[str, DataFrame] | None = None,
     strict: bool = True,
     broadcast_max_keys: int = DEFAULT_BROADCAST_KEYS,
+    deduplicated: bool = False,
 ) -> DataFrame:
     """The silver table of one entity from its bronze or raw rows.
 
@@ -79,7 +83,7 @@ def clean(
     keys; the checks commute, so the result is the same in any order.
     """
     parents = parents or {}
-    df = validated(spec, raw, strict)
+    df = validated(spec, raw, strict, deduplicated)
     fks = sorted(spec.foreign_keys, key=lambda fk: not SPECS[fk.parent].bounded)
     for fk in fks:
         if fk.parent not in parents:

@@ -13,6 +13,7 @@ rewriting a slice replaces exactly that slice.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import logging
 import uuid
 from collections.abc import Sequence
@@ -34,6 +35,13 @@ class TableStore:
         self.spark = spark
         self.root = (root or f"{shared_dir(spark)}/starling-tables").rstrip("/")
 
+    @classmethod
+    def for_source(cls, spark: SparkSession, source_dir: str) -> "TableStore":
+        """A store in the shared folder kept apart per source folder, so runs over different
+        landings never mix their tables."""
+        digest = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
+        return cls(spark, f"{shared_dir(spark)}/starling-tables/{digest}")
+
     # --- file system ------------------------------------------------------------
 
     def _fs(self, path: str):
@@ -165,18 +173,36 @@ class TableStore:
         return f"{self.table_dir(name)}/slices"
 
     def replace_slices(self, df: DataFrame, name: str, slice_col: str, cluster_by: str | None = None,
-                       num_partitions: int | None = None) -> int:
-        """Replace exactly the ``slice_col`` values present in ``df``; other slices stay untouched."""
-        n = num_partitions or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        keys = [slice_col] + ([cluster_by] if cluster_by else [])
-        rows_obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
-        out = df.repartitionByRange(n, *keys).observe(rows_obs, F.count(F.lit(1)).alias("rows"))
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(slice_col).parquet(self.slices_dir(name)))
-        return int(rows_obs.get["rows"])
+                       num_partitions: int | None = None, staged: bool = False) -> int:
+        """Replace exactly the ``slice_col`` values present in ``df``; other slices stay untouched.
+
+        With ``staged`` the rows are first written to a staging folder next to
+        the table and read back, for contents computed from the slices being
+        replaced; the staging folder is removed afterwards.
+        """
+        staging = None
+        if staged:
+            staging = f"{self.table_dir(name)}/_staging-{uuid.uuid4().hex}"
+            df.write.mode("errorifexists").parquet(staging)
+            df = self.spark.read.parquet(staging)
+        try:
+            n = num_partitions or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            keys = [slice_col] + ([cluster_by] if cluster_by else [])
+            rows_obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
+            out = df.repartitionByRange(n, *keys).observe(rows_obs, F.count(F.lit(1)).alias("rows"))
+            (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(slice_col).parquet(self.slices_dir(name)))
+            return int(rows_obs.get["rows"])
+        finally:
+            if staging:
+                self._remove_own(staging)
 
     def has_slices(self, name: str) -> bool:
-        return self._exists(f"{self.slices_dir(name)}/_SUCCESS")
+        """True once some slice was committed (a dynamic overwrite leaves no success marker)."""
+        p, fs = self._fs(self.slices_dir(name))
+        if not fs.exists(p):
+            return False
+        return any(st.isDirectory() and "=" in st.getPath().getName() for st in fs.listStatus(p))
 
     def read_slices(self, name: str, columns: Sequence[str] | None = None,
                     slice_col: str | None = None) -> DataFrame:
