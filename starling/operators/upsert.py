@@ -52,7 +52,10 @@ class LatestVersionTable:
 
         The merged buckets are first written to a staging folder in the
         shared folder, which cuts the lineage between reading and replacing
-        the same buckets; the staging folder is removed when the block ends.
+        the same buckets. The buckets are replaced when the block ends
+        without error, so tables derived inside the block are written before
+        the merge commits: a rerun after a stop sees the same before and
+        after rows. The staging folder is removed when the block ends.
         """
         spark = self.store.spark
         incoming = self._bucket(load)
@@ -75,11 +78,11 @@ class LatestVersionTable:
                 before.select(*columns, F.lit(True).alias("_in_load"), F.lit("before").alias("_side")))
             staged.write.mode("errorifexists").parquet(staging)
             snapshot = spark.read.parquet(staging)
-            after_all = snapshot.where(F.col("_side") == "after").select(*columns)
-            self.store.replace_slices(after_all, self.name, BUCKET_COL)
             yield (
                 snapshot.where(F.col("_side") == "before").select(*columns).drop(BUCKET_COL),
                 snapshot.where((F.col("_side") == "after") & F.col("_in_load")).select(*columns).drop(BUCKET_COL),
             )
+            after_all = snapshot.where(F.col("_side") == "after").select(*columns)
+            self.store.replace_slices(after_all, self.name, BUCKET_COL)
         finally:
             self.store._remove_own(staging)

@@ -16,7 +16,7 @@ from starling.operators.checks import check_required_columns
 from starling.operators.upsert import LatestVersionTable
 from starling.plans import gold, silver
 from starling.plans.gold import FACT_COLUMNS
-from starling.plans.model import RetailModel
+from starling.plans.model import FACT_ORDER_ITEMS_SQL, SILVER_ORDER_ITEMS_SQL, RetailModel
 from starling.plans.spec import ORDER_ITEMS
 from starling.sources.raw import read_raw
 from starling.sources.store import TableStore
@@ -158,3 +158,12 @@ def fact_incremental_month_refresh(spark: SparkSession, source_dir: str, store:
         refresh_fact_months(store, state, load_of_group(loads, group).select(*raw_cols), m.silver["orders"],
                             m.silver["products"], strict=m.strict)
     return store.read_slices(FACT_MONTHS_TABLE, list(FACT_COLUMNS), slice_col="order_month")
+
+
+# The jobs' end states stated in DuckDB SQL over the raw tables, for tests: after every load
+# they equal the batch builds.
+INCREMENTAL_BRONZE_APPEND_SQL = """
+SELECT *, strftime(CAST(timezone('UTC', ingestion_timestamp) AS DATE), '%Y-%m-%d') AS batch_id FROM raw_order_items
+"""
+SILVER_UPSERT_MERGE_SQL = SILVER_ORDER_ITEMS_SQL
+FACT_INCREMENTAL_MONTH_REFRESH_SQL = FACT_ORDER_ITEMS_SQL

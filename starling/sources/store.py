@@ -98,9 +98,17 @@ class TableStore:
 
     # --- replacing --------------------------------------------------------------------
 
-    def new_version_path(self, name: str) -> str:
+    def new_version_path(self, name: str, tag: str | None = None) -> str:
         stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-        return f"{self.table_dir(name)}/v-{stamp}-{uuid.uuid4().hex[:8]}"
+        suffix = f"-t{tag}" if tag else ""
+        return f"{self.table_dir(name)}/v-{stamp}-{uuid.uuid4().hex[:8]}{suffix}"
+
+    def current_tag(self, name: str) -> str | None:
+        """The tag committed together with the current version, if any."""
+        path = self.current_path(name)
+        if path is None or "-t" not in path.rsplit("/", 1)[-1]:
+            return None
+        return path.rsplit("-t", 1)[-1]
 
     def stage(
         self,
@@ -110,6 +118,7 @@ class TableStore:
         cluster_by: str | None = None,
         metrics: Sequence = (),
         num_partitions: int | None = None,
+        tag: str | None = None,
     ) -> tuple[str, dict]:
         """Write a new, not yet committed version; returns its path and the observed metrics.
 
@@ -122,7 +131,7 @@ class TableStore:
         ``cluster_by`` alone range-partitions and sorts on the key, which gives
         files with disjoint key ranges for data skipping.
         """
-        path = self.new_version_path(name)
+        path = self.new_version_path(name, tag)
         n = num_partitions or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         laid_out = df
         if partition_by and cluster_by:
@@ -159,9 +168,13 @@ class TableStore:
         self._remove_own(path)
 
     def replace(self, df: DataFrame, name: str, partition_by: str | None = None,
-                cluster_by: str | None = None, num_partitions: int | None = None) -> int:
-        """Replace a table's whole contents; returns the rows written."""
-        path, observed = self.stage(df, name, partition_by, cluster_by, num_partitions=num_partitions)
+                cluster_by: str | None = None, num_partitions: int | None = None, tag: str | None = None) -> int:
+        """Replace a table's whole contents; returns the rows written.
+
+        ``tag`` is committed atomically with the contents, e.g. the last
+        stream batch a derived table reflects.
+        """
+        path, observed = self.stage(df, name, partition_by, cluster_by, num_partitions=num_partitions, tag=tag)
         rows = int(observed["rows"])
         self.commit(path)
         log.info("replaced %s with %d rows at %s", name, rows, path)
