@@ -210,6 +210,13 @@ class TableStore:
             if staging:
                 self._remove_own(staging)
 
+    def empty_slices(self, name: str, slice_col: str, values: Sequence, schema) -> None:
+        """Replace the given slices with no rows (a dynamic overwrite only replaces slices it writes)."""
+        for v in values:
+            folder = "__HIVE_DEFAULT_PARTITION__" if v is None else str(v)
+            path = f"{self.slices_dir(name)}/{slice_col}={folder}"
+            self.spark.createDataFrame([], schema).coalesce(1).write.mode("overwrite").parquet(path)
+
     def has_slices(self, name: str) -> bool:
         """True once some slice was committed (a dynamic overwrite leaves no success marker)."""
         p, fs = self._fs(self.slices_dir(name))

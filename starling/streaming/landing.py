@@ -11,7 +11,6 @@ last batch they reflect, so a batch replayed after a stop is applied once.
 from __future__ import annotations
 
 import logging
-import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,7 +39,9 @@ def landing_stream(spark: SparkSession, landing: str, schema: StructType,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if any(ch in landing for ch in "*?["):
-        reader = reader.option("basePath", posixpath.dirname(landing))
+        parts = landing.split("/")
+        fixed = next(i for i, part in enumerate(parts) if any(ch in part for ch in "*?["))
+        reader = reader.option("basePath", "/".join(parts[:fixed]) or "/")
     return reader.parquet(landing)
 
 
