@@ -8,6 +8,7 @@ and Spark can reuse their shuffles.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,27 @@ from starling.plans.spec import SPECS
 from starling.sources.raw import ENTITIES, read_raw
 
 
+class LazySilver(Mapping):
+    """The silver DataFrames of a model, each planned on first use together with its parents only."""
+
+    def __init__(self, model: "RetailModel"):
+        self._model = model
+        self._built: dict[str, DataFrame] = {}
+
+    def __getitem__(self, entity: str) -> DataFrame:
+        if entity not in self._built:
+            spec = SPECS[entity]
+            parents = {p: self[p] for p in spec.parents}
+            self._built[entity] = silver.clean(spec, self._model.raw(entity), parents, self._model.strict)
+        return self._built[entity]
+
+    def __iter__(self):
+        return iter(ENTITIES)
+
+    def __len__(self) -> int:
+        return len(ENTITIES)
+
+
 class RetailModel:
     def __init__(self, spark: SparkSession, source_dir: str, strict: bool = True,
                  calendar_start: dt.date = gold.CALENDAR_START, calendar_end: dt.date = gold.CALENDAR_END):
@@ -30,12 +52,8 @@ class RetailModel:
         return read_raw(self.spark, self.source_dir, entity)
 
     @cached_property
-    def silver(self) -> dict[str, DataFrame]:
-        out: dict[str, DataFrame] = {}
-        for entity in ENTITIES:
-            spec = SPECS[entity]
-            out[entity] = silver.clean(spec, self.raw(entity), {p: out[p] for p in spec.parents}, self.strict)
-        return out
+    def silver(self) -> "LazySilver":
+        return LazySilver(self)
 
     @cached_property
     def fact(self) -> DataFrame:

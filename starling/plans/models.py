@@ -7,9 +7,12 @@ distributed jobs, and only model parameters come back to the driver.
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import uuid
+from collections.abc import Iterator
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -18,15 +21,56 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starling.plans.model import RetailModel
+from starling.session import shared_dir
 
 
-def latest_order_date(fact: DataFrame):
-    """The latest non-NULL order date of the fact, as a scalar column."""
-    return fact.where(F.col("order_date").isNotNull()).agg(F.max("order_date")).scalar()
+def latest_order_date(fact: DataFrame) -> dt.date | None:
+    """The latest non-NULL order date of the fact (one aggregate row)."""
+    return fact.where(F.col("order_date").isNotNull()).agg(F.max("order_date")).first()[0]
+
+
+def fit_detached(pipeline: Pipeline, features: DataFrame) -> PipelineModel:
+    """Fit on ``features`` written once to the shared folder, and return the model as saved and reloaded.
+
+    The written features cut the lineage for the fit's many passes; the
+    reloaded model carries no training summary, so scoring closures hold no
+    reference to the session that trained it. Both folders are removed after.
+    """
+    spark = features.sparkSession
+    model_path = f"{shared_dir(spark)}/starling-models/{uuid.uuid4().hex}"
+    with written(features) as train:
+        pipeline.fit(train).write().save(model_path)
+    try:
+        return PipelineModel.load(model_path)
+    finally:
+        _remove(spark, model_path)
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
+@contextlib.contextmanager
+def written(df: DataFrame) -> Iterator[DataFrame]:
+    """``df`` written once to the shared folder and read back, for the many passes of a model fit.
+
+    Cuts the lineage so each iteration reads compact features instead of
+    recomputing them from the raw tables; the folder is removed afterwards.
+    """
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/starling-model-inputs/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    try:
+        yield spark.read.parquet(path)
+    finally:
+        _remove(spark, path)
 
 
 def customer_behaviour(fact: DataFrame, as_of) -> DataFrame:
     """Per customer with dated lines up to ``as_of``: recency, orders, spend, tenure and mean order value."""
+    as_of = F.lit(as_of) if isinstance(as_of, dt.date) else as_of
     dated = fact.where(F.col("order_date").isNotNull() & (F.col("order_date") <= as_of))
     per_order = dated.groupBy("customer_id", "order_id").agg(
         F.min("order_date").alias("order_date"), F.sum("total_price").cast("double").alias("value")
@@ -61,7 +105,7 @@ def segment_customers(fact: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
         StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
         KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster", maxIter=50),
     ])
-    scored = pipeline.fit(behaviour).transform(behaviour)
+    scored = fit_detached(pipeline, behaviour).transform(behaviour)
     order = scored.groupBy("cluster").agg(F.avg("revenue").alias("_mean_spend"))
     ranked = order.select("cluster", (F.rank().over(Window.orderBy("_mean_spend", "cluster")) - 1).alias("segment"))
     return scored.join(ranked, "cluster", "inner").select(
@@ -81,6 +125,7 @@ PROPENSITY_FEATURES = ["recency_days", "orders", "revenue", "tenure_days", "avg_
 
 def repeat_labels(fact: DataFrame, cutoff, horizon_days: int) -> DataFrame:
     """Customers with a dated order in the ``horizon_days`` after ``cutoff``."""
+    cutoff = F.lit(cutoff) if isinstance(cutoff, dt.date) else cutoff
     later = fact.where((F.col("order_date") > cutoff) & (F.col("order_date") <= F.date_add(cutoff, horizon_days)))
     return later.select("customer_id").distinct().withColumn("label", F.lit(1.0))
 
@@ -106,8 +151,8 @@ def repeat_propensity(fact: DataFrame, horizon_days: int = 90) -> DataFrame:
     date, where the outcome is known, and applied to the whole history.
     """
     as_of = latest_order_date(fact)
-    train = propensity_training_set(fact, F.date_sub(as_of, horizon_days), horizon_days)
-    model = propensity_pipeline().fit(train)
+    train = propensity_training_set(fact, as_of - dt.timedelta(days=horizon_days), horizon_days)
+    model = fit_detached(propensity_pipeline(), train)
     current = _log_features(customer_behaviour(fact, as_of), PROPENSITY_FEATURES)
     scored = model.transform(current)
     return scored.select(
@@ -142,7 +187,7 @@ def forecast_demand(fact: DataFrame, horizon_days: int = 28, weeks: int = 13, ca
     sketch aggregated map-side, so a product with very many lines is reduced
     before the shuffle; output is products times horizon rows.
     """
-    last = F.lit(as_of) if as_of is not None else latest_order_date(fact)
+    last = F.lit(as_of if as_of is not None else latest_order_date(fact))
     units = daily_units(fact.where(F.col("order_date") <= last))
     past_year = units.where(F.col("order_date") >= F.date_sub(last, 364))
     caps = past_year.groupBy("product_id").agg(F.percentile_approx("units", cap_quantile, 1000).alias("cap"))

@@ -41,7 +41,7 @@ def first_failed_rule(spec: TableSpec) -> Column:
 
 
 def apply_types(spec: TableSpec, df: DataFrame, strict: bool = True) -> DataFrame:
-    """Normalise status text, cast money and dates, and add the line total."""
+    """Normalise status text, cast money and dates, and add the line total, in one projection."""
     changes: dict[str, Column] = {}
     if spec.status:
         changes[spec.status] = fold_text(spec.status)
@@ -49,11 +49,10 @@ def apply_types(spec: TableSpec, df: DataFrame, strict: bool = True) -> DataFram
         changes[c] = to_money(c, strict)
     for c in spec.dates:
         changes[c] = parse_date(c, strict)
-    if changes:
-        df = df.withColumns(changes)
+    cols = [changes[c].alias(c) if c in changes else F.col(c) for c in df.columns]
     if spec.line_total:
-        df = df.withColumn("total_price", line_total("qty", "price", strict))
-    return df
+        cols.append(line_total(F.col("qty"), changes.get("price", F.col("price")), strict).alias("total_price"))
+    return df.select(*cols) if changes or spec.line_total else df
 
 
 def validated(spec: TableSpec, raw: DataFrame, strict: bool = True, deduplicated: bool = False) -> DataFrame:

@@ -19,9 +19,9 @@ def fact(spark):
 
 def test_propensity_ranks_held_out_repeaters_better_than_chance(fact):
     as_of = models.latest_order_date(fact)
-    train = models.propensity_training_set(fact, F.date_sub(as_of, 180), 90)
-    held_out = models.propensity_training_set(fact, F.date_sub(as_of, 90), 90)
-    model = models.propensity_pipeline().fit(train)
+    train = models.propensity_training_set(fact, as_of - dt.timedelta(days=180), 90)
+    held_out = models.propensity_training_set(fact, as_of - dt.timedelta(days=90), 90)
+    model = models.fit_detached(models.propensity_pipeline(), train)
     auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(held_out))
     assert auc > 0.6
 
