@@ -49,7 +49,8 @@ def test_latest_per_key_is_repeatable_on_ties(spark):
     rows = [(1, "a", t), (1, "b", t), (2, "x", t), (2, None, t + dt.timedelta(seconds=1))]
     df = spark.createDataFrame(rows, "k INT, v STRING, ts TIMESTAMP")
     for parts in (1, 3, 8):
-        got = sorted((r["k"], r["v"]) for r in latest_per_key(df.repartition(parts), "k", "ts").collect())
+        got = sorted((r["k"], r["v"]) for r in latest_per_key(df.repartition(parts), "k", "ts", tie_break=True)
+                     .collect())
         assert got == [(1, "b"), (2, None)]
 
 
