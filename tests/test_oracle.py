@@ -5,7 +5,8 @@ import os
 import pytest
 
 from conftest import data_root, duck_rows, spark_rows
-from starling.plans import basket, customers, fulfilment, history, layers, model, quality, sales
+from starling.plans import basket, customers, fulfilment, history, incremental, layers, model, quality, sales
+from starling.streaming import landing
 
 CASES = {
     "silver_customers": (model.silver_customers, model.SILVER_CUSTOMERS_SQL),
@@ -70,6 +71,14 @@ CASES = {
     "gold_layer": (layers.gold_layer, layers.GOLD_LAYER_SQL),
     "raw_to_star_refresh": (layers.raw_to_star_refresh, layers.RAW_TO_STAR_REFRESH_SQL),
     "ingestion_run_log": (layers.ingestion_run_log, layers.INGESTION_RUN_LOG_SQL),
+    "incremental_bronze_append": (incremental.incremental_bronze_append, incremental.INCREMENTAL_BRONZE_APPEND_SQL),
+    "silver_upsert_merge": (incremental.silver_upsert_merge, incremental.SILVER_UPSERT_MERGE_SQL),
+    "fact_incremental_month_refresh": (incremental.fact_incremental_month_refresh,
+                                       incremental.FACT_INCREMENTAL_MONTH_REFRESH_SQL),
+    "streaming_order_items_ingest": (landing.streaming_order_items_ingest, landing.STREAMING_ORDER_ITEMS_INGEST_SQL),
+    "streaming_revenue_by_day": (landing.streaming_revenue_by_day, landing.STREAMING_REVENUE_BY_DAY_SQL),
+    "streaming_shipment_status_counts": (landing.streaming_shipment_status_counts,
+                                         landing.STREAMING_SHIPMENT_STATUS_COUNTS_SQL),
 }
 
 DATASETS = [d for d in ("sf0.001", "odd") if os.path.isdir(os.path.join(data_root(), d))]
