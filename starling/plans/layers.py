@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from starling.operators.checks import check_required_columns, check_row_count, check_unique
+from starling.operators.checks import check_required_columns, check_unique
 from starling.operators.keys import DEFAULT_BROADCAST_KEYS
 from starling.plans import gold
 from starling.plans.silver import annotate, apply_types, passes_key_checks
@@ -198,39 +198,70 @@ def silver_layer(spark: SparkSession, source_dir: str, store: TableStore | None
 
 # --- gold ---------------------------------------------------------------------------------
 
-def build_fact(store: TableStore, silver_order_items: DataFrame, silver_orders: DataFrame) -> int:
-    """Replace the fact, partitioned by order month, after checking it kept every clean line."""
+def build_fact(store: TableStore, silver_order_items: DataFrame, silver_orders: DataFrame,
+               source_rows: int | None = None) -> int:
+    """Replace the fact, partitioned by order month, if it kept every clean line.
+
+    The join runs once: the new version is staged with its row count observed
+    during the write, compared with the clean order lines' count, and only
+    then committed; a mismatch drops the staged version and the old fact stays.
+    """
     fact = gold.fact_order_items(silver_order_items, silver_orders)
-    check_row_count(silver_order_items, fact)
-    return store.replace(fact, "fact_order_items", partition_by="order_month", cluster_by="order_item_id")
+    expected = silver_order_items.count() if source_rows is None else source_rows
+    path, observed = store.stage(fact, "fact_order_items", partition_by="order_month", cluster_by="order_item_id")
+    if observed["rows"] != expected:
+        store.discard(path)
+        raise ValueError(f"check_row_count failed: expected {expected} rows, got {observed['rows']}")
+    store.commit(path)
+    return int(observed["rows"])
 
 
 def build_dimension(store: TableStore, name: str, dim: DataFrame, key: str) -> int:
-    """Replace a dimension laid out by its key, after checking the key is unique."""
-    check_unique(dim, key)
-    return store.replace(dim, name, cluster_by=key)
+    """Replace a dimension laid out by its key if the key is unique.
+
+    Uniqueness is checked on the staged version's key column, so the
+    dimension is computed once; a duplicate drops the staged version.
+    """
+    path, observed = store.stage(dim, name, cluster_by=key)
+    try:
+        check_unique(store.spark.read.parquet(path).select(key), key)
+    except ValueError:
+        store.discard(path)
+        raise
+    store.commit(path)
+    return int(observed["rows"])
 
 
 def run_gold_layer(store: TableStore, silver: dict[str, DataFrame], raise_on_failure: bool = True,
-                   calendar_start: dt.date = gold.CALENDAR_START,
-                   calendar_end: dt.date = gold.CALENDAR_END) -> list[BuildResult]:
-    """Build the fact and the three dimensions independently; a failure does not stop the others."""
+                   calendar_start: dt.date = gold.CALENDAR_START, calendar_end: dt.date = gold.CALENDAR_END,
+                   silver_rows: dict[str, int] | None = None) -> list[BuildResult]:
+    """Build the fact and the three dimensions independently; a failure does not stop the others.
+
+    ``silver_rows`` are the silver tables' row counts when already known.
+    """
     spark = store.spark
+    known = dict(silver_rows or {})
+
+    def rows_of(entity: str) -> int:
+        if entity not in known:
+            known[entity] = silver[entity].count()
+        return known[entity]
+
     builds = {
-        "fact_order_items": (lambda: build_fact(store, silver["order_items"], silver["orders"]),
-                             lambda: silver["order_items"]),
+        "fact_order_items": (lambda: build_fact(store, silver["order_items"], silver["orders"],
+                                                rows_of("order_items")), "order_items"),
         "dim_products": (lambda: build_dimension(store, "dim_products", gold.dim_products(silver["products"]),
-                                                 "product_id"), lambda: silver["products"]),
+                                                 "product_id"), "products"),
         "dim_customers": (lambda: build_dimension(store, "dim_customers",
                                                   gold.dim_customers(silver["customers"]), "customer_id"),
-                          lambda: silver["customers"]),
+                          "customers"),
         "dim_date": (lambda: store.replace(gold.dim_date(spark, calendar_start, calendar_end), "dim_date"), None),
     }
     results = []
     for name, (build, source) in builds.items():
         try:
             rows = build()
-            rows_in = source().count() if source else 0
+            rows_in = rows_of(source) if source else 0
             results.append(BuildResult(name, "ok", rows, None, rows_in, "gold"))
         except Exception as e:
             log.error("gold %s failed: %s", name, e)
@@ -271,7 +302,7 @@ def run_refresh(store: TableStore, landed: dict[str, DataFrame]) -> list[BuildRe
         silver = [BuildResult(e, "skipped", None, "skipped: bronze layer failed", None, "silver") for e in ENTITIES]
     if all(r.status == "ok" for r in silver):
         gold_results = run_gold_layer(store, {e: store.read(silver_table(e)) for e in ENTITIES},
-                                      raise_on_failure=False)
+                                      raise_on_failure=False, silver_rows={r.table_name: r.rows for r in silver})
     else:
         gold_results = [BuildResult(t, "skipped", None, "skipped: silver layer failed", None, "gold")
                         for t in GOLD_TABLES]

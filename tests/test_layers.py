@@ -97,3 +97,18 @@ def test_refresh_skips_later_layers_after_a_failure(spark, store):
     for r in results:
         by_layer.setdefault(r.layer, set()).add(r.status)
     assert by_layer == {"bronze": {"ok", "failed"}, "silver": {"skipped"}, "gold": {"skipped"}}
+
+
+def test_fact_losing_lines_fails_and_keeps_the_old_fact(spark, store):
+    raw = frames(spark)
+    layers.run_silver_layer(store, raw)
+    silver = {e: store.read(f"silver_{e}") for e in ENTITIES}
+    layers.run_gold_layer(store, silver)
+    before = store.read("fact_order_items").count()
+    orphan_lines = silver["order_items"].unionByName(
+        silver["order_items"].limit(1).withColumn("order_item_id", layers.F.lit(9999).cast("bigint"))
+        .withColumn("order_id", layers.F.lit(424242).cast("bigint")))
+    results = layers.run_gold_layer(store, dict(silver, order_items=orphan_lines), raise_on_failure=False)
+    fact = {r.table_name: r for r in results}["fact_order_items"]
+    assert fact.status == "failed" and "check_row_count" in fact.error
+    assert store.read("fact_order_items").count() == before
