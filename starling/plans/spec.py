@@ -1,4 +1,4 @@
-"""Table contracts of the retail model.
+"""Table specifications of the retail model.
 
 A ``TableSpec`` holds everything the bronze checks and the silver cleaning
 need for one entity, so the seven silver builds are one function applied to
