@@ -96,16 +96,29 @@ def months_between_labels(later: str | Column, earlier: str | Column) -> Column:
     return index(_col(later)) - index(_col(earlier))
 
 
+def date_parts(d: str | Column) -> dict[str, Column]:
+    """Year, month, day of month and quarter of a date, as integers."""
+    d = _col(d)
+    return {"year": F.year(d), "month": F.month(d), "day": F.dayofmonth(d), "quarter": F.quarter(d)}
+
+
+def date_names(d: str | Column) -> dict[str, Column]:
+    """Full English month and weekday names of a date."""
+    d = _col(d)
+    return {"month_name": F.date_format(d, "MMMM"), "day_name": F.date_format(d, "EEEE")}
+
+
 def calendar_columns(date_col: str = "date") -> list[Column]:
     """The calendar attributes of a date column, in dimension order."""
     d = F.col(date_col)
+    parts, names = date_parts(d), date_names(d)
     return [
         d.alias("date"),
-        F.year(d).alias("year"),
-        F.month(d).alias("month"),
-        F.dayofmonth(d).alias("day"),
-        F.date_format(d, "MMMM").alias("month_name"),
-        F.date_format(d, "EEEE").alias("day_name"),
-        F.quarter(d).alias("quarter"),
-        F.date_format(d, "yyyy-MM").alias("year_month"),
+        parts["year"].alias("year"),
+        parts["month"].alias("month"),
+        parts["day"].alias("day"),
+        names["month_name"].alias("month_name"),
+        names["day_name"].alias("day_name"),
+        parts["quarter"].alias("quarter"),
+        month_label(d).alias("year_month"),
     ]
