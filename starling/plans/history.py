@@ -1,12 +1,14 @@
-"""Stored type 2 histories of customer city and product list price."""
+"""Stored type 2 histories of customer city and product list price, and sales by the city as of ordering."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
-from starling.functions.scalars import parse_date, to_money
+from starling.functions.scalars import parse_date, to_money, utc_date
 from starling.operators.history import change_periods
+from starling.plans.model import RETAIL_MODEL_SQL, RetailModel
 from starling.sources.raw import read_raw
 from starling.sources.store import TableStore
 
@@ -72,3 +74,76 @@ SELECT product_id, price, ingestion_timestamp AS valid_from,
        lead(ingestion_timestamp) OVER (PARTITION BY product_id ORDER BY ingestion_timestamp) IS NULL AS is_current
 FROM starts
 """
+
+
+def city_at_order_time(fact: DataFrame, raw_customers: DataFrame, strict: bool = True) -> DataFrame:
+    """Customers, orders and revenue per city as recorded when each order was placed.
+
+    An as-of join of each order with its customer's city periods: the city of
+    the latest period that landed on or before the order day (UTC); an order
+    dated before the customer's first landing takes the first recorded city,
+    and an order without a date the current one. The join is on the customer
+    and fans out only by that customer's periods, whose number is bounded by
+    the loads; a customer with very many orders is a skewed join partition
+    that adaptive execution splits.
+    """
+    periods = city_history(raw_customers, strict).select(
+        "customer_id", F.struct("city").alias("c"), "valid_from",
+        utc_date("valid_from").alias("from_day"),
+    )
+    orders = fact.groupBy("customer_id", "order_id").agg(
+        F.first("order_date", ignorenulls=True).alias("order_date"), F.sum("total_price").alias("revenue")
+    )
+    joined = orders.join(periods, "customer_id", "inner")
+    chosen = joined.groupBy("customer_id", "order_id", "order_date", "revenue").agg(
+        F.max_by("c", F.when(F.col("from_day") <= F.col("order_date"), F.col("valid_from"))).alias("as_of"),
+        F.min_by("c", "valid_from").alias("first"),
+        F.max_by("c", "valid_from").alias("current"),
+    )
+    city = (F.when(F.col("order_date").isNull(), F.col("current.city"))
+            .when(F.col("as_of").isNotNull(), F.col("as_of.city"))
+            .otherwise(F.col("first.city")))
+    per_city_customer = chosen.select(city.alias("city"), "customer_id", "revenue").groupBy("city", "customer_id").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("revenue").alias("revenue")
+    )
+    return per_city_customer.groupBy("city").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.sum("orders").cast("bigint").alias("orders"),
+        F.sum("revenue").cast(DecimalType(20, 2)).alias("revenue"),
+    )
+
+
+def city_revenue_as_ordered(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales by the city each customer had recorded when ordering, from the city history."""
+    m = RetailModel(spark, source_dir)
+    return city_at_order_time(m.fact, m.raw("customers"), m.strict)
+
+
+CITY_REVENUE_AS_ORDERED_SQL = RETAIL_MODEL_SQL + """,
+versions AS (
+  SELECT customer_id, ingestion_timestamp, any_value(city) AS city
+  FROM raw_customers GROUP BY customer_id, ingestion_timestamp),
+flagged AS (
+  SELECT *, lag(city) OVER w AS prev_city, row_number() OVER w AS rn
+  FROM versions WINDOW w AS (PARTITION BY customer_id ORDER BY ingestion_timestamp)),
+periods AS (
+  SELECT customer_id, city, ingestion_timestamp AS valid_from,
+         CAST(timezone('UTC', ingestion_timestamp) AS DATE) AS from_day
+  FROM flagged WHERE rn = 1 OR city IS DISTINCT FROM prev_city),
+per_order AS (
+  SELECT customer_id, order_id, any_value(order_date) AS order_date, sum(total_price) AS revenue
+  FROM fact_order_items GROUP BY customer_id, order_id),
+chosen AS (
+  SELECT o.customer_id, o.order_id, o.revenue,
+         CASE WHEN o.order_date IS NULL THEN
+                (SELECT p.city FROM periods p WHERE p.customer_id = o.customer_id ORDER BY p.valid_from DESC LIMIT 1)
+              WHEN EXISTS (SELECT 1 FROM periods p WHERE p.customer_id = o.customer_id AND p.from_day <= o.order_date)
+              THEN (SELECT p.city FROM periods p WHERE p.customer_id = o.customer_id AND p.from_day <= o.order_date
+                    ORDER BY p.valid_from DESC LIMIT 1)
+              ELSE (SELECT p.city FROM periods p WHERE p.customer_id = o.customer_id ORDER BY p.valid_from LIMIT 1)
+         END AS city
+  FROM per_order o)
+SELECT city, count(DISTINCT customer_id)::BIGINT AS customers, count(*)::BIGINT AS orders,
+       CAST(sum(revenue) AS DECIMAL(20,2)) AS revenue
+FROM chosen GROUP BY city
+"""

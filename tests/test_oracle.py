@@ -64,6 +64,7 @@ CASES = {
     "quarantine_rejects": (quality.quarantine_rejects, quality.QUARANTINE_REJECTS_SQL),
     "row_count_audit": (quality.row_count_audit, quality.ROW_COUNT_AUDIT_SQL),
     "customer_city_history": (history.customer_city_history, history.CUSTOMER_CITY_HISTORY_SQL),
+    "city_revenue_as_ordered": (history.city_revenue_as_ordered, history.CITY_REVENUE_AS_ORDERED_SQL),
     "product_price_history": (history.product_price_history, history.PRODUCT_PRICE_HISTORY_SQL),
     "bronze_order_items": (layers.bronze_order_items, layers.BRONZE_ORDER_ITEMS_SQL),
     "bronze_layer": (layers.bronze_layer, layers.BRONZE_LAYER_SQL),
