@@ -159,22 +159,30 @@ def quarantine_rejects(spark: SparkSession, source_dir: str, store: TableStore |
 
 
 def orphans(m: RetailModel) -> DataFrame:
-    """Per key check of the silver layer: rows reaching it, NULL keys, keys without a parent."""
+    """Per key check of the silver layer: rows reaching it, NULL keys, keys without a parent.
+
+    One aggregate per child table covers all of its key checks.
+    """
     tagged = annotated_tables(m)
     frames = []
     for e in ENTITIES:
         spec = SPECS[e]
+        if not spec.foreign_keys:
+            continue
+        aggs = []
         for i, fk in enumerate(spec.foreign_keys):
             reaching = F.col("_rule").isNull() & passes_key_checks(spec, i)
             key = F.col(fk.column)
-            frames.append(tagged[e].agg(
-                F.count_if(reaching).alias("rows_checked"),
-                F.count_if(reaching & key.isNull()).alias("null_keys"),
-                F.count_if(reaching & key.isNotNull() & ~F.col(f"_has{i}")).alias("orphan_keys"),
-            ).select(
-                F.lit(e).alias("child_table"), F.lit(fk.column).alias("fk_column"),
-                F.lit(fk.parent).alias("parent_table"), "rows_checked", "null_keys", "orphan_keys",
-            ))
+            aggs += [
+                F.count_if(reaching).alias(f"r{i}"),
+                F.count_if(reaching & key.isNull()).alias(f"n{i}"),
+                F.count_if(reaching & key.isNotNull() & ~F.col(f"_has{i}")).alias(f"o{i}"),
+            ]
+        rows = ", ".join(f"'{fk.column}', '{fk.parent}', r{i}, n{i}, o{i}" for i, fk in enumerate(spec.foreign_keys))
+        frames.append(tagged[e].agg(*aggs).selectExpr(
+            f"'{e}' AS child_table",
+            f"stack({len(spec.foreign_keys)}, {rows}) AS (fk_column, parent_table, rows_checked, null_keys, orphan_keys)",
+        ))
     return _union(frames)
 
 
