@@ -13,6 +13,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starling.operators.keys import DEFAULT_BROADCAST_KEYS, foreign_key_filter
 from starling.plans import gold, silver
 from starling.plans.spec import SPECS
 from starling.sources.raw import ENTITIES, read_raw
@@ -57,7 +58,18 @@ class RetailModel:
 
     @cached_property
     def fact(self) -> DataFrame:
-        return gold.fact_order_items(self.silver["order_items"], self.silver["orders"])
+        """The order-line fact with one join to the orders.
+
+        The clean lines are the valid lines whose order and product are
+        clean; the fact joins each to its order anyway, and orders are one
+        row per key, so the inner join itself applies the order check and the
+        largest table meets the orders once instead of twice.
+        """
+        spec = SPECS["order_items"]
+        lines = silver.validated(spec, self.raw("order_items"), self.strict)
+        lines = foreign_key_filter(lines, self.silver["products"], "product_id", "product_id",
+                                   broadcast_max_keys=DEFAULT_BROADCAST_KEYS)
+        return gold.fact_order_items(lines, self.silver["orders"])
 
     @cached_property
     def dim_products(self) -> DataFrame:
