@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -35,6 +37,8 @@ STATUS_SCHEMA = StructType([
 ])
 
 GOLD_TABLES = ("fact_order_items", "dim_products", "dim_customers", "dim_date")
+# Independent table builds submitted to Spark at the same time.
+DEFAULT_PARALLELISM = 4
 
 
 @dataclass
@@ -106,18 +110,40 @@ def ingest_bronze(store: TableStore, entity: str, landed: DataFrame, run_start:
     return int(observed["rows"])
 
 
+def run_independent(builds: dict, parallelism: int = DEFAULT_PARALLELISM) -> dict:
+    """Run independent table builds as concurrent Spark jobs; returns each build's result or exception.
+
+    Each build is a function that submits its own jobs; Spark schedules jobs
+    from several threads side by side, so small tables do not leave the
+    cluster idle while they run one after another.
+    """
+    def attempt(build):
+        try:
+            return build()
+        except Exception as e:
+            return e
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        futures = {name: pool.submit(attempt, build) for name, build in builds.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def run_bronze_layer(store: TableStore, landed: dict[str, DataFrame], raise_on_failure: bool = True,
-                     run_start: dt.datetime | None = None) -> list[BuildResult]:
+                     run_start: dt.datetime | None = None,
+                     parallelism: int = DEFAULT_PARALLELISM) -> list[BuildResult]:
     """Land every entity; a failing table does not stop the others."""
     run_start = run_start or dt.datetime.now(dt.timezone.utc)
+    outcomes = run_independent(
+        {e: (lambda e=e: ingest_bronze(store, e, landed[e], run_start)) for e in ENTITIES}, parallelism
+    )
     results = []
     for entity in ENTITIES:
-        try:
-            rows = ingest_bronze(store, entity, landed[entity], run_start)
-            results.append(BuildResult(entity, "ok", rows, None, rows, "bronze"))
-        except Exception as e:
-            log.error("bronze %s failed: %s", entity, e)
-            results.append(BuildResult(entity, "failed", None, str(e), None, "bronze"))
+        out = outcomes[entity]
+        if isinstance(out, Exception):
+            log.error("bronze %s failed: %s", entity, out)
+            results.append(BuildResult(entity, "failed", None, str(out), None, "bronze"))
+        else:
+            results.append(BuildResult(entity, "ok", out, None, out, "bronze"))
     return _finish("bronze", results, raise_on_failure)
 
 
@@ -148,10 +174,10 @@ def build_silver(store: TableStore, entity: str, bronze: DataFrame, parents: dic
     observed during the single write.
     """
     spec = SPECS[entity]
-    seen = Observation(f"in_{entity}")
+    seen = Observation(f"in_{entity}_{uuid.uuid4().hex[:8]}")
     src = bronze.observe(seen, F.count(F.lit(1)).alias("rows_in"))
     tagged = annotate(spec, src, parents, broadcast_max_keys)
-    steps = Observation(f"steps_{entity}")
+    steps = Observation(f"steps_{entity}_{uuid.uuid4().hex[:8]}")
     tagged = tagged.observe(
         steps, F.count(F.lit(1)).alias("rows_deduped"), F.count_if(F.col("_rule").isNull()).alias("rows_valid")
     )
@@ -234,7 +260,8 @@ def build_dimension(store: TableStore, name: str, dim: DataFrame, key: str) -> i
 
 def run_gold_layer(store: TableStore, silver: dict[str, DataFrame], raise_on_failure: bool = True,
                    calendar_start: dt.date = gold.CALENDAR_START, calendar_end: dt.date = gold.CALENDAR_END,
-                   silver_rows: dict[str, int] | None = None) -> list[BuildResult]:
+                   silver_rows: dict[str, int] | None = None,
+                   parallelism: int = DEFAULT_PARALLELISM) -> list[BuildResult]:
     """Build the fact and the three dimensions independently; a failure does not stop the others.
 
     ``silver_rows`` are the silver tables' row counts when already known.
@@ -257,15 +284,17 @@ def run_gold_layer(store: TableStore, silver: dict[str, DataFrame], raise_on_fai
                           "customers"),
         "dim_date": (lambda: store.replace(gold.dim_date(spark, calendar_start, calendar_end), "dim_date"), None),
     }
+    for entity in ("order_items", "products", "customers"):
+        rows_of(entity)
+    outcomes = run_independent({name: build for name, (build, _) in builds.items()}, parallelism)
     results = []
-    for name, (build, source) in builds.items():
-        try:
-            rows = build()
-            rows_in = rows_of(source) if source else 0
-            results.append(BuildResult(name, "ok", rows, None, rows_in, "gold"))
-        except Exception as e:
-            log.error("gold %s failed: %s", name, e)
-            results.append(BuildResult(name, "failed", None, str(e), None, "gold"))
+    for name, (_, source) in builds.items():
+        out = outcomes[name]
+        if isinstance(out, Exception):
+            log.error("gold %s failed: %s", name, out)
+            results.append(BuildResult(name, "failed", None, str(out), None, "gold"))
+        else:
+            results.append(BuildResult(name, "ok", out, None, rows_of(source) if source else 0, "gold"))
     return _finish("gold", results, raise_on_failure)
 
 
