@@ -154,7 +154,8 @@ QUARANTINE_TABLE = "quarantine_rejects"
 def quarantine_rejects(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
     """Write the quarantine of every key the silver layer drops, tagged with the first failed check."""
     store = store or TableStore.for_source(spark, source_dir)
-    store.replace(quarantine(RetailModel(spark, source_dir)), QUARANTINE_TABLE, cluster_by="table_name")
+    store.replace(quarantine(RetailModel(spark, source_dir)), QUARANTINE_TABLE,
+                  cluster_by=("table_name", "record_key"))
     return store.read(QUARANTINE_TABLE)
 
 

@@ -115,7 +115,7 @@ class TableStore:
         df: DataFrame,
         name: str,
         partition_by: str | None = None,
-        cluster_by: str | None = None,
+        cluster_by: str | Sequence[str] | None = None,
         metrics: Sequence = (),
         num_partitions: int | None = None,
         tag: str | None = None,
@@ -133,14 +133,14 @@ class TableStore:
         """
         path = self.new_version_path(name, tag)
         n = num_partitions or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        cluster = [] if not cluster_by else [cluster_by] if isinstance(cluster_by, str) else list(cluster_by)
         laid_out = df
-        if partition_by and cluster_by:
-            laid_out = df.repartitionByRange(n, partition_by, cluster_by).sortWithinPartitions(
-                partition_by, cluster_by)
-        elif partition_by:
-            laid_out = df.repartitionByRange(n, partition_by)
-        elif cluster_by:
-            laid_out = df.repartitionByRange(n, cluster_by).sortWithinPartitions(cluster_by)
+        if partition_by:
+            laid_out = df.repartitionByRange(n, partition_by, *cluster)
+            if cluster:
+                laid_out = laid_out.sortWithinPartitions(partition_by, *cluster)
+        elif cluster:
+            laid_out = df.repartitionByRange(n, *cluster).sortWithinPartitions(*cluster)
         # Observed above the range exchange: its sampling pass must not count rows.
         rows_obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
         writer_df = laid_out.observe(rows_obs, F.count(F.lit(1)).alias("rows"), *metrics)
@@ -168,7 +168,8 @@ class TableStore:
         self._remove_own(path)
 
     def replace(self, df: DataFrame, name: str, partition_by: str | None = None,
-                cluster_by: str | None = None, num_partitions: int | None = None, tag: str | None = None) -> int:
+                cluster_by: str | Sequence[str] | None = None, num_partitions: int | None = None,
+                tag: str | None = None) -> int:
         """Replace a table's whole contents; returns the rows written.
 
         ``tag`` is committed atomically with the contents, e.g. the last
