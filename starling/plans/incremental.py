@@ -66,7 +66,7 @@ def append_batches(store: TableStore, loads: DataFrame, name: str = BRONZE_BATCH
         raise ValueError("check_not_empty failed: DataFrame is empty")
     if stats["null_keys"] > 0:
         raise ValueError(f"check_nulls failed: NULL values found {{'{ORDER_ITEMS.key}': {stats['null_keys']}}}")
-    return store.replace_slices(loads, name, BATCH_COL)
+    return store.replace_slices(loads, name, BATCH_COL, cluster_by=ORDER_ITEMS.key)
 
 
 def incremental_bronze_append(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
