@@ -1,0 +1,40 @@
+"""Connected components of a link table, by alternating star contraction."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from starling.llm.common import checkpointed
+
+
+def _to_least_neighbour(links: DataFrame) -> DataFrame:
+    """Ties every node above ``a`` that is linked to it to the least node of ``a``'s neighbourhood."""
+    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+    return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+
+
+def _to_least_below(links: DataFrame) -> DataFrame:
+    """Ties each node and the nodes below it that it is linked to together at the least of them."""
+    least = links.groupBy("a").agg(F.min("b").alias("m"))
+    moved = links.join(least, "a").where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return moved.unionByName(least.select("a", F.col("m").alias("b"))).distinct()
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """(node, root) for each node of ``links(a, b)``: ``root`` is the least node that it reaches.
+
+    Nodes are of one ordered type. Links to itself and repeated links change nothing. Each round
+    is written to the shared checkpoint folder; rounds grow with the logarithm of the links.
+    """
+    links = checkpointed(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    state = None
+    while True:
+        last = state
+        state = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == last or not state[0]:
+            break
+        links = checkpointed(_to_least_below(_to_least_neighbour(links)))
+    roots = links.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()
+    return links.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(roots)
