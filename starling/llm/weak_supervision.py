@@ -16,10 +16,12 @@ from starling.llm.statistics import COUNTS, text_statistics
 
 KEEP_FROM = 0.5
 ROUNDS = 100
-# Where the estimate starts: chances of the votes bad, none and good for a good and for a bad document, and
-# the shares of both. A good document passes nearly all rules; a bad one fails some and passes others.
-FIRST_CHANCE = ((0.002, 0.098, 0.9), (0.3, 0.05, 0.65))
-FIRST_SHARE = (0.8, 0.2)
+# Where the estimate starts: the chance that a rule which votes on a document votes against it, for good documents,
+# for the rule that a kind of bad document breaks, and for the other rules on it; and the share of each kind.
+GOOD_BREAKS, KIND_BREAKS, OTHER_BREAKS = 0.002, 0.95, 0.2
+KIND_SHARE = 0.02
+# Rules are written to be right when they vote against: good documents break one no more often than this.
+MOST_GOOD_BREAKS = 0.005
 PRIOR_ROWS = 5
 # Rule: (statistic, votes good up to, votes bad from); between the two it abstains.
 RULES = {
@@ -47,24 +49,30 @@ def _votes(s: str) -> Column:
 def estimate_posteriors(patterns: dict[str, int], rounds: int = ROUNDS) -> dict[str, float]:
     """The probability of a good document for each vote pattern, from how many documents show it.
 
-    Rules are taken as independent given the truth. For good and for bad documents, each rule has a chance
-    of each vote, which starts at ``FIRST_CHANCE`` and never reaches 0 or 1.
+    Bad documents are of several kinds, one for each rule that may break, because a document full of symbols
+    need not repeat itself. For good documents and for each kind, every rule has a chance to vote against,
+    independent of the other rules. A rule that abstains says nothing.
     """
     if not patterns:
         return {}
     votes = np.array([[int(v) for v in p] for p in patterns])
     counts = np.array(list(patterns.values()), float)
-    shown = votes[:, :, None] == np.arange(3)
-    chance, share = np.repeat(np.array(FIRST_CHANCE)[:, None], votes.shape[1], 1), np.array(FIRST_SHARE)
+    against, favour, rules = (votes == 0).astype(float), (votes == 2).astype(float), votes.shape[1]
+    first = np.full((rules + 1, rules), OTHER_BREAKS)
+    first[0], first[np.arange(rules) + 1, np.arange(rules)] = GOOD_BREAKS, KIND_BREAKS
+    first_share = np.full(rules + 1, KIND_SHARE)
+    first_share[0] = 1 - rules * KIND_SHARE
+    breaks, share = first, first_share
     for _ in range(rounds):
-        score = np.log(share)[:, None] + np.einsum("prv,crv->cp", shown, np.log(chance))
-        good = 1 / (1 + np.exp(np.clip(score[1] - score[0], -700, 700)))
-        weights = np.stack([counts * good, counts * (1 - good)])
-        # the first chances count as much as PRIOR_ROWS documents
-        chance = np.einsum("cp,prv->crv", weights, shown) + PRIOR_ROWS * np.array(FIRST_CHANCE)[:, None]
-        chance /= chance.sum(2, keepdims=True)
-        share = (weights.sum(1) + PRIOR_ROWS * np.array(FIRST_SHARE)) / (counts.sum() + PRIOR_ROWS)
-    return dict(zip(patterns, good.tolist()))
+        score = np.log(share)[:, None] + np.log(breaks) @ against.T + np.log(1 - breaks) @ favour.T
+        belief = np.exp(score - score.max(0))
+        belief /= belief.sum(0)
+        weights = counts * belief
+        # the first chances count as much as PRIOR_ROWS documents, which keeps all chances off 0 and 1
+        breaks = (weights @ against + PRIOR_ROWS * first) / (weights @ (against + favour) + PRIOR_ROWS)
+        breaks[0] = np.minimum(breaks[0], MOST_GOOD_BREAKS)
+        share = (weights.sum(1) + PRIOR_ROWS * first_share) / (counts.sum() + PRIOR_ROWS)
+    return dict(zip(patterns, belief[0].tolist()))
 
 
 def judge_quality(documents: DataFrame, keep_from: float = KEEP_FROM) -> DataFrame:
