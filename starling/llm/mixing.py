@@ -24,7 +24,7 @@ def _source_key() -> Column:
 
 def _with_strata(documents: DataFrame, seed: int) -> DataFrame:
     """Adds ``_mix``: size in words, source key, size class (eight per doubling) and part."""
-    size = F.when(F.col("text").isNull(), 0).otherwise(F.regexp_count("text", F.lit(WORD_PATTERN))).cast("long")
+    size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD_PATTERN)).cast("long")
     frame = documents.withColumn("_mix_size", size)
     size_class = F.floor(8 * F.log2(F.col("_mix_size") + 1)).cast("int")
     order = F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("_mix_size"))
