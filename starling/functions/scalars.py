@@ -21,14 +21,19 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# A date, alone or with a time of day.
+DATE_SHAPE = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?\z"
+
+
 def parse_date(c: str | Column, strict: bool = True) -> Column:
     """Date part of ``yyyy-MM-dd`` or ``yyyy-MM-dd HH:mm:ss`` text.
 
-    NULL stays NULL. Text that is not a date fails the job when ``strict``
+    NULL stays NULL. Text of another shape or that is not a date fails the job when ``strict``
     (independently of the session's ANSI setting), and gives NULL otherwise.
     """
     c = _col(c)
-    parsed = c.try_cast("date")
+    text = c.cast("string")
+    parsed = F.when(text.rlike(DATE_SHAPE) & text.try_cast("timestamp").isNotNull(), text.try_cast("date"))
     if not strict:
         return parsed
     return F.when(

@@ -25,9 +25,6 @@ from starling.sources.store import TableStore
 BUCKET_COL = "_bucket"
 # About a million keys per bucket: a few tens of megabytes of Parquet per bucket file.
 DEFAULT_BUCKET_WIDTH = 1 << 20
-# Up to this many touched buckets are listed by id so the stored table is read with partition
-# pruning; a load touching more buckets is matched against the stored table with a semi join.
-MAX_LISTED_BUCKETS = 10_000
 
 
 class LatestVersionTable:
@@ -65,15 +62,9 @@ class LatestVersionTable:
         load_keys = incoming.select(self.key).distinct()
         columns = incoming.columns
         if self.exists():
-            touched = incoming.select(BUCKET_COL).distinct()
-            listed = [r[0] for r in touched.limit(MAX_LISTED_BUCKETS + 1).collect()]
-            stored = self.store.read_slices(self.name)
-            if len(listed) <= MAX_LISTED_BUCKETS:
-                # A short list of buckets prunes the stored partitions when they are listed.
-                stored = stored.where(F.col(BUCKET_COL).isin(listed))
-            else:
-                stored = stored.join(touched, BUCKET_COL, "left_semi")
-            stored = stored.select(*columns)
+            # one number for each ``bucket_width`` keys; listing them prunes the stored partitions
+            touched = [r[0] for r in incoming.select(BUCKET_COL).distinct().collect()]
+            stored = self.store.read_slices(self.name).where(F.col(BUCKET_COL).isin(touched)).select(*columns)
             before = stored.join(load_keys, self.key, "left_semi")
             merged = latest_per_key(stored.unionByName(incoming), self.key, self.version_col)
         else:

@@ -183,7 +183,8 @@ def refund_exceeds_line_total(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def _line_refunds(silver_returns: DataFrame) -> DataFrame:
-    return silver_returns.groupBy("order_item_id").agg(F.sum("refund").alias("refund"))
+    """Refunds per returned line; ``returned`` also marks lines whose refund is not known."""
+    return silver_returns.groupBy("order_item_id").agg(F.sum("refund").alias("refund"), F.lit(True).alias("returned"))
 
 
 def net_revenue(fact: DataFrame, silver_returns: DataFrame) -> DataFrame:
@@ -194,7 +195,7 @@ def net_revenue(fact: DataFrame, silver_returns: DataFrame) -> DataFrame:
     out = lines.groupBy("order_month").agg(
         F.sum("total_price").cast(SUM_MONEY).alias("gross"),
         _zero(F.sum("refund")).alias("refunds"),
-        F.count_if(F.col("refund").isNotNull()).alias("returned_lines"),
+        F.count("returned").alias("returned_lines"),
     )
     return out.select(
         "order_month", "gross", "refunds", (F.col("gross") - F.col("refunds")).cast(NET_MONEY).alias("net"),
@@ -215,7 +216,7 @@ def category_returns(fact: DataFrame, dim_products: DataFrame, silver_returns: D
     )
     per_product = lines.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.count_if(F.col("refund").isNotNull()).alias("returned_lines"),
+        F.count("returned").alias("returned_lines"),
         F.sum("total_price").alias("revenue"),
         F.sum("refund").alias("refunds"),
     )

@@ -7,13 +7,14 @@ leaves the same tables, so a retry after a stop needs no cleanup.
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starling.functions.scalars import utc_date
 from starling.operators.checks import check_required_columns
-from starling.operators.upsert import LatestVersionTable
+from starling.operators.upsert import DEFAULT_BUCKET_WIDTH, LatestVersionTable
 from starling.plans import gold, silver
 from starling.plans.gold import FACT_COLUMNS
 from starling.plans.model import FACT_ORDER_ITEMS_SQL, SILVER_ORDER_ITEMS_SQL, RetailModel
@@ -27,8 +28,8 @@ BATCH_COL = "batch_id"
 BRONZE_BATCHES_TABLE = "bronze_order_items_batches"
 ORDER_ITEMS_STATE_TABLE = "silver_order_items_state"
 FACT_MONTHS_TABLE = "fact_order_items_by_month"
-# Range-bucket width of order-line ids in the keyed state tables of the registered jobs.
-ORDER_ITEM_BUCKET_WIDTH = 4096
+# Nightly loads that a job over a whole landing table applies one by one, after it took all older ones as a backfill.
+NIGHTLY_LOADS = 3
 
 
 def batch_id(ts: str | Column = "ingestion_timestamp") -> Column:
@@ -40,14 +41,14 @@ def with_batch_ids(raw: DataFrame) -> DataFrame:
     return raw.withColumn(BATCH_COL, batch_id())
 
 
-def load_groups(loads: DataFrame, newest_first: bool = True) -> list[str]:
-    """Landing years present in the loads, a short list used to replay history in a few runs."""
-    years = [r[0] for r in loads.select(F.substring(BATCH_COL, 1, 4)).distinct().collect()]
-    return sorted(years, reverse=newest_first)
-
-
-def load_of_group(loads: DataFrame, group: str) -> DataFrame:
-    return loads.where(F.substring(BATCH_COL, 1, 4) == group)
+def backfill_and_nights(loads: DataFrame, nights: int = NIGHTLY_LOADS) -> Iterator[DataFrame]:
+    """The history up to the last ``nights`` batches as one load, then each of those batches by itself."""
+    latest = loads.select(BATCH_COL).distinct().orderBy(F.col(BATCH_COL).desc()).limit(nights + 1).collect()
+    days = sorted(r[0] for r in latest)
+    if len(days) > nights:
+        yield loads.where(F.col(BATCH_COL) <= days.pop(0))
+    for day in days:
+        yield loads.where(F.col(BATCH_COL) == day)
 
 
 # --- bronze batches ---------------------------------------------------------------------
@@ -73,13 +74,14 @@ def incremental_bronze_append(spark: SparkSession, source_dir: str, store: Table
     """Append each nightly load of order lines to bronze tagged with its batch id; returns the stored table."""
     store = store or TableStore.for_source(spark, source_dir)
     raw = read_raw(spark, source_dir, "order_items")
-    append_batches(store, with_batch_ids(raw))
+    for load in backfill_and_nights(with_batch_ids(raw)):
+        append_batches(store, load)
     return store.read_slices(BRONZE_BATCHES_TABLE, [*raw.columns, BATCH_COL], slice_col=BATCH_COL)
 
 
 # --- silver upsert -------------------------------------------------------------------------
 
-def order_items_state(store: TableStore, bucket_width: int = ORDER_ITEM_BUCKET_WIDTH) -> LatestVersionTable:
+def order_items_state(store: TableStore, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> LatestVersionTable:
     return LatestVersionTable(store, ORDER_ITEMS_STATE_TABLE, ORDER_ITEMS.key, bucket_width=bucket_width)
 
 
@@ -91,8 +93,8 @@ def current_order_items(state_rows: DataFrame, silver_orders: DataFrame, silver_
 
 
 def silver_upsert_merge(spark: SparkSession, source_dir: str, store: TableStore | None = None,
-                        bucket_width: int = ORDER_ITEM_BUCKET_WIDTH) -> DataFrame:
-    """Merge the order-line loads into the stored table by key, newest landing year first.
+                        bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+    """Merge the order-line loads into the stored table by key: the history at once, then night by night.
 
     Returns the clean order lines of the merged table, which equal the silver
     build over all loads.
@@ -102,9 +104,9 @@ def silver_upsert_merge(spark: SparkSession, source_dir: str, store: TableStore
     loads = with_batch_ids(m.raw("order_items"))
     state = order_items_state(store, bucket_width)
     raw_cols = m.raw("order_items").columns
-    for group in load_groups(loads):
-        with state.merge(load_of_group(loads, group).select(*raw_cols)):
-            log.info("merged order-line loads of %s", group)
+    for load in backfill_and_nights(loads):
+        with state.merge(load.select(*raw_cols)):
+            log.info("merged a load of order lines")
     return current_order_items(state.read().select(*raw_cols), m.silver["orders"], m.silver["products"], m.strict)
 
 
@@ -122,21 +124,25 @@ def refresh_fact_months(store: TableStore, state: LatestVersionTable, load: Data
                         silver_products: DataFrame, name: str = FACT_MONTHS_TABLE, strict: bool = True) -> list:
     """Merge a load of order lines and rewrite only the fact's order-month partitions it touched.
 
-    Touched months are those of the load's lines before and after the merge;
-    each is rewritten whole from its stored rows minus the load's lines plus
+    Touched months are those that the stored fact has the load's lines in, which an order's new date may have
+    changed since, and those they belong to now; each is rewritten whole from its stored rows minus the load's lines plus
     their new clean versions. Other months' files are not touched.
     """
     keys = load.select(ORDER_ITEMS.key).distinct()
-    with state.merge(load) as (before, after):
-        old_fact = gold.fact_order_items(current_order_items(before, silver_orders, silver_products, strict),
-                                         silver_orders)
+    with state.merge(load) as (_, after):
         new_fact = gold.fact_order_items(current_order_items(after, silver_orders, silver_products, strict),
                                          silver_orders)
-        months = [r[0] for r in old_fact.select("order_month").union(new_fact.select("order_month"))
-                  .distinct().collect()]
+        touched, stored = new_fact.select("order_month"), store.has_slices(name)
+        if stored:
+            # files are laid out by line id, so the load's range of ids skips most of them
+            first, last = load.agg(F.min(ORDER_ITEMS.key), F.max(ORDER_ITEMS.key)).first()
+            placed = (store.read_slices(name, [ORDER_ITEMS.key, "order_month"], slice_col="order_month")
+                      .where(F.col(ORDER_ITEMS.key).between(first, last)).join(keys, ORDER_ITEMS.key, "left_semi"))
+            touched = touched.union(placed.select("order_month"))
+        months = [r[0] for r in touched.distinct().collect()]
         if not months:
             return []
-        if store.has_slices(name):
+        if stored:
             kept = (store.read_slices(name, list(FACT_COLUMNS), slice_col="order_month")
                     .where(_month_filter(months)).join(keys, ORDER_ITEMS.key, "left_anti"))
             contents = kept.unionByName(new_fact)
@@ -152,15 +158,15 @@ def refresh_fact_months(store: TableStore, state: LatestVersionTable, load: Data
 
 
 def fact_incremental_month_refresh(spark: SparkSession, source_dir: str, store: TableStore | None = None,
-                                   bucket_width: int = ORDER_ITEM_BUCKET_WIDTH) -> DataFrame:
-    """Apply the order-line loads one landing year at a time, refreshing only touched fact months."""
+                                   bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+    """Apply the order-line loads in time order, the history at once and then night by night, refreshing only touched months."""
     store = store or TableStore.for_source(spark, source_dir)
     m = RetailModel(spark, source_dir)
     raw_cols = m.raw("order_items").columns
     loads = with_batch_ids(m.raw("order_items"))
     state = LatestVersionTable(store, "fact_refresh_order_items_state", ORDER_ITEMS.key, bucket_width=bucket_width)
-    for group in load_groups(loads, newest_first=False):
-        refresh_fact_months(store, state, load_of_group(loads, group).select(*raw_cols), m.silver["orders"],
+    for load in backfill_and_nights(loads):
+        refresh_fact_months(store, state, load.select(*raw_cols), m.silver["orders"],
                             m.silver["products"], strict=m.strict)
     return store.read_slices(FACT_MONTHS_TABLE, list(FACT_COLUMNS), slice_col="order_month")
 

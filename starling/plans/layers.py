@@ -284,17 +284,19 @@ def run_gold_layer(store: TableStore, silver: dict[str, DataFrame], raise_on_fai
                           "customers"),
         "dim_date": (lambda: store.replace(gold.dim_date(spark, calendar_start, calendar_end), "dim_date"), None),
     }
-    for entity in ("order_items", "products", "customers"):
-        rows_of(entity)
-    outcomes = run_independent({name: build for name, (build, _) in builds.items()}, parallelism)
+    def counted(build, source):
+        """The build, and the rows of its silver table; either failing fails this table alone."""
+        return lambda: (build(), rows_of(source) if source else 0)
+
+    outcomes = run_independent({name: counted(*build) for name, build in builds.items()}, parallelism)
     results = []
-    for name, (_, source) in builds.items():
+    for name in builds:
         out = outcomes[name]
         if isinstance(out, Exception):
             log.error("gold %s failed: %s", name, out)
             results.append(BuildResult(name, "failed", None, str(out), None, "gold"))
         else:
-            results.append(BuildResult(name, "ok", out, None, rows_of(source) if source else 0, "gold"))
+            results.append(BuildResult(name, "ok", out[0], None, out[1], "gold"))
     return _finish("gold", results, raise_on_failure)
 
 

@@ -175,26 +175,19 @@ def daily_units(fact: DataFrame) -> DataFrame:
     )
 
 
-def forecast_demand(fact: DataFrame, horizon_days: int = 28, weeks: int = 13, cap_quantile: float = 0.9,
+def forecast_demand(fact: DataFrame, horizon_days: int = 28, weeks: int = 13,
                     as_of: dt.date | None = None) -> DataFrame:
     """Daily units per product for the ``horizon_days`` after the last order date.
 
     The forecast is the product's mean daily units over the trailing
-    ``weeks`` weeks, days without sales counting as zero, after capping each
-    day at the product's ``cap_quantile`` of daily units over the past year so
-    that a few bulk orders do not set the level. Every product with any sales
-    gets a forecast (zero when dormant). The per-product quantile is a
-    sketch aggregated map-side, so a product with very many lines is reduced
-    before the shuffle; output is products times horizon rows.
+    ``weeks`` weeks, days without sales counting as zero. Every product with
+    any sales gets a forecast (zero when dormant); output is products times
+    horizon rows.
     """
     last = F.lit(as_of if as_of is not None else latest_order_date(fact))
     units = daily_units(fact.where(F.col("order_date") <= last))
-    past_year = units.where(F.col("order_date") >= F.date_sub(last, 364))
-    caps = past_year.groupBy("product_id").agg(F.percentile_approx("units", cap_quantile, 1000).alias("cap"))
-    recent = units.where(F.col("order_date") >= F.date_sub(last, weeks * 7 - 1)).join(caps, "product_id", "left")
-    level = recent.groupBy("product_id").agg(
-        (F.sum(F.least("units", F.coalesce("cap", "units"))) / F.lit(weeks * 7)).alias("units_forecast")
-    )
+    recent = units.where(F.col("order_date") >= F.date_sub(last, weeks * 7 - 1))
+    level = recent.groupBy("product_id").agg((F.sum("units") / F.lit(weeks * 7)).alias("units_forecast"))
     products = units.select("product_id").distinct()
     days = products.select(
         "product_id",

@@ -20,6 +20,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from starling.session import shared_dir
 
@@ -227,7 +228,9 @@ class TableStore:
 
     def read_slices(self, name: str, columns: Sequence[str] | None = None,
                     slice_col: str | None = None) -> DataFrame:
+        """The stored slices; ``slice_col`` is read as the text it was written as, such as ``007``."""
         df = self.spark.read.parquet(self.slices_dir(name))
         if slice_col:
-            df = df.withColumn(slice_col, F.col(slice_col).cast("string"))
+            fields = [StructField(f.name, StringType()) if f.name == slice_col else f for f in df.schema]
+            df = self.spark.read.schema(StructType(fields)).parquet(self.slices_dir(name))
         return df.select(*columns) if columns else df

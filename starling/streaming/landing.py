@@ -18,8 +18,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from starling.functions.scalars import fold_text
-from starling.operators.upsert import LatestVersionTable
-from starling.plans.incremental import ORDER_ITEM_BUCKET_WIDTH, current_order_items
+from starling.operators.upsert import DEFAULT_BUCKET_WIDTH, LatestVersionTable
+from starling.plans.incremental import current_order_items
 from starling.plans.model import RETAIL_MODEL_SQL, SILVER_ORDER_ITEMS_SQL, RetailModel
 from starling.plans.sales import SUM_MONEY
 from starling.plans.spec import ORDER_ITEMS, SHIPMENTS
@@ -28,8 +28,6 @@ from starling.sources.store import TableStore
 
 log = logging.getLogger(__name__)
 
-# Range-bucket width of shipment ids in the keyed shipment table.
-SHIPMENT_BUCKET_WIDTH = 4096
 
 
 def landing_stream(spark: SparkSession, landing: str, schema: StructType,
@@ -70,7 +68,7 @@ class OrderLineUpserts:
     """foreachBatch handler: merge order-line rows into the keyed table and keep daily revenue current."""
 
     def __init__(self, store: TableStore, silver_orders: DataFrame, silver_products: DataFrame,
-                 state_name: str, daily_name: str | None = None, bucket_width: int = ORDER_ITEM_BUCKET_WIDTH,
+                 state_name: str, daily_name: str | None = None, bucket_width: int = DEFAULT_BUCKET_WIDTH,
                  strict: bool = True):
         self.store = store
         self.orders = silver_orders
@@ -115,7 +113,7 @@ def _parents(store: TableStore, m: RetailModel) -> tuple[DataFrame, DataFrame]:
 def start_order_line_stream(spark: SparkSession, landing: str, store: TableStore, silver_orders: DataFrame,
                             silver_products: DataFrame, state_name: str, daily_name: str | None = None,
                             max_files_per_trigger: int | None = None, available_now: bool = True,
-                            bucket_width: int = ORDER_ITEM_BUCKET_WIDTH) -> OrderLineUpserts:
+                            bucket_width: int = DEFAULT_BUCKET_WIDTH) -> OrderLineUpserts:
     """Stream order-line landings into the keyed table, checkpointed next to it."""
     schema = spark.read.parquet(landing if not landing.endswith("*") else landing[:-1]).schema
     handler = OrderLineUpserts(store, silver_orders, silver_products, state_name, daily_name, bucket_width)
@@ -155,7 +153,7 @@ class ShipmentStatusCounts:
     """foreachBatch handler: keep each shipment's newest status and the count of shipments per status."""
 
     def __init__(self, store: TableStore, state_name: str, counts_name: str,
-                 bucket_width: int = SHIPMENT_BUCKET_WIDTH):
+                 bucket_width: int = DEFAULT_BUCKET_WIDTH):
         self.store = store
         self.state = LatestVersionTable(store, state_name, SHIPMENTS.key, bucket_width=bucket_width)
         self.counts_name = counts_name

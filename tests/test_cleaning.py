@@ -8,7 +8,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from retail_rows import T1, frames
+from starling.functions.scalars import parse_date
 from starling.plans import gold, silver
+from starling.plans.fulfilment import category_returns, net_revenue
 from starling.plans.spec import SPECS
 
 
@@ -110,3 +112,20 @@ def test_fixed_calendar(spark):
     first = cal.where(F.col("date") == F.lit(dt.date(2020, 1, 1))).first()
     assert (first["year"], first["month"], first["day"], first["month_name"], first["day_name"], first["quarter"],
             first["year_month"]) == (2020, 1, 1, "January", "Wednesday", 1, "2020-01")
+
+
+@pytest.mark.parametrize("text", ["2023", "2023-5-1", "2023-05-01 garbage", " 2023-05-01", "2023-02-30", "2023-05-01 25:00:00"])
+def test_text_of_another_shape_is_no_date(spark, text):
+    frame = spark.createDataFrame([(text,)], "d STRING")
+    assert frame.select(parse_date("d", strict=False)).first()[0] is None
+    with pytest.raises(Exception, match="unparseable date"):
+        frame.select(parse_date("d")).collect()
+
+
+def test_line_returned_with_an_unknown_refund_counts_as_returned(spark):
+    fact = spark.createDataFrame([(1, 5, "2024-01", 10.0), (2, 5, "2024-01", 10.0)],
+                                 "order_item_id BIGINT, product_id BIGINT, order_month STRING, total_price DOUBLE")
+    returns = spark.createDataFrame([(1, None)], "order_item_id BIGINT, refund DECIMAL(10,2)")
+    assert net_revenue(fact, returns).first()["returned_lines"] == 1
+    products = spark.createDataFrame([(5, 3)], "product_id BIGINT, category_id INT")
+    assert category_returns(fact, products, returns).first()["return_rate"] == 0.5

@@ -111,3 +111,24 @@ def test_month_refresh_rewrites_only_touched_months(spark, store):
     stored = store.read_slices(incremental.FACT_MONTHS_TABLE, list(gold.FACT_COLUMNS), slice_col="order_month")
     expected = gold.fact_order_items(batch_build(spark, lines(spark)), orders)
     assert same_rows(stored, expected)
+
+
+def test_line_of_a_redated_order_moves_to_its_new_month(spark, store):
+    orders, products = parents(spark)
+    state = LatestVersionTable(store, "redated_state", ORDER_ITEMS.key, bucket_width=2)
+    incremental.refresh_fact_months(store, state, lines(spark, LINES[:3]), orders, products, name="redated_fact")
+    moved = orders.withColumn("order_date", F.date_add("order_date", 60))
+    incremental.refresh_fact_months(store, state, lines(spark, LINES[:3]), moved, products, name="redated_fact")
+    stored = store.read_slices("redated_fact", list(gold.FACT_COLUMNS), slice_col="order_month")
+    assert same_rows(stored, gold.fact_order_items(batch_build(spark, lines(spark, LINES[:3])), moved))
+
+
+def test_slice_values_are_read_as_written(spark, store):
+    store.replace_slices(spark.createDataFrame([("007", 1), ("8", 2)], "run STRING, n INT"), "runs", "run")
+    assert sorted(r["run"] for r in store.read_slices("runs", slice_col="run").collect()) == ["007", "8"]
+
+
+def test_history_comes_first_and_then_single_nights(spark):
+    days = [f"2024-01-0{i}" for i in (1, 2, 3, 4, 5)]
+    loads = spark.createDataFrame([(d,) for d in days], "batch_id STRING")
+    assert [[r[0] for r in part.collect()] for part in incremental.backfill_and_nights(loads, 2)] == [days[:3], days[3:4], days[4:]]
