@@ -148,12 +148,7 @@ def refresh_fact_months(store: TableStore, state: LatestVersionTable, load: Data
             contents = kept.unionByName(new_fact)
         else:
             contents = new_fact
-        present = {r[0] for r in contents.select("order_month").distinct().collect()}
-        emptied = [m for m in months if m not in present]
-        if present:
-            store.replace_slices(contents, name, "order_month", cluster_by="order_item_id", staged=True)
-        if emptied:
-            store.empty_slices(name, "order_month", emptied, contents.drop("order_month").schema)
+        store.replace_slices(contents, name, "order_month", cluster_by="order_item_id", emptied=months)
     return months
 
 

@@ -5,9 +5,11 @@ its checks succeeded, drops a commit marker into it; readers take the newest
 committed version. A failed or interrupted build therefore leaves the
 previous contents readable, and a rerun simply writes another version.
 
-Tables that grow by slices (loads, runs, months) are written instead as one
-folder partitioned by the slice column with dynamic partition overwrite, so
-rewriting a slice replaces exactly that slice.
+Tables that grow by slices (loads, runs, months) keep each slice in folders of
+its own, one for each time it was written. A small manifest lists the folders
+that count. Replacing slices writes new folders and then publishes the next
+manifest in one rename, so a stop at any point leaves all slices as before or
+all as after.
 """
 
 from __future__ import annotations
@@ -35,6 +37,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = (root or f"{shared_dir(spark)}/starling-tables").rstrip("/")
+        self._written: set[tuple[str, str]] = set()  # slices that this store wrote itself
 
     @classmethod
     def for_source(cls, spark: SparkSession, source_dir: str) -> "TableStore":
@@ -187,50 +190,74 @@ class TableStore:
     def slices_dir(self, name: str) -> str:
         return f"{self.table_dir(name)}/slices"
 
-    def replace_slices(self, df: DataFrame, name: str, slice_col: str, cluster_by: str | None = None,
-                       num_partitions: int | None = None, staged: bool = False) -> int:
-        """Replace exactly the ``slice_col`` values present in ``df``; other slices stay untouched.
+    def _manifests(self, name: str) -> list[str]:
+        p, fs = self._fs(f"{self.table_dir(name)}/manifests")
+        return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.getPath().getName().isdigit()) if fs.exists(p) else []
 
-        With ``staged`` the rows are first written to a staging folder next to
-        the table and read back, for contents computed from the slices being
-        replaced; the staging folder is removed afterwards.
-        """
-        staging = None
-        if staged:
-            staging = f"{self.table_dir(name)}/_staging-{uuid.uuid4().hex}"
-            df.write.mode("errorifexists").parquet(staging)
-            df = self.spark.read.parquet(staging)
+    def _slices(self, name: str) -> list[str]:
+        """The slice folders that count, as ``column=value/_version=id``."""
+        published = self._manifests(name)
+        if not published:
+            return []
+        p, fs = self._fs(f"{self.table_dir(name)}/manifests/{published[-1]}")
+        stream = fs.open(p)
         try:
-            n = num_partitions or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            keys = [slice_col] + ([cluster_by] if cluster_by else [])
-            rows_obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
-            out = df.repartitionByRange(n, *keys).observe(rows_obs, F.count(F.lit(1)).alias("rows"))
-            (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(slice_col).parquet(self.slices_dir(name)))
-            return int(rows_obs.get["rows"])
+            return self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").splitlines()
         finally:
-            if staging:
-                self._remove_own(staging)
+            stream.close()
+
+    def _publish(self, name: str, slices: Sequence[str]) -> None:
+        """Make ``slices`` the ones that count, by renaming a finished file to the next number."""
+        folder, published = f"{self.table_dir(name)}/manifests", self._manifests(name)
+        draft, fs = self._fs(f"{folder}/_draft-{uuid.uuid4().hex}")
+        stream = fs.create(draft, True)
+        stream.write(bytearray("\n".join(sorted(slices)).encode()))
+        stream.close()
+        number = int(published[-1]) + 1 if published else 0
+        if not fs.rename(draft, self._fs(f"{folder}/{number:012d}")[0]):
+            raise RuntimeError(f"another writer replaced slices of {name} at the same time")
 
-    def empty_slices(self, name: str, slice_col: str, values: Sequence, schema) -> None:
-        """Replace the given slices with no rows (a dynamic overwrite only replaces slices it writes)."""
-        for v in values:
-            folder = "__HIVE_DEFAULT_PARTITION__" if v is None else str(v)
-            path = f"{self.slices_dir(name)}/{slice_col}={folder}"
-            self.spark.createDataFrame([], schema).coalesce(1).write.mode("overwrite").parquet(path)
+    def replace_slices(self, df: DataFrame, name: str, slice_col: str, cluster_by: str | None = None,
+                       num_partitions: int | None = None, emptied: Sequence = ()) -> int:
+        """Replace exactly the ``slice_col`` values present in ``df``; other slices stay untouched.
+
+        Slices of the values in ``emptied`` are dropped in the same step, unless ``df`` has rows for them. ``df``
+        may be computed from the slices that it replaces. Folders that this store wrote and that no longer
+        count are removed.
+        """
+        version, base = uuid.uuid4().hex, self.slices_dir(name)
+        keys = [slice_col] + ([cluster_by] if cluster_by else [])
+        rows_obs = Observation(f"rows_{version[:8]}")
+        spread = df.repartitionByRange(num_partitions, *keys) if num_partitions else df.repartitionByRange(*keys)
+        out = spread.observe(rows_obs, F.count(F.lit(1)).alias("rows")).withColumn("_version", F.lit(version))
+        out.write.mode("append").partitionBy(slice_col, "_version").parquet(base)
+        p, fs = self._fs(f"{base}/*/_version={version}")
+        written = {f"{st.getPath().getParent().getName()}/_version={version}" for st in fs.globStatus(p) or []}
+        values = {w.partition("/")[0] for w in written}
+        values |= {f"{slice_col}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}" for v in emptied}
+        before = self._slices(name)
+        after = [s for s in before if s.partition("/")[0] not in values] + sorted(written)
+        if not after:  # a table without rows still has columns
+            after = [f"{slice_col}=__HIVE_DEFAULT_PARTITION__/_version={version}"]
+            self.spark.createDataFrame([], df.drop(slice_col).schema).write.parquet(f"{base}/{after[0]}")
+        self._publish(name, after)
+        for old in set(before) - set(after):
+            if (name, old) in self._written:
+                self._remove_own(f"{base}/{old}")
+        self._written.update((name, new) for new in after if new not in before)
+        return int(rows_obs.get["rows"])
 
     def has_slices(self, name: str) -> bool:
-        """True once some slice was committed (a dynamic overwrite leaves no success marker)."""
-        p, fs = self._fs(self.slices_dir(name))
-        if not fs.exists(p):
-            return False
-        return any(st.isDirectory() and "=" in st.getPath().getName() for st in fs.listStatus(p))
+        """True once some slice was published."""
+        return bool(self._manifests(name))
 
     def read_slices(self, name: str, columns: Sequence[str] | None = None,
                     slice_col: str | None = None) -> DataFrame:
         """The stored slices; ``slice_col`` is read as the text it was written as, such as ``007``."""
-        df = self.spark.read.parquet(self.slices_dir(name))
+        base = self.slices_dir(name)
+        reader, paths = self.spark.read.option("basePath", base), [f"{base}/{s}" for s in self._slices(name)]
+        df = reader.parquet(*paths)
         if slice_col:
             fields = [StructField(f.name, StringType()) if f.name == slice_col else f for f in df.schema]
-            df = self.spark.read.schema(StructType(fields)).parquet(self.slices_dir(name))
-        return df.select(*columns) if columns else df
+            df = reader.schema(StructType(fields)).parquet(*paths)
+        return df.select(*columns) if columns else df.drop("_version")

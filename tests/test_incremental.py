@@ -132,3 +132,22 @@ def test_history_comes_first_and_then_single_nights(spark):
     days = [f"2024-01-0{i}" for i in (1, 2, 3, 4, 5)]
     loads = spark.createDataFrame([(d,) for d in days], "batch_id STRING")
     assert [[r[0] for r in part.collect()] for part in incremental.backfill_and_nights(loads, 2)] == [days[:3], days[3:4], days[4:]]
+
+
+@pytest.mark.parametrize("step", ["_slices", "_publish"])
+def test_stopped_replacement_leaves_all_slices_as_before(spark, store, monkeypatch, step):
+    rows = lambda n: spark.createDataFrame([("a", n), ("b", n)], "run STRING, n INT")
+    read = lambda: sorted(tuple(r) for r in store.read_slices("stopped", ["run", "n"], slice_col="run").collect())
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    store.replace_slices(rows(1), "stopped", "run")
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(store, step, stop)
+        store.replace_slices(rows(2), "stopped", "run")
+    assert read() == [("a", 1), ("b", 1)]
+    store.replace_slices(rows(3).where("run = 'a'"), "stopped", "run", emptied=["b"])
+    assert read() == [("a", 3)]
+    store.replace_slices(rows(4).limit(0), "stopped", "run", emptied=["a"])
+    assert read() == []
