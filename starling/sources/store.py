@@ -228,8 +228,9 @@ class TableStore:
         version, base = uuid.uuid4().hex, self.slices_dir(name)
         keys = [slice_col] + ([cluster_by] if cluster_by else [])
         rows_obs = Observation(f"rows_{version[:8]}")
-        spread = df.repartitionByRange(num_partitions, *keys) if num_partitions else df.repartitionByRange(*keys)
-        out = spread.observe(rows_obs, F.count(F.lit(1)).alias("rows")).withColumn("_version", F.lit(version))
+        # a given number keeps small tables with very many slices from being written by one task
+        spread = num_partitions or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        out = df.repartitionByRange(spread, *keys).observe(rows_obs, F.count(F.lit(1)).alias("rows")).withColumn("_version", F.lit(version))
         out.write.mode("append").partitionBy(slice_col, "_version").parquet(base)
         p, fs = self._fs(f"{base}/*/_version={version}")
         written = {f"{st.getPath().getParent().getName()}/_version={version}" for st in fs.globStatus(p) or []}
