@@ -19,13 +19,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from starling.operators.checks import check_required_columns, check_unique
-from starling.operators.keys import DEFAULT_BROADCAST_KEYS
+from starling.operators.dedup import latest_per_key
+from starling.operators.keys import DEFAULT_BROADCAST_KEYS, foreign_key_filter
 from starling.plans import gold
-from starling.plans.silver import annotate, apply_types, passes_key_checks
+from starling.plans.silver import apply_types, key_checks, rules_pass
 from starling.plans.model import RETAIL_MODEL_SQL
 from starling.plans.spec import SPECS
 from starling.sources.raw import ENTITIES, read_all_raw, read_raw
-from starling.sources.store import TableStore
+from starling.sources.store import TableStore, counts_of
 
 log = logging.getLogger(__name__)
 
@@ -168,27 +169,25 @@ def silver_table(entity: str) -> str:
 
 def build_silver(store: TableStore, entity: str, bronze: DataFrame, parents: dict[str, DataFrame],
                  strict: bool = True, broadcast_max_keys: int = DEFAULT_BROADCAST_KEYS) -> dict:
-    """Clean one entity into its silver table; returns the row counts of each step.
+    """Clean one entity into its silver table; returns and logs the row counts of each step.
 
-    The counts (rows in, after dedup, after the value rules, written) are
-    observed during the single write.
+    The counts (rows in, after dedup, after the value rules, after each key
+    check, written) are observed during the single write.
     """
-    spec = SPECS[entity]
-    seen = Observation(f"in_{entity}_{uuid.uuid4().hex[:8]}")
-    src = bronze.observe(seen, F.count(F.lit(1)).alias("rows_in"))
-    tagged = annotate(spec, src, parents, broadcast_max_keys)
-    steps = Observation(f"steps_{entity}_{uuid.uuid4().hex[:8]}")
-    tagged = tagged.observe(
-        steps, F.count(F.lit(1)).alias("rows_deduped"), F.count_if(F.col("_rule").isNull()).alias("rows_valid")
-    )
-    valid = apply_types(spec, tagged.where(F.col("_rule").isNull()), strict)
-    out = valid.where(passes_key_checks(spec)).select(
-        *bronze.columns, *(["total_price"] if spec.line_total else [])
-    )
+    spec, counts = SPECS[entity], {}
+
+    def counted(df: DataFrame, step: str) -> DataFrame:
+        counts[step] = Observation(f"{step}_{entity}_{uuid.uuid4().hex[:8]}")
+        return df.observe(counts[step], F.count(F.lit(1)).alias("rows"))
+
+    latest = counted(latest_per_key(counted(bronze, "rows_in"), spec.key), "rows_deduped")
+    out = counted(apply_types(spec, latest.where(rules_pass(spec)), strict), "rows_valid")
+    for fk in key_checks(spec):
+        limit = broadcast_max_keys if SPECS[fk.parent].bounded else None
+        out = counted(foreign_key_filter(out, parents[fk.parent], fk.column, fk.parent_column, limit),
+                      f"rows_with_{fk.column}")
     rows = store.replace(out, silver_table(entity))
-    counts = {"table_name": entity, "rows_in": int(seen.get["rows_in"]),
-              "rows_deduped": int(steps.get["rows_deduped"]), "rows_valid": int(steps.get["rows_valid"]),
-              "rows_out": rows}
+    counts = {"table_name": entity, **{step: int(counts_of(seen)["rows"]) for step, seen in counts.items()}, "rows_out": rows}
     log.info("silver %s: %s", entity, counts)
     return counts
 

@@ -12,6 +12,7 @@ from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starling.operators.keys import DEFAULT_BROADCAST_KEYS, foreign_key_filter
 from starling.plans import gold, silver
@@ -42,15 +43,19 @@ class LazySilver(Mapping):
 
 class RetailModel:
     def __init__(self, spark: SparkSession, source_dir: str, strict: bool = True,
-                 calendar_start: dt.date = gold.CALENDAR_START, calendar_end: dt.date = gold.CALENDAR_END):
+                 calendar_start: dt.date = gold.CALENDAR_START, calendar_end: dt.date = gold.CALENDAR_END,
+                 landed_before: dt.datetime | None = None):
         self.spark = spark
         self.source_dir = source_dir
         self.strict = strict
         self.calendar_start = calendar_start
         self.calendar_end = calendar_end
+        self.landed_before = landed_before
 
     def raw(self, entity: str) -> DataFrame:
-        return read_raw(self.spark, self.source_dir, entity)
+        """The raw table; with ``landed_before`` only what had landed by then."""
+        rows = read_raw(self.spark, self.source_dir, entity)
+        return rows if self.landed_before is None else rows.where(F.col("ingestion_timestamp") < F.lit(self.landed_before))
 
     @cached_property
     def silver(self) -> "LazySilver":
@@ -168,57 +173,7 @@ dim_date AS (
 """
 
 
-# --- the clean and star tables as queries -------------------------------------------
-
-def silver_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Clean customer master: newest version of each customer, signup date parsed to a date."""
-    return RetailModel(spark, source_dir).silver["customers"]
-
-
-def silver_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Clean product catalogue: newest version of each product with a positive price, as exact money."""
-    return RetailModel(spark, source_dir).silver["products"]
-
-
-def silver_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Clean orders: newest version per order, date parsed, only orders of known customers."""
-    return RetailModel(spark, source_dir).silver["orders"]
-
-
-def silver_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Clean order lines: newest version, positive price and quantity, exact money and line total."""
-    return RetailModel(spark, source_dir).silver["order_items"]
-
-
-def silver_payments(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Clean payments: newest version, positive amount as exact money, only payments of kept orders."""
-    return RetailModel(spark, source_dir).silver["payments"]
-
-
-def silver_shipments(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Clean shipments: newest status per shipment, normalised, shipped, delivered or late, for kept orders."""
-    return RetailModel(spark, source_dir).silver["shipments"]
-
-
-def silver_returns(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Clean returns: newest version, positive refund as exact money, only returns of kept order lines."""
-    return RetailModel(spark, source_dir).silver["returns"]
-
-
-def fact_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Order-line fact: each clean line with its order's customer, date and month."""
-    return RetailModel(spark, source_dir).fact
-
-
-def dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Product dimension: one row per clean product."""
-    return RetailModel(spark, source_dir).dim_products
-
-
-def dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Customer dimension with signup month."""
-    return RetailModel(spark, source_dir).dim_customers
-
+# --- queries and statements of the model's tables -----------------------------------
 
 def calendar_for_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Calendar spanning exactly the clean orders' dates, days without orders included."""

@@ -16,7 +16,7 @@ from starling.functions.scalars import fold_text, line_total, parse_date, to_mon
 from starling.operators.dedup import latest_per_key
 from starling.operators.filters import positive
 from starling.operators.keys import DEFAULT_BROADCAST_KEYS, foreign_key_filter
-from starling.plans.spec import SPECS, TableSpec
+from starling.plans.spec import SPECS, ForeignKey, TableSpec
 
 
 def rules_pass(spec: TableSpec) -> Column:
@@ -66,6 +66,11 @@ def validated(spec: TableSpec, raw: DataFrame, strict: bool = True, deduplicated
     return apply_types(spec, latest, strict)
 
 
+def key_checks(spec: TableSpec) -> list[ForeignKey]:
+    """A table's key checks in the order they run: those against bounded parents first."""
+    return sorted(spec.foreign_keys, key=lambda fk: not SPECS[fk.parent].bounded)
+
+
 def clean(
     spec: TableSpec,
     raw: DataFrame,
@@ -83,8 +88,7 @@ def clean(
     """
     parents = parents or {}
     df = validated(spec, raw, strict, deduplicated)
-    fks = sorted(spec.foreign_keys, key=lambda fk: not SPECS[fk.parent].bounded)
-    for fk in fks:
+    for fk in key_checks(spec):
         if fk.parent not in parents:
             raise ValueError(f"{spec.entity}: parent table {fk.parent} is required for the key check on {fk.column}")
         limit = broadcast_max_keys if SPECS[fk.parent].bounded else None

@@ -18,8 +18,10 @@ import datetime as dt
 import hashlib
 import logging
 import uuid
+from collections import defaultdict
 from collections.abc import Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -31,6 +33,14 @@ log = logging.getLogger(__name__)
 COMMIT_MARKER = "_COMMITTED"
 
 
+def counts_of(observation: Observation) -> dict:
+    """The counts that a write observed; all 0 where Spark knew beforehand that no row would pass and left them out."""
+    try:
+        return defaultdict(int, observation.get)
+    except Py4JJavaError:
+        return defaultdict(int)
+
+
 class TableStore:
     """Named tables under ``root``; the root defaults to the session's shared folder."""
 
@@ -38,6 +48,7 @@ class TableStore:
         self.spark = spark
         self.root = (root or f"{shared_dir(spark)}/starling-tables").rstrip("/")
         self._written: set[tuple[str, str]] = set()  # slices that this store wrote itself
+        self._committed: set[str] = set()  # versions that this store wrote itself
 
     @classmethod
     def for_source(cls, spark: SparkSession, source_dir: str) -> "TableStore":
@@ -88,6 +99,29 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return self.current_path(name) is not None
 
+    def version_paths(self, name: str) -> list[str]:
+        """All committed version folders of a table, oldest first."""
+        paths = [f"{self.table_dir(name)}/{v}" for v in self._versions(name)]
+        return [path for path in paths if self._exists(f"{path}/{COMMIT_MARKER}")]
+
+    def remove_old_versions(self, name: str, keep: int = 1) -> list[str]:
+        """Remove the versions older than the newest ``keep`` that this store committed itself; returns their folders.
+
+        The oldest goes first and the current version always stays, so a stop in between leaves all kept versions
+        readable. Queries that still read a removed version fail, so ``keep`` should cover the longest of them.
+        """
+        old = [path for path in self.version_paths(name)[:-max(keep, 1)] if path in self._committed]
+        for path in old:
+            self._remove_own(path)
+        return old
+
+    # --- names for SQL ------------------------------------------------------------
+
+    def publish(self, name: str) -> None:
+        """Make the table's current contents the view ``name`` of the session's catalog; publish again after a refresh."""
+        path = self.current_path(name)
+        self.spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS SELECT * FROM parquet.`{path}`")
+
     # --- reading ------------------------------------------------------------------
 
     def read(self, name: str, columns: Sequence[str] | None = None) -> DataFrame:
@@ -153,7 +187,7 @@ class TableStore:
             writer = writer.partitionBy(partition_by)
         try:
             writer.parquet(path)
-            observed = dict(rows_obs.get)
+            observed = counts_of(rows_obs)
             if partition_by and observed["rows"] == 0:
                 # A partitioned write of no rows leaves no file to carry the schema.
                 self._remove_own(path)
@@ -166,6 +200,7 @@ class TableStore:
     def commit(self, path: str) -> None:
         """Make a staged version the table's current contents."""
         self._touch(f"{path}/{COMMIT_MARKER}")
+        self._committed.add(path)
 
     def discard(self, path: str) -> None:
         """Drop a staged version that failed its checks."""
@@ -246,7 +281,7 @@ class TableStore:
             if (name, old) in self._written:
                 self._remove_own(f"{base}/{old}")
         self._written.update((name, new) for new in after if new not in before)
-        return int(rows_obs.get["rows"])
+        return int(counts_of(rows_obs)["rows"])
 
     def has_slices(self, name: str) -> bool:
         """True once some slice was published."""

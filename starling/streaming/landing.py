@@ -99,6 +99,19 @@ class OrderLineUpserts:
                 self.store.replace(daily, self.daily_name, num_partitions=1, tag=str(epoch))
         log.info("merged order-line batch %d", epoch)
 
+    def recount(self) -> None:
+        """Count the stored lines' days anew under today's orders and products.
+
+        Later batches then take back exactly what is counted, and lines whose order or product has arrived or changed
+        since the last start count as they should. The last batch may have been counted but not stored; it
+        counts as not applied, and applying it twice changes nothing.
+        """
+        if self.daily_name and self.state.exists():
+            last = max(_applied_through(self.store, self.daily_name) - 1, -1)
+            daily = self._day_totals(self.state.read(), 1)
+            self.store.replace(daily.withColumn("revenue", F.col("revenue").cast(SUM_MONEY)), self.daily_name,
+                               num_partitions=1, tag=str(last))
+
     def current(self) -> DataFrame:
         return self.clean(self.state.read())
 
@@ -117,6 +130,7 @@ def start_order_line_stream(spark: SparkSession, landing: str, store: TableStore
     """Stream order-line landings into the keyed table, checkpointed next to it."""
     schema = spark.read.parquet(landing if not landing.endswith("*") else landing[:-1]).schema
     handler = OrderLineUpserts(store, silver_orders, silver_products, state_name, daily_name, bucket_width)
+    handler.recount()
     stream = landing_stream(spark, landing, schema, max_files_per_trigger)
     _run(stream, handler, f"{store.table_dir(state_name)}/_checkpoint", available_now)
     return handler

@@ -5,21 +5,23 @@ import os
 import pytest
 
 from conftest import data_root, duck_rows, spark_rows
-from starling.plans import basket, customers, fulfilment, history, incremental, layers, model, quality, sales
+from starling.plans import basket, customers, fulfilment, history, incremental, layers, model, quality, sales, tables
 from starling.streaming import landing
 
 CASES = {
-    "silver_customers": (model.silver_customers, model.SILVER_CUSTOMERS_SQL),
-    "silver_products": (model.silver_products, model.SILVER_PRODUCTS_SQL),
-    "silver_orders": (model.silver_orders, model.SILVER_ORDERS_SQL),
-    "silver_order_items": (model.silver_order_items, model.SILVER_ORDER_ITEMS_SQL),
-    "silver_payments": (model.silver_payments, model.SILVER_PAYMENTS_SQL),
-    "silver_shipments": (model.silver_shipments, model.SILVER_SHIPMENTS_SQL),
-    "silver_returns": (model.silver_returns, model.SILVER_RETURNS_SQL),
-    "fact_order_items": (model.fact_order_items, model.FACT_ORDER_ITEMS_SQL),
-    "dim_products": (model.dim_products, model.DIM_PRODUCTS_SQL),
-    "dim_customers": (model.dim_customers, model.DIM_CUSTOMERS_SQL),
+    "silver_customers": (tables.silver_customers, model.SILVER_CUSTOMERS_SQL),
+    "silver_products": (tables.silver_products, model.SILVER_PRODUCTS_SQL),
+    "silver_orders": (tables.silver_orders, model.SILVER_ORDERS_SQL),
+    "silver_order_items": (tables.silver_order_items, model.SILVER_ORDER_ITEMS_SQL),
+    "silver_payments": (tables.silver_payments, model.SILVER_PAYMENTS_SQL),
+    "silver_shipments": (tables.silver_shipments, model.SILVER_SHIPMENTS_SQL),
+    "silver_returns": (tables.silver_returns, model.SILVER_RETURNS_SQL),
+    "fact_order_items": (tables.fact_order_items, model.FACT_ORDER_ITEMS_SQL),
+    "dim_products": (tables.dim_products, model.DIM_PRODUCTS_SQL),
+    "dim_customers": (tables.dim_customers, model.DIM_CUSTOMERS_SQL),
     "calendar_for_orders": (model.calendar_for_orders, model.CALENDAR_FOR_ORDERS_SQL),
+    "star_sales_cube": (tables.star_sales_cube, tables.STAR_SALES_CUBE_SQL),
+    "fact_version_retention": (tables.fact_version_retention, tables.FACT_VERSION_RETENTION_SQL),
     "revenue_by_month": (sales.revenue_by_month, sales.REVENUE_BY_MONTH_SQL),
     "revenue_by_category_month": (sales.revenue_by_category_month, sales.REVENUE_BY_CATEGORY_MONTH_SQL),
     "supplier_revenue_by_month": (sales.supplier_revenue_by_month, sales.SUPPLIER_REVENUE_BY_MONTH_SQL),

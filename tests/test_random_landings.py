@@ -9,7 +9,7 @@ import pytest
 
 from conftest import duck_rows, spark_rows
 from retail_rows import SCHEMAS
-from starling.plans import model, quality
+from starling.plans import model, quality, tables
 
 STATUSES = ["shipped", " Delivered ", "LATE", "late\t", "pending", "delivered ", None, "Shipped"]
 PRICES = [19.99, 0.0, -3.5, 0.004, 1.005, None, 250.0, 7.125]
@@ -66,11 +66,11 @@ def landing_dir(spark, request):
 
 
 @pytest.mark.parametrize("fn,sql", [
-    (model.silver_orders, model.SILVER_ORDERS_SQL),
-    (model.silver_order_items, model.SILVER_ORDER_ITEMS_SQL),
-    (model.silver_shipments, model.SILVER_SHIPMENTS_SQL),
-    (model.silver_returns, model.SILVER_RETURNS_SQL),
-    (model.fact_order_items, model.FACT_ORDER_ITEMS_SQL),
+    (tables.silver_orders, model.SILVER_ORDERS_SQL),
+    (tables.silver_order_items, model.SILVER_ORDER_ITEMS_SQL),
+    (tables.silver_shipments, model.SILVER_SHIPMENTS_SQL),
+    (tables.silver_returns, model.SILVER_RETURNS_SQL),
+    (tables.fact_order_items, model.FACT_ORDER_ITEMS_SQL),
     (quality.orphan_report, quality.ORPHAN_REPORT_SQL),
     (quality.quarantine_rejects, quality.QUARANTINE_REJECTS_SQL),
 ])

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_root, duck_rows, spark_rows
-from starling.plans import basket, model, sales
+from starling.plans import basket, model, sales, tables
 from starling.sources.raw import ENTITIES
 
 
@@ -32,7 +32,7 @@ def skewed_dir(spark):
 
 
 @pytest.mark.parametrize("fn,sql", [
-    (model.silver_order_items, model.SILVER_ORDER_ITEMS_SQL),
+    (tables.silver_order_items, model.SILVER_ORDER_ITEMS_SQL),
     (sales.revenue_by_month, sales.REVENUE_BY_MONTH_SQL),
     (sales.top_products_by_revenue, sales.TOP_PRODUCTS_BY_REVENUE_SQL),
     (sales.basket_size_distribution, sales.BASKET_SIZE_DISTRIBUTION_SQL),

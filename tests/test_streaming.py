@@ -1,5 +1,6 @@
 """Streams over landing files: any arrival order and batching, restarts, and replayed batches."""
 
+import datetime as dt
 import os
 import random
 
@@ -45,6 +46,21 @@ def test_order_lines_stream_in_any_order_and_survive_a_restart(spark, scratch_di
     assert first is not second
 
 
+def test_a_line_that_landed_before_its_order_counts_after_a_restart(spark, scratch_dir):
+    store = TableStore(spark, os.path.join(scratch_dir, "tables"))
+    cleaned = silver.clean_all(frames(spark))
+    orders, products = cleaned["orders"], cleaned["products"]
+    drop, at = os.path.join(scratch_dir, "landing"), LINES[0][-1]
+    days = []
+    for name, line, known in (("a", (1, 100, 10, 2, 5.0, at), orders.where("order_id != 100")),
+                              ("b", (2, 101, 10, 1, 7.0, at), orders),
+                              ("c", (1, 100, 10, 3, 5.0, LINES[-1][-1] + dt.timedelta(days=900)), orders)):
+        land(spark, drop, name, [line], SCHEMAS["order_items"])
+        landing.start_order_line_stream(spark, os.path.join(drop, "*", "*.parquet"), store, known, products, "state", "daily")
+        days.append(sorted((r["lines"], float(r["revenue"])) for r in store.read("daily").collect()))
+    assert days == [[], [(1, 7.0), (1, 10.0)], [(1, 7.0), (1, 15.0)]]
+
+
 def test_replayed_batch_is_applied_once(spark, scratch_dir):
     store = TableStore(spark, os.path.join(scratch_dir, "tables"))
     cleaned = silver.clean_all(frames(spark))
