@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starling.session import shared_dir
@@ -39,9 +39,9 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, modulus
     """
     known = (labels.where(F.col(label).isin(0, 1) & (remainder_of_id(modulus) != held_out))
              .groupBy("doc_id").agg(F.max(label).cast("int").alias("label")))
-    by_hash = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (known.withColumn("place", F.row_number().over(by_hash))
-              .where(F.col("place") <= rows_per_class).select("doc_id", "label"))
+    # a sorted limit keeps each task's first rows only, so no task meets all labels of a value
+    first = [known.where(F.col("label") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows_per_class) for value in (0, 1)]
+    chosen = first[0].unionByName(first[1])
     texts = documents.select("doc_id", "text").where(F.octet_length("text") <= max_bytes)
     # the sample holds two ids columns of at most 2 * rows_per_class rows, so it fits a broadcast
     return texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "label")
