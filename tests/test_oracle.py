@@ -5,7 +5,7 @@ import os
 import pytest
 
 from conftest import data_root, duck_rows, spark_rows
-from starling.plans import basket, customers, fulfilment, history, incremental, layers, model, quality, sales, tables
+from starling.plans import basket, customers, fulfilment, history, incremental, layers, model, monitor, quality, sales, tables
 from starling.streaming import landing
 
 CASES = {
@@ -56,6 +56,7 @@ CASES = {
     "net_revenue_by_month": (fulfilment.net_revenue_by_month, fulfilment.NET_REVENUE_BY_MONTH_SQL),
     "return_rate_by_category": (fulfilment.return_rate_by_category, fulfilment.RETURN_RATE_BY_CATEGORY_SQL),
     "ingestion_lag_report": (fulfilment.ingestion_lag_report, fulfilment.INGESTION_LAG_REPORT_SQL),
+    "load_volume_monitor": (monitor.load_volume_monitor, monitor.LOAD_VOLUME_MONITOR_SQL),
     "not_empty_check": (quality.not_empty_check, quality.NOT_EMPTY_CHECK_SQL),
     "key_null_check": (quality.key_null_check, quality.KEY_NULL_CHECK_SQL),
     "null_profile": (quality.null_profile, quality.NULL_PROFILE_SQL),
