@@ -1,14 +1,16 @@
 """Main text of web pages by line-block distribution.
 
-Markup is stripped so that each block element gives a line. Text lengths are summed over a sliding window of
-lines: where the sum surges the article begins, where it dives to nothing it ends. Menus, forms, notices and the
-like keep their lines but have no length, so they part regions and are never text.
+Markup is stripped so that each block element gives a line; menus, forms, notices and the like are set aside. Text
+lengths are summed over a sliding window of lines: where the sum surges the article begins, where it dives to nothing
+it ends.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import defaultdict
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -23,7 +25,9 @@ _NAMES = re.compile(r"""(?:\s|^)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+
 # Elements whose content is no markup.
 _RAW = {name: re.compile(rf"</{name}\b[^>]*>", re.I) for name in ("script", "style", "textarea", "title", "noscript", "iframe", "template", "xmp")}
 # Elements that never hold main text.
-_ASIDE = {"nav", "header", "footer", "aside", "form", "button", "select", "option", "label", "menu", "dialog", "svg", "canvas", "object", "head"}
+_ASIDE = {"nav", "header", "footer", "aside", "form", "button", "select", "option", "label", "menu", "dialog", "svg", "canvas", "object"}
+# Those of them that some pages wrap around everything.
+_WRAPPERS = {"header", "form"}
 _VOID = {"br", "img", "hr", "input", "meta", "link", "wbr", "area", "base", "col", "embed", "source", "track", "param"}
 _INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "mark", "q",
            "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
@@ -32,74 +36,174 @@ _ASIDE_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "sponsor", "s
                 "notice", "notices", "banner", "sidebar", "menu", "nav", "navbar", "navigation", "breadcrumb", "breadcrumbs", "footer", "header",
                 "comment", "comments", "disqus", "share", "sharing", "social", "related", "newsletter", "subscribe", "popup", "modal", "alert",
                 "contentinfo", "complementary", "search"}
+# With these words a name tells what stands beside or in an element, as in "with-sidebar".
+_BESIDE = {"with", "has", "no", "without"}
 _MAIN = {"article", "main"}
-
-
-def _is_aside(name: str, attributes: str) -> bool:
-    if name in _ASIDE:
-        return True
-    if not attributes or name in ("html", "body"):
-        return False
-    return any(_ASIDE_NAMES.intersection(re.split(r"[^a-z0-9]+", value.lower())) for value in _NAMES.findall(attributes))
-
-
-def page_lines(page: str) -> list[tuple[str, int, bool]]:
-    """(text, characters outside links, in an article element) for each block of a page; parts set aside are empty lines."""
-    lines: list[tuple[str, int, bool]] = []
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+# Elements whose end tag may be left out: the open elements that a start tag ends, and those it does not reach beyond.
+_LISTS, _CELLS = ("ul", "ol", "menu", "table"), ("table",)
+_ENDS = {"li": (("li",), _LISTS), "dt": (("dt", "dd"), ("dl", "table")), "dd": (("dt", "dd"), ("dl", "table")),
+         "td": (("td", "th"), _CELLS), "th": (("td", "th"), _CELLS), "tr": (("tr", "td", "th", "caption"), _CELLS),
+         **dict.fromkeys(("tbody", "thead", "tfoot"), (("tbody", "thead", "tfoot", "tr", "td", "th", "caption"), _CELLS)),
+         "option": (("option",), ("select",)), "optgroup": (("option", "optgroup"), ("select",))}
+_ENDS_P = {"address", "article", "aside", "blockquote", "center", "dd", "details", "dialog", "dir", "div", "dl", "dt", "fieldset", "figcaption",
+           "figure", "footer", "form", "header", "hr", "li", "main", "menu", "nav", "ol", "p", "pre", "section", "table", "ul", *_HEADINGS}
+_P_SCOPE = ("table", "td", "th", "caption", "button", "object")
+_REACHES = {"html", "body", *_MAIN, "table", "tbody", "thead", "tfoot", "tr", "td", "th", "caption"}
+_IMPLIED = {name: [*([_ENDS[name]] if name in _ENDS else []), *([(("p",), _P_SCOPE)] if name in _ENDS_P else [])] for name in {*_ENDS, *_ENDS_P}}
+# Beyond these an end tag of another element does not reach.
+_CLOSED_IN = ("td", "th", "caption", *_MAIN)
+
+
+@dataclass
+class Line:
+    """A block's text, its characters outside links, and whether it is in an article element or a heading."""
+    text: str
+    size: int
+    inside: bool
+    heading: bool
+
+
+@dataclass
+class Part:
+    """An element that looks like no main text: its lines, whether an article element holds it, and the article elements opened before it
+    and, once ended, in it."""
+    start: int
+    inside: bool
+    articles: int
+    never_text: bool
+    end: int = 0
+
+
+def _is_marked(attributes: str) -> bool:
+    names = (re.split(r"[^a-z0-9]+", name) for value in _NAMES.findall(attributes) for name in value.lower().split())
+    return any(_ASIDE_NAMES.intersection(words) and not _BESIDE.intersection(words) for words in names)
+
+
+def page_lines(page: str) -> tuple[list[Line], list[Part]]:
+    """All blocks of a page, and the parts that may be set aside."""
+    lines: list[Line] = []
+    parts: list[Part] = []
     text, links = [], []  # pieces of the open block; those in links again
-    at, aside, depth, main, in_link = 0, "", 0, 0, False
+    stack: list[tuple[str, Part | None]] = []  # open elements; an empty name for inline ones that ended before blocks in them
+    opened = defaultdict(list)  # their places in the stack by name
+    at, articles = 0, 0
 
     def close_block() -> None:
         line = " ".join(html.unescape("".join(text)).split())
         if line:
-            lines.append((line, len(line) - len(" ".join(html.unescape("".join(links)).split())), main > 0))
+            linked = " ".join(html.unescape("".join(links)).split())
+            lines.append(Line(line, len(line) - len(linked), any(opened[n] for n in _MAIN), any(opened[n] for n in _HEADINGS)))
         text.clear()
         links.clear()
 
+    def last(names: tuple[str, ...]) -> int:
+        return max((opened[n][-1] for n in names if opened[n]), default=-1)
+
+    def finish(part: Part | None, by_tag: bool) -> None:
+        if part:
+            close_block()
+            part.end, part.articles = len(lines), articles - part.articles
+            part.never_text &= by_tag
+
+    def close_from(place: int, by_tag: bool = False) -> None:
+        """Ends the element at a place of the stack and all in it."""
+        close_block()
+        while len(stack) > place:
+            name, part = stack[-1]
+            finish(part, by_tag and len(stack) == place + 1)
+            stack.pop()
+            if name:
+                opened[name].pop()
+
     while True:
         token = _TOKEN.search(page, at)
-        if not aside:
-            piece = page[at:token.start() if token else len(page)]
-            text.append(piece)
-            if in_link:
-                links.append(piece)
+        piece = page[at:token.start() if token else len(page)]
+        text.append(piece)
+        if opened["a"]:
+            links.append(piece)
         if not token:
             break
         at, name = token.end(), (token[2] or "").lower()
         if not name:
             continue
-        closing = bool(token[1])
         if name in _RAW:
-            if not closing:
+            if not token[1]:
                 end = _RAW[name].search(page, at)
                 at = end.end() if end else len(page)
-        elif aside:
-            if name == aside:
-                depth += -1 if closing else 1
-                if not depth:
-                    aside = ""
-        elif not closing and name not in _VOID and _is_aside(name, token[3]):
-            close_block()
-            lines.append(("", 0, main > 0))
-            aside, depth = name, 1
         elif name == "br":
             text.append(" ")
-        elif name == "a":
-            in_link = not closing
-        elif name not in _INLINE:
-            close_block()
-            if name in _MAIN:
-                main = max(0, main + (-1 if closing else 1))
-    close_block()
-    return lines
+        elif token[1]:
+            place = last((name,))
+            if name not in _INLINE:
+                close_block()
+                if place > (-1 if name in _REACHES else last(_CLOSED_IN)):
+                    close_from(place, True)
+            elif place >= 0:
+                finish(stack[place][1], True)
+                stack[place] = ("", None)
+                opened[name].pop()
+        else:
+            if name not in _INLINE:
+                close_block()
+            for ended, scope in _IMPLIED.get(name, ()):
+                beyond = last(scope)
+                places = [opened[n][-1] for n in ended if opened[n] and opened[n][-1] > beyond]
+                if places:
+                    close_from(min(places))
+            if name in _VOID:
+                continue
+            marked = bool(token[3]) and name not in ("html", "body", "main") and _is_marked(token[3])
+            part = None
+            if name in _MAIN and not (marked and articles):  # a marked one after the first is a comment or the like
+                articles += 1
+            elif marked or name in _ASIDE:
+                close_block()
+                part = Part(len(lines), any(opened[n] for n in _MAIN), articles, name in _ASIDE and name not in _WRAPPERS)
+                parts.append(part)
+            elif name == "a" and "href" not in token[3].lower():
+                continue
+            stack.append((name, part))
+            opened[name].append(len(stack) - 1)
+    close_from(0)
+    return lines, parts
+
+
+def _text_lines(lines: list[Line], parts: list[Part]) -> list[Line]:
+    """The lines outside parts that are set aside.
+
+    A part stays if it holds an article element or most of the page's text; the latter does not count beside an article
+    element, which a long advert may exceed. A menu, footer or the like with an end tag of its own stays only if it
+    holds both.
+    """
+    sizes = np.array([line.size for line in lines], np.int64)
+
+    def outside(chosen: list[Part]) -> np.ndarray:
+        steps = np.zeros(len(lines) + 1, np.int64)
+        for part in chosen:
+            steps[part.start] += 1
+            steps[part.end] -= 1
+        return np.cumsum(steps)[:-1] == 0
+
+    every = np.cumsum(np.r_[0, sizes])
+    own = np.cumsum(np.r_[0, sizes * outside([p for p in parts if p.never_text])])
+    most = lambda part, total: 2 * (total[part.end] - total[part.start]) > total[-1]
+    in_article = any(line.inside for line in lines)
+
+    def stays(part: Part) -> bool:
+        if part.never_text:
+            return part.articles > 0 and most(part, every)
+        return part.articles > 0 or (part.inside or not in_article) and most(part, own)
+
+    return [line for line, kept in zip(lines, outside([p for p in parts if not stays(p)])) if kept]
 
 
 def main_text(page: str) -> str:
     """The article of a page, one block a line; empty if there is none."""
-    lines = page_lines(page)
-    if any(inside and text for text, _, inside in lines):
-        lines = [(text, len(text), inside) if inside else ("", 0, inside) for text, _, inside in lines]
-    sizes = np.array([size for _, size, _ in lines], np.int64)
+    lines = _text_lines(*page_lines(page))
+    if any(line.inside for line in lines):
+        lines = [line for line in lines if line.inside]
+    sizes = np.array([len(line.text) if line.inside else line.size for line in lines], np.int64)
     if not sizes.any():
         return ""
     # sums[i] covers the window of lines that ends at i; a region lasts while the window holds any text
@@ -108,7 +212,7 @@ def main_text(page: str) -> str:
     edges = np.flatnonzero(np.diff(np.r_[False, sums > 0, False]))
     regions = [(start, end, int(sums[start:end].max())) for start, end in zip(edges[::2], edges[1::2])]
     surging = [r for r in regions if r[2] >= SURGE_CHARS] or [max(regions, key=lambda r: r[2])]
-    return "\n".join(text for start, end, _ in surging for text, size, _ in lines[start:end] if text and size)
+    return "\n".join(line.text for start, end, _ in surging for line, size in zip(lines[start:end], sizes[start:end]) if size)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

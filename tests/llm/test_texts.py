@@ -18,6 +18,16 @@ def test_article_text_without_its_surroundings():
     assert main_text.main_text("just text") == "just text"
 
 
+def test_marked_wrappers_and_omitted_end_tags_lose_no_article():
+    long = "Long text of the article. " * 10
+    text = long.strip()
+    for page in (f'<div class="layout with-sidebar"><p>{long}</div>', f'<main class="has-sidebar"><p>{long}</main>',
+                 f'<div class="sidebar-page"><nav>Menu</nav><p>{long}</div><footer>Us</footer>', f'<form id="search"><article>{long}</article></form>',
+                 f'<p class="notice">Note<p>{long}', f'<ul><li class="ad">Buy<li>{long}</ul>', f'<table><tr><td class="menu">Menu<td>{long}</table>'):
+        assert main_text.main_text(page) == text
+    assert main_text.main_text(f'<div class="ad">{long}</div><article>Short.</article>') == "Short."
+
+
 def test_pages_without_html(spark):
     pages = spark.createDataFrame([(1, "u", None), (1, "u", PAGE), (2, None, "")], "page_id INT, url STRING, html STRING")
     assert sorted(r["n_chars"] for r in main_text.extract_main_text(pages).collect()) == [0, 0, len(main_text.main_text(PAGE))]
