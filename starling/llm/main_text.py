@@ -1,8 +1,8 @@
 """Main text of web pages by line-block distribution.
 
-Markup is stripped so that each block element gives a line; menus, forms, notices and the like are set aside. Text
-lengths are summed over a sliding window of lines: where the sum surges the article begins, where it dives to nothing
-it ends.
+Markup is stripped so that each block element gives a line; menus, forms, notices and the like are set aside. An
+article element is text as a whole. On other pages text lengths are summed over a sliding window of lines: the text
+begins where the sum first surges and ends where it last dives to nothing, and all lines between belong to it.
 """
 
 from __future__ import annotations
@@ -201,18 +201,22 @@ def _text_lines(lines: list[Line], parts: list[Part]) -> list[Line]:
 def main_text(page: str) -> str:
     """The article of a page, one block a line; empty if there is none."""
     lines = _text_lines(*page_lines(page))
-    if any(line.inside for line in lines):
-        lines = [line for line in lines if line.inside]
-    sizes = np.array([len(line.text) if line.inside else line.size for line in lines], np.int64)
+    in_article = [line.text for line in lines if line.inside]
+    if in_article and sum(map(len, in_article)) >= sum(line.size for line in lines if not line.inside):
+        return "\n".join(in_article)
+    sizes = np.array([line.size for line in lines], np.int64)
     if not sizes.any():
-        return ""
+        return "\n".join(in_article)
     # sums[i] covers the window of lines that ends at i; a region lasts while the window holds any text
     total = np.cumsum(np.r_[0, sizes, np.zeros(WINDOW_LINES, np.int64)])
     sums = total[1:] - np.r_[np.zeros(WINDOW_LINES, np.int64), total[1:-WINDOW_LINES]]
     edges = np.flatnonzero(np.diff(np.r_[False, sums > 0, False]))
-    regions = [(start, end, int(sums[start:end].max())) for start, end in zip(edges[::2], edges[1::2])]
-    surging = [r for r in regions if r[2] >= SURGE_CHARS] or [max(regions, key=lambda r: r[2])]
-    return "\n".join(line.text for start, end, _ in surging for line, size in zip(lines[start:end], sizes[start:end]) if size)
+    regions = list(zip(edges[::2], edges[1::2]))
+    surging = [r for r in regions if sums[r[0]:r[1]].max() >= SURGE_CHARS] or regions
+    first, last = surging[0][0], np.flatnonzero(sizes[:surging[-1][1]])[-1]
+    while first and lines[first - 1].heading:  # headings that are links have no length
+        first -= 1
+    return "\n".join(line.text for i, line in enumerate(lines) if first <= i <= last or line.inside)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -28,6 +28,15 @@ def test_marked_wrappers_and_omitted_end_tags_lose_no_article():
     assert main_text.main_text(f'<div class="ad">{long}</div><article>Short.</article>') == "Short."
 
 
+def test_blocks_between_the_bounds_of_a_text_are_kept():
+    long = "Long text of the article. " * 10
+    text, asides = long.strip(), '<div class="share">Share</div><div class="ad">Buy</div><form>Letter</form>'
+    assert main_text.main_text(f"<article><h1>Head</h1>{asides}<p>{long}{asides}<p>End.</article>") == f"Head\n{text}\nEnd."
+    sources = "".join(f'<li><a href="{i}">Source {i}</a>' for i in range(4))
+    page = f'<h1><a href="/">Head</a></h1>{asides}<p>{long}<h2><a href="x">Linked</a></h2><ul>{sources}</ul><p>{long}'
+    assert main_text.main_text(page).split("\n") == ["Head", text, "Linked", *(f"Source {i}" for i in range(4)), text]
+
+
 def test_pages_without_html(spark):
     pages = spark.createDataFrame([(1, "u", None), (1, "u", PAGE), (2, None, "")], "page_id INT, url STRING, html STRING")
     assert sorted(r["n_chars"] for r in main_text.extract_main_text(pages).collect()) == [0, 0, len(main_text.main_text(PAGE))]
