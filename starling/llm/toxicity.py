@@ -1,7 +1,8 @@
 """Toxic documents by a bidirectional gated recurrent network with attention pooling.
 
 A text is read in overlapping windows of words. Each word enters as learned vectors of the whole word and
-of its character sequences, so unseen forms of a known stem still count. Two gated recurrent layers read the
+of all its character sequences, so unseen forms and compounds of a known stem still count. Long words, and clauses
+in scripts without spaces, take several places in a row. Two gated recurrent layers read the
 window from either end, attention weighs its words, and the document takes its worst window's score.
 """
 
@@ -18,7 +19,9 @@ from pyspark.sql import functions as F
 from starling.llm.common import labelled_sample, remainder_of_id, utf8
 
 WINDOW, STEP = 40, 32
-WIDTH, HIDDEN, INPUTS = 8, 8, 5
+WIDTH, HIDDEN = 8, 8
+PLACE_BYTES = 8  # of a word that one place in a window stands for
+INPUTS = PLACE_BYTES + 2
 TOXIC_FROM = 0.7
 # The labelled documents that are learned from: at most so many of each label, of at most so many bytes.
 SAMPLE_PER_CLASS, SAMPLE_BYTES = 1500, 8000
@@ -33,23 +36,27 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def word_inputs(text: bytes) -> np.ndarray:
-    """(``INPUTS``, words) codes: the whole word, its first four bytes, and the four bytes from its next places; 0 for none."""
+    """(``INPUTS``, places) codes, 0 for none: the whole word and its first four bytes, both at its first place only, and
+    the four bytes from each of the place's ``PLACE_BYTES`` bytes on."""
     data = np.frombuffer(b" " + text.translate(_LETTERS) + b" " * 17, np.uint8)
     inside = data[:-16] != 0x20
     edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
     starts, lengths = edges[::2], edges[1::2] - edges[::2]
+    places = -(-lengths // PLACE_BYTES)
+    firsts = np.cumsum(places) - places
+    number = np.arange(places.sum()) - np.repeat(firsts, places)
+    at, left = np.repeat(starts, places) + PLACE_BYTES * number, np.repeat(lengths, places) - PLACE_BYTES * number
     eights = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
     masks = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
-    first = eights[starts] & masks[np.minimum(lengths, 8)]
-    second = eights[starts + 8] & masks[np.clip(lengths - 8, 0, 8)]
-    codes = np.zeros((INPUTS, len(starts)), np.uint64)
-    codes[0] = ((first ^ (first >> np.uint64(29))) * _MIX + second * np.uint64(0xC2B2AE3D27D4EB4F)
-                   + lengths.astype(np.uint64)) | np.uint64(1 << 63)
-    codes[1] = (first & masks[4]) | np.uint64(1 << 32)
-    for place in range(1, INPUTS - 1):
-        four = (first >> np.uint64(8 * place)) & masks[4]
-        codes[place + 1] = np.where(lengths >= place + 4, four | np.uint64(1 << 33), np.uint64(0))
-    return codes
+    own = eights[at] & masks[np.minimum(left, 8)]
+    mixed = (own + number.astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F)) * _MIX
+    mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+    codes = np.zeros((INPUTS, len(at)), np.uint64)
+    codes[0, firsts] = (np.add.reduceat(mixed, firsts) + lengths.astype(np.uint64)) | np.uint64(1 << 63)
+    codes[1, firsts] = (own[firsts] & masks[4]) | np.uint64(1 << 32)
+    for place in range(PLACE_BYTES):
+        codes[place + 2] = np.where(left >= place + 4, (eights[at + place] & masks[4]) | np.uint64(1 << 33), np.uint64(0))
+    return codes[:, (number == 0) | (left >= 4)]  # sequences that reach into a shorter rest began at the place before
 
 
 def window_starts(words: int) -> np.ndarray:
@@ -150,7 +157,7 @@ class Network:
     def window_odds(self, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """Log-odds of all windows of texts given as their words' ``places``, and each text's first window."""
         # an unlearned word is the same as no word, so texts lie apart by one window of them
-        gap, pad = np.zeros((INPUTS, WINDOW), np.int64), np.zeros(WINDOW, bool)
+        gap, pad = np.zeros((INPUTS, WINDOW), np.int32), np.zeros(WINDOW, bool)
         starts = [window_starts(t.shape[1]) for t in texts]
         begins = np.cumsum([0, *(t.shape[1] + WINDOW for t in texts[:-1])])
         at = np.concatenate(starts) + np.repeat(begins, [len(s) for s in starts])
@@ -192,15 +199,14 @@ def train(texts: list[bytes], labels: np.ndarray) -> Network:
     The labels tell of documents, not of windows. At first each window has its document's label; in later passes
     a document is represented by its highest window, beside one window drawn at random from a clean one.
     """
-    codes = [word_inputs(t) for t in texts]
-    each = [np.unique(c) for c in codes]
+    each = [np.unique(word_inputs(t)) for t in texts]
     values, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *each]), return_counts=True)
     known = np.concatenate([[np.uint64(0)], values[(counts >= LEAST_DOCUMENTS) & (values > 0)]])
     share = (labels.sum() + 1) / (len(labels) + 2)
     net = Network.fresh(known, float(share))
     if not 0 < labels.sum() < len(labels):
         return net
-    places, draw = [net.places(c) for c in codes], np.random.default_rng(11)
+    places, draw = [net.places(word_inputs(t)) for t in texts], np.random.default_rng(11)
     starts = [window_starts(p.shape[1]) for p in places]
     trained = ("vectors", "enter", "repeat", "shift", "notice", "judge", "base")
     memory = {k: np.zeros_like(getattr(net, k)) for k in trained}

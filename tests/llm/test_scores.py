@@ -26,6 +26,24 @@ def test_network_finds_held_out_toxic_texts():
     assert len(net.scores([b"", b"word " * 100_000])) == 2 and len(net.scores([])) == 0
 
 
+def test_known_stems_count_anywhere_in_a_word():
+    train = list(made_up_texts(300, 1))
+    net = toxicity.train([t.encode() for t, _ in train], np.array([y for _, y in train]))
+    clean = next(t for t, y in made_up_texts(20, 3) if not y and len(t) > 100)
+    # made-up compounds and a made-up clause without spaces, none of which was learned from
+    run = clean.replace(" ", "")
+    found = net.scores([f"{clean} {hidden}".encode() for hidden in ("brelnostzugwumper brelnostquixfool", f"{run}zugwumper{run}quixfoolish{run}", run)])
+    assert (found[:2] >= toxicity.TOXIC_FROM).all() and found[2] < toxicity.TOXIC_FROM
+
+
+def test_every_byte_of_a_word_is_read():
+    codes = [toxicity.word_inputs(("x" * 40 + end).encode()) for end in ("a", "b")]
+    assert codes[0][0, 0] != codes[1][0, 0]
+    word = "".join(chr(0x4E00 + i) for i in range(50)).encode()
+    pieces = {int.from_bytes(word[i:i + 4], "little") | 1 << 33 for i in range(len(word) - 3)}
+    assert pieces == set(toxicity.word_inputs(word)[2:].ravel().tolist()) - {0}
+
+
 def test_gradients_agree_with_differences():
     net = toxicity.Network.fresh(np.arange(5, dtype=np.uint64), 0.3)
     draw = np.random.default_rng(1)
