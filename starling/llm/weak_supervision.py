@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starling.llm.common import checkpointed, utf8
-from starling.llm.statistics import COUNTS, text_statistics
+from starling.llm.statistics import COUNTS, VARIETY, text_statistics
 
 KEEP_FROM = 0.5
 ROUNDS = 100
@@ -37,7 +37,7 @@ RULES = {
 
 def _votes(s: str) -> Column:
     """One digit for each rule: 2 good, 0 bad, 1 abstains."""
-    values = {"sameness": F.when(F.col(f"{s}.n_words") < 2000, 1 - F.col(f"{s}.distinct_share")).otherwise(0.85),
+    values = {"sameness": 1 - F.col(f"{s}.{VARIETY}"),
               "length_gap": F.abs(F.col(f"{s}.word_length") - 6)}
     digits = []
     for statistic, good, bad in RULES.values():

@@ -84,6 +84,15 @@ def test_rules_keep_prose_and_drop_junk(spark, documents):
     assert weak_supervision.judge_quality(documents(prose).limit(0)).count() == 0
 
 
+def test_long_texts_of_few_words_are_dropped(spark, documents):
+    draw = random.Random(9)
+    few = ["".join(draw.choices("abdeilnorst", k=6)) for _ in range(100)]
+    prose = [" ".join("".join(draw.choices("abdeilnorst", k=draw.randint(2, 9))) for _ in range(n)) for n in [120] * 60 + [9000]]
+    texts = prose + [" ".join(draw.choices(few, k=n)) for n in (1999, 2000, 2001, 9000)]
+    kept = [r["kept"] for r in weak_supervision.judge_quality(documents(texts)).orderBy("doc_id").collect()]
+    assert kept == [True] * 61 + [False] * 4
+
+
 def test_ensemble_column_equals_its_rules(spark, documents):
     draw = np.random.default_rng(3)
     values = draw.random((400, len(rule_ensemble.FEATURES)))
