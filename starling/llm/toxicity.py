@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starling.llm.common import labelled_sample, remainder_of_id, utf8
 
-WINDOW, STEP = 40, 32
+WINDOW, STEP = 40, 20
 WIDTH, HIDDEN = 8, 8
 PLACE_BYTES = 8  # of a word that one place in a window stands for
 INPUTS = PLACE_BYTES + 2

@@ -44,6 +44,13 @@ def test_every_byte_of_a_word_is_read():
     assert pieces == set(toxicity.word_inputs(word)[2:].ravel().tolist()) - {0}
 
 
+def test_a_passage_of_half_a_window_stands_in_one_whole():
+    half = toxicity.WINDOW // 2
+    for words in (45, 200):
+        starts = toxicity.window_starts(words)
+        assert all(((starts <= at) & (at + half <= starts + toxicity.WINDOW)).any() for at in range(words - half + 1))
+
+
 def test_gradients_agree_with_differences():
     net = toxicity.Network.fresh(np.arange(5, dtype=np.uint64), 0.3)
     draw = np.random.default_rng(1)
