@@ -52,9 +52,3 @@ def read_csv_declared(spark: SparkSession, path: str, schema: StructType, work_d
     stored.where(F.col(CORRUPT_COL).isNotNull()).select(F.col(CORRUPT_COL).alias("value")) \
         .write.mode("errorifexists").text(f"{work_dir.rstrip('/')}/rejects")
     return stored.where(F.col(CORRUPT_COL).isNull()).drop(CORRUPT_COL)
-
-
-def write_csv_landing(df: DataFrame, path: str, timestamp_format: str = ISO_TIMESTAMP) -> None:
-    """Write one headered UTF-8 CSV file: empty field for NULL, timestamps as ISO-8601 text in UTC."""
-    (df.coalesce(1).write.mode("errorifexists").option("header", True)
-     .option("timestampFormat", timestamp_format).option("emptyValue", "").csv(path))

@@ -2,10 +2,11 @@
 
 import os
 
+from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType, TimestampType
 
 from starling.plans import layers
-from starling.sources.csv import read_csv_declared, scan_csv, write_csv_landing
+from starling.sources.csv import ISO_TIMESTAMP, read_csv_declared, scan_csv
 from starling.sources.store import TableStore
 from test_incremental import lines
 
@@ -16,6 +17,12 @@ SCHEMA = StructType([
 ])
 
 
+def write_csv_landing(df: DataFrame, path: str) -> None:
+    """Write a folder of headered UTF-8 CSV parts, one a task: empty field for NULL, timestamps as ISO-8601 text in UTC."""
+    (df.write.mode("errorifexists").option("header", True)
+     .option("timestampFormat", ISO_TIMESTAMP).option("emptyValue", "").csv(path))
+
+
 def test_round_trip_through_csv_is_exact(spark, scratch_dir):
     df = lines(spark)
     path = os.path.join(scratch_dir, "order_items.csv")
