@@ -7,7 +7,7 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from comparison import data_root
 from starling.plans import models
 from starling.plans.model import RetailModel
 

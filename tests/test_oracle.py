@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from conftest import data_root, duck_rows, spark_rows
+from comparison import data_root, duck_rows, spark_rows
 from starling.plans import basket, customers, fulfilment, history, incremental, layers, model, monitor, quality, sales, tables
 from starling.streaming import landing
 

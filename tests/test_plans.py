@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from conftest import data_root
+from comparison import data_root
 from starling.operators.dedup import latest_per_key
 from starling.plans import silver
 from starling.plans.model import RetailModel

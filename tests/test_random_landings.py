@@ -7,7 +7,7 @@ import tempfile
 
 import pytest
 
-from conftest import duck_rows, spark_rows
+from comparison import duck_rows, spark_rows
 from retail_rows import SCHEMAS
 from starling.plans import model, quality, tables
 

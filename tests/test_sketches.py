@@ -6,7 +6,7 @@ from collections import defaultdict
 
 import pytest
 
-from conftest import data_root
+from comparison import data_root
 from starling.plans import sketches
 from starling.plans.model import RetailModel
 

@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root, duck_rows, spark_rows
+from comparison import data_root, duck_rows, spark_rows
 from starling.plans import basket, model, sales, tables
 from starling.sources.raw import ENTITIES
 
