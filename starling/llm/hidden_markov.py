@@ -26,11 +26,12 @@ from starling.session import shared_dir
 STATES = 12
 ENDINGS = 1 << 11  # kinds of words that are not frequent; frequent words follow as kinds of their own
 FREQUENT = (1 << 14) - ENDINGS
+COMMON = 1 << 18  # most frequent words, whose counts all tasks know
 END = b""  # the token after a text's last word
 PRIOR = 0.1  # added to every count, and once more for all unseen words together
 
 PIECE = 256  # tokens that training takes as one sequence
-LONG = 4096  # tokens from which on a text's parts are scored side by side
+LONG = 1 << 15  # tokens from which on a text's parts are scored side by side
 SHARES, SWEEPS = 4, 3  # training updates the model after each share of the texts
 GROUP_TOKENS = 1 << 19  # tokens that a task follows at once
 
@@ -113,7 +114,8 @@ def _forward(chain: Chain, pieces: Sequence[np.ndarray], starts: np.ndarray) ->
     state = np.broadcast_to(starts, (len(pieces), *starts.shape)).copy()
     logs = np.zeros(state.shape[:2])
     for t, n in enumerate(alive):
-        now = (state[:n] @ chain.moves if t else state[:n]) * chain.kinds[codes[t, :n]][:, None]
+        came = (state[:n].reshape(-1, len(chain.start)) @ chain.moves).reshape(state[:n].shape) if t else state[:n]
+        now = came * chain.kinds[codes[t, :n]][:, None]
         scale = now.sum(2)
         state[:n], logs[:n] = now / scale[:, :, None], logs[:n] + np.log(scale)
     back = np.argsort(order)
@@ -126,10 +128,14 @@ def log_likelihoods(chain: Chain, texts: Sequence[np.ndarray]) -> np.ndarray:
     A long text is cut, and each part is followed from every state before it; joined in order, the parts give the same value.
     """
     out = np.zeros(len(texts))
-    short = [i for i, text in enumerate(texts) if len(text) <= LONG]
-    if short:
-        out[short] = _forward(chain, [texts[i] for i in short], chain.start[None])[1][:, 0]
-    for i in set(range(len(texts))).difference(short):
+    lengths = np.array([len(text) for text in texts])
+    order = np.argsort(-lengths, kind="stable")
+    at = long = int((lengths > LONG).sum())
+    while at < len(order):  # texts of like lengths together, so few wait for the longest
+        group = order[at:at + max(1, 8 * GROUP_TOKENS // int(lengths[order[at]]))]
+        out[group] = _forward(chain, [texts[i] for i in group], chain.start[None])[1][:, 0]
+        at += len(group)
+    for i in order[:long]:
         parts = np.split(texts[i], range(LONG, len(texts[i]), LONG // 8))
         state, log = _forward(chain, parts[:1], chain.start[None])
         state, total = state[0, 0], log[0, 0]
@@ -171,79 +177,93 @@ def word_counts(texts: DataFrame) -> DataFrame:
 
 @dataclass
 class Lexicon:
-    """Counts of the frequent words, most frequent first, and sums over all words."""
+    """Counts of the common words, most frequent first, and sums over all words."""
 
-    words: dict[bytes, int]
+    words: list[bytes]
     counts: np.ndarray
+    frequent: int  # the first words are kinds of their own
     tokens: int
     distinct: int
-    other: np.ndarray  # for each kind of other words: their tokens and how many words they are
+    endings: np.ndarray  # for each kind of the other words: their tokens and how many words they are
 
     @classmethod
-    def of(cls, counts: DataFrame, frequent: int = FREQUENT) -> tuple[Lexicon, DataFrame]:
-        """The lexicon of a table of word counts, and the table's other words with their kind."""
+    def of(cls, counts: DataFrame, frequent: int = FREQUENT, common: int = COMMON) -> tuple[Lexicon, DataFrame]:
+        """The lexicon of a table of word counts, and the table's rows of words that are not common."""
         tokens, distinct = counts.agg(F.sum("count"), F.count("*")).first()
-        first = counts.orderBy(F.col("count").desc(), "word").limit(frequent).collect()
-        words = {bytes(r["word"]): i for i, r in enumerate(first, ENDINGS)}
-        others = counts.withColumn("kind", F.expr(_KIND))
-        if first:
-            least, last = first[-1]["count"], F.lit(first[-1]["word"])
-            others = others.where((F.col("count") < least) | ((F.col("count") == least) & (F.col("word") > last)))
-        other = np.zeros((2, ENDINGS))
-        for kind, total, n in others.groupBy("kind").agg(F.sum("count"), F.count("*")).collect():  # a row for each kind
-            other[:, kind] = total, n
-        return cls(words, np.array([r["count"] for r in first], float), tokens or 0, distinct, other), others
+        first = counts.orderBy(F.col("count").desc(), "word").limit(common).toArrow()
+        words, numbers = [bytes(w) for w in first["word"].to_pylist()], np.asarray(first["count"], float)
+
+        def after(n: int) -> Column:
+            """All words but the first ``n``."""
+            if not n:
+                return F.lit(True)
+            count, word = int(numbers[n - 1]), F.lit(bytearray(words[n - 1]))
+            return (F.col("count") < count) | ((F.col("count") == count) & (F.col("word") > word))
+
+        endings, own = np.zeros((2, ENDINGS)), min(frequent, len(words))
+        for kind, total, n in counts.where(after(own)).groupBy(F.expr(_KIND)).agg(F.sum("count"), F.count("*")).collect():  # a row for each kind
+            endings[:, kind] = total, n
+        return cls(words, numbers, own, tokens or 0, distinct, endings), counts.where(after(len(words)))
 
     @property
     def usual(self) -> np.ndarray:
         """The chance of each kind in the whole corpus."""
-        counts = np.concatenate([self.other[0], self.counts]) + PRIOR
+        counts = np.concatenate([self.endings[0], self.counts[:self.frequent]]) + PRIOR
         return counts / counts.sum()
 
     @property
-    def mass(self) -> float:
-        return self.tokens + PRIOR * (self.distinct + 1)
+    def log_mass(self) -> float:
+        """Logarithm of all counts with their priors."""
+        return float(np.log10(self.tokens + PRIOR * (self.distinct + 1)))
+
+    @property
+    def log_masses(self) -> np.ndarray:
+        """The same for each kind of words that are not frequent."""
+        return np.log10(self.endings[0] + PRIOR * (self.endings[1] + 1))
 
 
 def coded_texts(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Texts as kinds of words (``codes``), with sums over their frequent words, and their other words with counts.
+    """Texts as kinds of words (``codes``), with sums over their common words, and their other words with counts.
 
-    ``texts`` are (doc_id, text, trains); the result keeps ``doc_id`` and ``trains`` and numbers the rows.
+    ``texts`` are (doc_id, text, trains); the result keeps ``doc_id`` and ``trains`` and numbers the rows. ``base`` is the logarithm of the common
+    words' chances, ``within`` that of their chances given their kinds.
     """
-    shared = texts.sparkSession.sparkContext.broadcast((lexicon.words, np.log10((lexicon.counts + PRIOR) / lexicon.mass)))
+    kinds = np.array([ending_kind(word) for word in lexicon.words], np.int64)
+    log_counts = np.log10(lexicon.counts + PRIOR)
+    within = log_counts - lexicon.log_masses[kinds]
+    kinds[:lexicon.frequent], within[:lexicon.frequent] = ENDINGS + np.arange(lexicon.frequent), 0
+    shared = texts.sparkSession.sparkContext.broadcast((lexicon.words, kinds.astype(np.uint16), log_counts - lexicon.log_mass, within))
+    numbers: dict[bytes, int] = {}
 
     def code(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known, logs = shared.value
+        words, kinds, base, within = shared.value
+        numbers.update(zip(words, range(len(words))))
         for batch in batches:
             rows = []
             for text in batch["text"]:
                 words = [*text.translate(_LOWER).split(), END]
-                codes = np.fromiter(map(known.get, words, repeat(-1)), np.int32, len(words))
-                missing = np.flatnonzero(codes < 0)
-                base, others = float(logs[codes[codes >= 0] - ENDINGS].sum()), Counter(words[i] for i in missing)
-                codes[missing] = [ending_kind(words[i]) for i in missing]
-                rows.append((len(words), codes.astype(np.uint16).tobytes(), len(words) - len(missing), base, list(others), list(others.values())))
-            found = pd.DataFrame(rows, columns=["n_tokens", "codes", "frequent", "base", "words", "times"], index=batch.index)
+                found = np.fromiter(map(numbers.get, words, repeat(-1)), np.int32, len(words))
+                missing, common = np.flatnonzero(found < 0), found[found >= 0]
+                codes, others = np.zeros(len(words), np.uint16), Counter(words[i] for i in missing)
+                codes[found >= 0], codes[missing] = kinds[common], [ending_kind(words[i]) for i in missing]
+                rows.append((len(words), codes.tobytes(), len(common), float(base[common].sum()), float(within[common].sum()), list(others), list(others.values())))
+            found = pd.DataFrame(rows, columns=["n_tokens", "codes", "common", "base", "within", "words", "times"], index=batch.index)
             yield pd.concat([batch[["row", "doc_id", "trains"]], found], axis=1)
 
     numbered = texts.withColumn("row", F.monotonically_increasing_id())
     return numbered.mapInPandas(code, f"row long, doc_id {texts.schema['doc_id'].dataType.simpleString()}, trains boolean, n_tokens long, codes binary, "
-                                      "frequent long, base double, words array<binary>, times array<long>")
+                                      "common long, base double, within double, words array<binary>, times array<long>")
 
 
 def other_words(coded: DataFrame, others: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """(row, known, base, within): sums over each text's words that are not frequent.
-
-    ``known`` are those that the corpus has, ``base`` is the logarithm of their chances, ``within`` that of their chances given their kinds.
-    """
-    used = coded.select("row", F.explode(F.arrays_zip("words", "times")).alias("w")).select("row", "w.words", "w.times").withColumnRenamed("words", "word")
-    kinds = coded.sparkSession.createDataFrame(
-        [(i, float(np.log10(total + PRIOR * (n + 1)))) for i, (total, n) in enumerate(lexicon.other.T)], "kind int, mass double")
+    """(row, known, other_base, other_within): sums over each text's words that are not common, of which the corpus has ``known``."""
+    used = coded.select("row", F.explode(F.arrays_zip("words", "times")).alias("w")).select("row", F.col("w.words").alias("word"), "w.times")
+    kinds = coded.sparkSession.createDataFrame(list(enumerate(lexicon.log_masses.tolist())), "kind int, log_mass double")
     counted = used.join(others.select("word", "count"), "word", "left").withColumn("kind", F.expr(_KIND)).join(F.broadcast(kinds), "kind")
     chance = F.log10(F.coalesce("count", F.lit(0)) + F.lit(PRIOR))
     return counted.groupBy("row").agg(F.sum(F.when(F.col("count") > 0, F.col("times")).otherwise(0)).alias("known"),
-                                      F.sum(F.col("times") * (chance - float(np.log10(lexicon.mass)))).alias("other_base"),
-                                      F.sum(F.col("times") * (chance - F.col("mass"))).alias("within"))
+                                      F.sum(F.col("times") * (chance - lexicon.log_mass)).alias("other_base"),
+                                      F.sum(F.col("times") * (chance - F.col("log_mass"))).alias("other_within"))
 
 
 # --- training and scoring -----------------------------------------------------------------------------
@@ -299,20 +319,18 @@ def trained_chain(coded: DataFrame, usual: np.ndarray, states: int = STATES) ->
 
 def likelihoods(coded: DataFrame, chain: Chain) -> DataFrame:
     """``coded`` with ``chain_score``, the logarithm to base 10 of the chance of each text's kinds of words, in place of words and codes."""
-    shared, kept = coded.sparkSession.sparkContext.broadcast(chain), ["row", "doc_id", "trains", "n_tokens", "frequent", "base"]
+    shared, kept = coded.sparkSession.sparkContext.broadcast(chain), ["row", "doc_id", "trains", "n_tokens", "common", "base", "within"]
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = [np.frombuffer(c, np.uint16) for c in batch["codes"]]
-            groups = np.cumsum([len(text) for text in texts]) // GROUP_TOKENS
-            scores = [log_likelihoods(shared.value, [texts[i] for i in np.flatnonzero(groups == g)]) for g in np.unique(groups)]
-            yield batch[kept].assign(chain_score=np.concatenate(scores) / np.log(10) if scores else [])
+            yield batch[kept].assign(chain_score=log_likelihoods(shared.value, texts) / np.log(10))
 
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in coded.select(kept).schema)
     return coded.select(*kept, "codes").mapInPandas(score, f"{schema}, chain_score double")
 
 
-def score_texts(documents: DataFrame, trains: Column, frequent: int = FREQUENT) -> DataFrame:
+def score_texts(documents: DataFrame, trains: Column, frequent: int = FREQUENT, common: int = COMMON) -> DataFrame:
     """(doc_id, trains, n_tokens, n_known, train_tokens, base_score, score) of every row of ``documents``.
 
     The model learns from the rows for which ``trains`` holds. Scores are logarithms to base 10 of a text's chance: ``score`` under the model,
@@ -320,7 +338,7 @@ def score_texts(documents: DataFrame, trains: Column, frequent: int = FREQUENT)
     Without rows to learn from, all words are equally unknown. Repeated rows count and are scored each time.
     """
     texts = documents.select("doc_id", utf8("text").alias("text"), F.coalesce(trains, F.lit(False)).alias("trains"))
-    lexicon, others = Lexicon.of(checkpointed(word_counts(texts.where("trains"))), frequent)
+    lexicon, others = Lexicon.of(checkpointed(word_counts(texts.where("trains"))), frequent, common)
     share = F.when(F.col("trains"), F.pmod(F.xxhash64("row"), F.lit(SHARES))).otherwise(-1)
     folder = f"{shared_dir(documents.sparkSession)}/coded-texts-{uuid.uuid4().hex}"
     coded = coded_texts(texts, lexicon).withColumn("share", share.cast("int"))
@@ -329,12 +347,12 @@ def score_texts(documents: DataFrame, trains: Column, frequent: int = FREQUENT)
     scored = likelihoods(coded, trained_chain(coded, lexicon.usual) if lexicon.tokens else Chain.untrained(lexicon.usual, STATES))
     sums = other_words(coded, others, lexicon)
     return scored.join(sums, "row", "left").select(
-        "doc_id", "trains", "n_tokens", (F.col("frequent") + F.coalesce("known", F.lit(0))).alias("n_known"), F.lit(lexicon.tokens).cast("long").alias("train_tokens"),
+        "doc_id", "trains", "n_tokens", (F.col("common") + F.coalesce("known", F.lit(0))).alias("n_known"), F.lit(lexicon.tokens).cast("long").alias("train_tokens"),
         (F.col("base") + F.coalesce("other_base", F.lit(0.0))).alias("base_score"),
-        (F.col("chain_score") + F.coalesce("within", F.lit(0.0))).alias("score"))
+        (F.col("chain_score") + F.col("within") + F.coalesce("other_within", F.lit(0.0))).alias("score"))
 
 
-def document_likelihoods(spark: SparkSession, source_dir: str, frequent: int = FREQUENT) -> DataFrame:
+def document_likelihoods(spark: SparkSession, source_dir: str, frequent: int = FREQUENT, common: int = COMMON) -> DataFrame:
     """Likelihood of every row of ``documents`` under a model learned from nine tenths of them; the rest is held out."""
-    scored = score_texts(spark.read.parquet(f"{source_dir}/documents.parquet"), remainder_of_id(10) != 0, frequent)
+    scored = score_texts(spark.read.parquet(f"{source_dir}/documents.parquet"), remainder_of_id(10) != 0, frequent, common)
     return scored.select("doc_id", (~F.col("trains")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -27,7 +27,7 @@ def paths(chain, text):
 
 
 def test_likelihood_sums_all_paths(monkeypatch):
-    monkeypatch.setattr(hm, "LONG", 16)
+    monkeypatch.setattr(hm, "LONG", 64)
     chain, draw = small_chain(2, 5), random.Random(2)
     texts = [np.array(draw.choices(range(5), k=n), np.uint16) for n in (1, 2, 7, 12)]
     expected = [math.log(sum(chance for _, chance in paths(chain, text))) for text in texts]
@@ -65,7 +65,7 @@ def rows():
 
 def test_scores_of_documents(spark, documents, rows, scratch_dir):
     documents(rows).selectExpr("*", "1 AS row", "2 AS `a.b`", "3 AS trains").repartition(3).write.parquet(f"{scratch_dir}/documents.parquet")
-    found = hm.document_likelihoods(spark, scratch_dir, frequent=60).collect()
+    found = hm.document_likelihoods(spark, scratch_dir, frequent=60, common=90).collect()
     tokens = {}
     for name, text, _ in rows:
         tokens[name] = [*re.findall("[^ \t-\r]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")), ""]
@@ -84,8 +84,9 @@ def test_scores_of_documents(spark, documents, rows, scratch_dir):
 
 
 def test_chances_of_all_words_add_up_to_one(spark, documents, rows):
-    lexicon, others = hm.Lexicon.of(hm.word_counts(documents(rows).selectExpr("encode(coalesce(text, ''), 'UTF-8') AS text")), 60)
-    for kind, total, n in ((r["kind"], *lexicon.other[:, r["kind"]]) for r in others.select("kind").distinct().collect()):
+    lexicon, others = hm.Lexicon.of(hm.word_counts(documents(rows).selectExpr("encode(coalesce(text, ''), 'UTF-8') AS text")), 60, 60)
+    others = others.selectExpr("count", f"{hm._KIND} AS kind")
+    for kind, total, n in ((r["kind"], *lexicon.endings[:, r["kind"]]) for r in others.select("kind").distinct().collect()):
         own = [r["count"] for r in others.where(f"kind = {kind}").collect()]
         assert math.isclose(sum((c + 0.1) / (total + 0.1 * (n + 1)) for c in [*own, 0]), 1)
     words = [b"", b"a", b"ab", b"abc", b"abcd", "日本".encode()]
