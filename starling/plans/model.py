@@ -173,6 +173,16 @@ dim_date AS (
 """
 
 
+def landed_before_sql(moment: dt.datetime | None) -> str:
+    """The model's statement over only the rows landed before ``moment``, or over all."""
+    statement = RETAIL_MODEL_SQL
+    for entity in SPECS if moment else ():
+        landed = f"(SELECT * FROM raw_{entity} WHERE ingestion_timestamp < TIMESTAMPTZ '{moment:%Y-%m-%d} 00:00:00+00')"
+        statement = statement.replace(f"FROM raw_{entity}\n", f"FROM {landed}\n")
+    return statement
+
+
+
 # --- queries and statements of the model's tables -----------------------------------
 
 def calendar_for_orders(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from starling.plans import gold
 from starling.plans.layers import (
     GOLD_TABLES, build_dimension, build_fact, build_silver, run_gold_layer, silver_table,
 )
-from starling.plans.model import RETAIL_MODEL_SQL, RetailModel
+from starling.plans.model import RETAIL_MODEL_SQL, RetailModel, landed_before_sql
 from starling.plans.sales import SUM_MONEY
 from starling.plans.spec import SPECS
 from starling.sources.raw import read_raw
@@ -157,22 +157,11 @@ def fact_version_retention(spark: SparkSession, source_dir: str, keep: int = 3,
 STAR_SALES_CUBE_SQL = RETAIL_MODEL_SQL + STAR_SALES_CUBE
 
 
-def _landed_before(moment: dt.datetime | None) -> str:
-    """The model's statement over only the rows landed before ``moment``."""
-    if moment is None:
-        return RETAIL_MODEL_SQL
-    statement = RETAIL_MODEL_SQL
-    for entity in SPECS:
-        landed = f"(SELECT * FROM raw_{entity} WHERE ingestion_timestamp < TIMESTAMPTZ '{moment:%Y-%m-%d} 00:00:00+00')"
-        statement = statement.replace(f"FROM raw_{entity}\n", f"FROM {landed}\n")
-    return statement
-
-
 FACT_VERSION_RETENTION_SQL = "\nUNION ALL\n".join(
     f"SELECT {version} AS version, '{status}' AS status, "
-    + (f"(SELECT count(*) FROM ({_landed_before(moment)} SELECT * FROM fact_order_items))::BIGINT AS rows, "
+    + (f"(SELECT count(*) FROM ({landed_before_sql(moment)} SELECT * FROM fact_order_items))::BIGINT AS rows, "
        f"(SELECT CAST(coalesce(sum(total_price), 0) AS DECIMAL(20,2)) FROM "
-       f"({_landed_before(moment)} SELECT * FROM fact_order_items)) AS revenue"
+       f"({landed_before_sql(moment)} SELECT * FROM fact_order_items)) AS revenue"
        if status != "removed" else "CAST(NULL AS BIGINT) AS rows, CAST(NULL AS DECIMAL(20,2)) AS revenue")
     for version, (moment, status) in enumerate(
         zip((*VERSION_MOMENTS, None), ("removed", "removed", "kept", "kept", "current")), start=1)

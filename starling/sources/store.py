@@ -14,12 +14,14 @@ all as after.
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
 import hashlib
 import logging
 import uuid
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -41,6 +43,16 @@ def counts_of(observation: Observation) -> dict:
         return defaultdict(int)
 
 
+@dataclass(frozen=True)
+class StagedSlices:
+    """New slices of a table: the folders that counted before and that will count once these are published."""
+
+    name: str
+    before: list[str]
+    after: list[str]
+    rows: int
+
+
 class TableStore:
     """Named tables under ``root``; the root defaults to the session's shared folder."""
 
@@ -115,6 +127,21 @@ class TableStore:
             self._remove_own(path)
         return old
 
+    @contextlib.contextmanager
+    def scratch(self) -> Iterator[Callable[[DataFrame], DataFrame]]:
+        """A function that writes a DataFrame once and reads it back; what it wrote is removed when the block ends."""
+        folder = f"{self.root}/_scratch-{uuid.uuid4().hex}"
+
+        def written(df: DataFrame) -> DataFrame:
+            path = f"{folder}/{uuid.uuid4().hex}"
+            df.write.parquet(path)
+            return self.spark.read.schema(df.schema).parquet(path)
+
+        try:
+            yield written
+        finally:
+            self._remove_own(folder)
+
     # --- names for SQL ------------------------------------------------------------
 
     def publish(self, name: str) -> None:
@@ -229,7 +256,7 @@ class TableStore:
         p, fs = self._fs(f"{self.table_dir(name)}/manifests")
         return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.getPath().getName().isdigit()) if fs.exists(p) else []
 
-    def _slices(self, name: str) -> list[str]:
+    def slices(self, name: str) -> list[str]:
         """The slice folders that count, as ``column=value/_version=id``."""
         published = self._manifests(name)
         if not published:
@@ -252,14 +279,9 @@ class TableStore:
         if not fs.rename(draft, self._fs(f"{folder}/{number:012d}")[0]):
             raise RuntimeError(f"another writer replaced slices of {name} at the same time")
 
-    def replace_slices(self, df: DataFrame, name: str, slice_col: str, cluster_by: str | None = None,
-                       num_partitions: int | None = None, emptied: Sequence = ()) -> int:
-        """Replace exactly the ``slice_col`` values present in ``df``; other slices stay untouched.
-
-        Slices of the values in ``emptied`` are dropped in the same step, unless ``df`` has rows for them. ``df``
-        may be computed from the slices that it replaces. Folders that this store wrote and that no longer
-        count are removed.
-        """
+    def stage_slices(self, df: DataFrame, name: str, slice_col: str, cluster_by: str | None = None,
+                     num_partitions: int | None = None, emptied: Sequence = ()) -> StagedSlices:
+        """Write new slices that don't count yet; see ``replace_slices``."""
         version, base = uuid.uuid4().hex, self.slices_dir(name)
         keys = [slice_col] + ([cluster_by] if cluster_by else [])
         rows_obs = Observation(f"rows_{version[:8]}")
@@ -271,27 +293,44 @@ class TableStore:
         written = {f"{st.getPath().getParent().getName()}/_version={version}" for st in fs.globStatus(p) or []}
         values = {w.partition("/")[0] for w in written}
         values |= {f"{slice_col}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}" for v in emptied}
-        before = self._slices(name)
+        before = self.slices(name)
         after = [s for s in before if s.partition("/")[0] not in values] + sorted(written)
         if not after:  # a table without rows still has columns
             after = [f"{slice_col}=__HIVE_DEFAULT_PARTITION__/_version={version}"]
             self.spark.createDataFrame([], df.drop(slice_col).schema).write.parquet(f"{base}/{after[0]}")
-        self._publish(name, after)
-        for old in set(before) - set(after):
-            if (name, old) in self._written:
-                self._remove_own(f"{base}/{old}")
-        self._written.update((name, new) for new in after if new not in before)
-        return int(counts_of(rows_obs)["rows"])
+        return StagedSlices(name, before, after, int(counts_of(rows_obs)["rows"]))
+
+    def publish_slices(self, staged: StagedSlices) -> None:
+        """Make staged slices count, in one step. Folders that this store wrote and that no longer count are removed."""
+        self._publish(staged.name, staged.after)
+        for old in set(staged.before) - set(staged.after):
+            if (staged.name, old) in self._written:
+                self._remove_own(f"{self.slices_dir(staged.name)}/{old}")
+        self._written.update((staged.name, new) for new in staged.after if new not in staged.before)
+
+    def replace_slices(self, df: DataFrame, name: str, slice_col: str, cluster_by: str | None = None,
+                       num_partitions: int | None = None, emptied: Sequence = ()) -> int:
+        """Replace exactly the ``slice_col`` values present in ``df``; other slices stay untouched.
+
+        Slices of the values in ``emptied`` are dropped in the same step, unless ``df`` has rows for them. ``df``
+        may be computed from the slices that it replaces.
+        """
+        staged = self.stage_slices(df, name, slice_col, cluster_by, num_partitions, emptied)
+        self.publish_slices(staged)
+        return staged.rows
 
     def has_slices(self, name: str) -> bool:
         """True once some slice was published."""
         return bool(self._manifests(name))
 
     def read_slices(self, name: str, columns: Sequence[str] | None = None,
-                    slice_col: str | None = None) -> DataFrame:
-        """The stored slices; ``slice_col`` is read as the text it was written as, such as ``007``."""
+                    slice_col: str | None = None, staged: StagedSlices | None = None) -> DataFrame:
+        """The stored slices, or those that will count once ``staged`` is published.
+
+        ``slice_col`` is read as the text it was written as, such as ``007``.
+        """
         base = self.slices_dir(name)
-        reader, paths = self.spark.read.option("basePath", base), [f"{base}/{s}" for s in self._slices(name)]
+        reader, paths = self.spark.read.option("basePath", base), [f"{base}/{s}" for s in (staged.after if staged else self.slices(name))]
         df = reader.parquet(*paths)
         if slice_col:
             fields = [StructField(f.name, StringType()) if f.name == slice_col else f for f in df.schema]

@@ -134,7 +134,7 @@ def test_history_comes_first_and_then_single_nights(spark):
     assert [[r[0] for r in part.collect()] for part in incremental.backfill_and_nights(loads, 2)] == [days[:3], days[3:4], days[4:]]
 
 
-@pytest.mark.parametrize("step", ["_slices", "_publish"])
+@pytest.mark.parametrize("step", ["slices", "_publish"])
 def test_stopped_replacement_leaves_all_slices_as_before(spark, store, monkeypatch, step):
     rows = lambda n: spark.createDataFrame([("a", n), ("b", n)], "run STRING, n INT")
     read = lambda: sorted(tuple(r) for r in store.read_slices("stopped", ["run", "n"], slice_col="run").collect())
