@@ -14,11 +14,13 @@ from __future__ import annotations
 
 import contextlib
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starling.operators.changes import KeyedTable, compare
 from starling.operators.dedup import latest_per_key
 from starling.sources.store import TableStore
 
@@ -86,3 +88,23 @@ class LatestVersionTable:
             self.store.replace_slices(after_all, self.name, BUCKET_COL)
         finally:
             self.store._remove_own(staging)
+
+
+@dataclass
+class FollowingTable:
+    """A stored table whose rows follow from the newest versions of their keys by ``build``."""
+
+    table: KeyedTable
+    build: Callable[[DataFrame], DataFrame]
+
+    def follow(self, before: DataFrame, after: DataFrame) -> None:
+        """Store what a merge changes; called within ``LatestVersionTable.merge``, whose versions it is given."""
+        self.table.apply(compare(self.build(before), self.build(after), self.table.key))
+
+    def catch_up(self, versions: DataFrame) -> None:
+        """Store what changed for other reasons since the last merge, such as keys that other tables lacked."""
+        rows = self.build(versions)
+        self.table.apply(compare(self.table.read(rows.columns) if self.table.exists() else rows.limit(0), rows, self.table.key))
+
+    def read(self) -> DataFrame:
+        return self.table.read(self.table.store.read_slices(self.table.name).drop(self.table.slice_col).columns)

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from starling.functions.scalars import utc_date
 from starling.operators.checks import check_required_columns
-from starling.operators.upsert import DEFAULT_BUCKET_WIDTH, LatestVersionTable
+from starling.operators.changes import KeyedTable
+from starling.operators.upsert import DEFAULT_BUCKET_WIDTH, FollowingTable, LatestVersionTable
 from starling.plans import gold, silver
 from starling.plans.gold import FACT_COLUMNS
 from starling.plans.model import FACT_ORDER_ITEMS_SQL, SILVER_ORDER_ITEMS_SQL, RetailModel
@@ -27,6 +28,7 @@ log = logging.getLogger(__name__)
 BATCH_COL = "batch_id"
 BRONZE_BATCHES_TABLE = "bronze_order_items_batches"
 ORDER_ITEMS_STATE_TABLE = "silver_order_items_state"
+MERGED_ORDER_ITEMS_TABLE = "merged_order_items"
 FACT_MONTHS_TABLE = "fact_order_items_by_month"
 # Nightly loads that a job over a whole landing table applies one by one, after it took all older ones as a backfill.
 NIGHTLY_LOADS = 3
@@ -92,22 +94,39 @@ def current_order_items(state_rows: DataFrame, silver_orders: DataFrame, silver_
                         strict, deduplicated=True)
 
 
+def rejected_order_items(state_rows: DataFrame, silver_orders: DataFrame, silver_products: DataFrame) -> DataFrame:
+    """Newest stored versions that fail a check, as they landed, with the first check they fail as ``reason``."""
+    tagged = silver.annotate(ORDER_ITEMS, state_rows, {"orders": silver_orders, "products": silver_products})
+    tagged = tagged.withColumn("reason", silver.first_failed_check(ORDER_ITEMS)).where(F.col("reason").isNotNull())
+    return tagged.select(ORDER_ITEMS.key, "reason", *(c for c in state_rows.columns if c != ORDER_ITEMS.key))
+
+
+def stored_parents(store: TableStore, m: RetailModel) -> tuple[DataFrame, DataFrame]:
+    """Clean orders and products, written once so that every merge reads them instead of computing them again."""
+    store.replace(m.silver["orders"], "parent_orders", cluster_by="order_id")
+    store.replace(m.silver["products"], "parent_products", cluster_by="product_id")
+    return store.read("parent_orders"), store.read("parent_products")
+
+
 def silver_upsert_merge(spark: SparkSession, source_dir: str, store: TableStore | None = None,
                         bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
     """Merge the order-line loads into the stored table by key: the history at once, then night by night.
 
-    Returns the clean order lines of the merged table, which equal the silver
-    build over all loads.
+    After each merge the stored table holds the clean order lines of all loads so far: new versions replace
+    rows, or remove them where they fail a check.
     """
     store = store or TableStore.for_source(spark, source_dir)
     m = RetailModel(spark, source_dir)
-    loads = with_batch_ids(m.raw("order_items"))
+    raw = m.raw("order_items")
+    orders, products = stored_parents(store, m)
     state = order_items_state(store, bucket_width)
-    raw_cols = m.raw("order_items").columns
-    for load in backfill_and_nights(loads):
-        with state.merge(load.select(*raw_cols)):
-            log.info("merged a load of order lines")
-    return current_order_items(state.read().select(*raw_cols), m.silver["orders"], m.silver["products"], m.strict)
+    lines = FollowingTable(KeyedTable(store, MERGED_ORDER_ITEMS_TABLE, ORDER_ITEMS.key, bucket_width),
+                           lambda rows: current_order_items(rows, orders, products, m.strict))
+    lines.catch_up(state.read().select(*raw.columns) if state.exists() else raw.limit(0))
+    for load in backfill_and_nights(with_batch_ids(raw)):
+        with state.merge(load.select(*raw.columns)) as (before, after):
+            lines.follow(before, after)
+    return lines.read()
 
 
 # --- fact month refresh ------------------------------------------------------------------------

@@ -18,8 +18,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from starling.functions.scalars import fold_text
-from starling.operators.upsert import DEFAULT_BUCKET_WIDTH, LatestVersionTable
-from starling.plans.incremental import current_order_items
+from starling.operators.changes import KeyedTable
+from starling.operators.upsert import DEFAULT_BUCKET_WIDTH, FollowingTable, LatestVersionTable
+from starling.plans.incremental import current_order_items, rejected_order_items, stored_parents
 from starling.plans.model import RETAIL_MODEL_SQL, SILVER_ORDER_ITEMS_SQL, RetailModel
 from starling.plans.sales import SUM_MONEY
 from starling.plans.spec import ORDER_ITEMS, SHIPMENTS
@@ -69,13 +70,16 @@ class OrderLineUpserts:
 
     def __init__(self, store: TableStore, silver_orders: DataFrame, silver_products: DataFrame,
                  state_name: str, daily_name: str | None = None, bucket_width: int = DEFAULT_BUCKET_WIDTH,
-                 strict: bool = True):
+                 strict: bool = True, clean_name: str | None = None, rejected_name: str | None = None):
         self.store = store
         self.orders = silver_orders
         self.products = silver_products
         self.state = LatestVersionTable(store, state_name, ORDER_ITEMS.key, bucket_width=bucket_width)
         self.daily_name = daily_name
         self.strict = strict
+        builds = {clean_name: self.clean, rejected_name: lambda rows: rejected_order_items(rows, self.orders, self.products)}
+        self.following = {name: FollowingTable(KeyedTable(store, name, ORDER_ITEMS.key, bucket_width), build)
+                          for name, build in builds.items() if name}
 
     def clean(self, rows: DataFrame) -> DataFrame:
         return current_order_items(rows, self.orders, self.products, self.strict)
@@ -89,6 +93,8 @@ class OrderLineUpserts:
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         columns = [c for c in batch.columns]
         with self.state.merge(batch.select(*columns)) as (before, after):
+            for table in self.following.values():
+                table.follow(before, after)
             if self.daily_name and _applied_through(self.store, self.daily_name) < epoch:
                 delta = self._day_totals(after, 1).unionByName(self._day_totals(before, -1))
                 if self.store.exists(self.daily_name):
@@ -99,13 +105,15 @@ class OrderLineUpserts:
                 self.store.replace(daily, self.daily_name, num_partitions=1, tag=str(epoch))
         log.info("merged order-line batch %d", epoch)
 
-    def recount(self) -> None:
-        """Count the stored lines' days anew under today's orders and products.
+    def recount(self, landed: DataFrame) -> None:
+        """Bring stored tables in line with today's orders and products; ``landed`` tells the columns of order lines.
 
         Later batches then take back exactly what is counted, and lines whose order or product has arrived or changed
         since the last start count as they should. The last batch may have been counted but not stored; it
         counts as not applied, and applying it twice changes nothing.
         """
+        for table in self.following.values():
+            table.catch_up(self.state.read().select(*landed.columns) if self.state.exists() else landed.limit(0))
         if self.daily_name and self.state.exists():
             last = max(_applied_through(self.store, self.daily_name) - 1, -1)
             daily = self._day_totals(self.state.read(), 1)
@@ -116,22 +124,17 @@ class OrderLineUpserts:
         return self.clean(self.state.read())
 
 
-def _parents(store: TableStore, m: RetailModel) -> tuple[DataFrame, DataFrame]:
-    """Clean orders and products, written once so every micro-batch reads them instead of recomputing."""
-    store.replace(m.silver["orders"], "stream_parent_orders", cluster_by="order_id")
-    store.replace(m.silver["products"], "stream_parent_products", cluster_by="product_id")
-    return store.read("stream_parent_orders"), store.read("stream_parent_products")
-
-
 def start_order_line_stream(spark: SparkSession, landing: str, store: TableStore, silver_orders: DataFrame,
                             silver_products: DataFrame, state_name: str, daily_name: str | None = None,
                             max_files_per_trigger: int | None = None, available_now: bool = True,
-                            bucket_width: int = DEFAULT_BUCKET_WIDTH) -> OrderLineUpserts:
-    """Stream order-line landings into the keyed table, checkpointed next to it."""
-    schema = spark.read.parquet(landing if not landing.endswith("*") else landing[:-1]).schema
-    handler = OrderLineUpserts(store, silver_orders, silver_products, state_name, daily_name, bucket_width)
-    handler.recount()
-    stream = landing_stream(spark, landing, schema, max_files_per_trigger)
+                            bucket_width: int = DEFAULT_BUCKET_WIDTH, clean_name: str | None = None,
+                            rejected_name: str | None = None) -> OrderLineUpserts:
+    """Stream order-line landings into the keyed table, checkpointed next to it, and into the tables that follow from it."""
+    landed = spark.read.parquet(landing if not landing.endswith("*") else landing[:-1])
+    handler = OrderLineUpserts(store, silver_orders, silver_products, state_name, daily_name, bucket_width,
+                               clean_name=clean_name, rejected_name=rejected_name)
+    handler.recount(landed)
+    stream = landing_stream(spark, landing, landed.schema, max_files_per_trigger)
     _run(stream, handler, f"{store.table_dir(state_name)}/_checkpoint", available_now)
     return handler
 
@@ -140,19 +143,31 @@ def streaming_order_items_ingest(spark: SparkSession, source_dir: str, store: Ta
                                  landing: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the order-line landings into the clean order-line table; resumes from its checkpoint."""
     store = store or TableStore.for_source(spark, source_dir)
-    orders, products = _parents(store, RetailModel(spark, source_dir))
+    orders, products = stored_parents(store, RetailModel(spark, source_dir))
+    handler = start_order_line_stream(
+        spark, landing or landed_table_pattern(source_dir, "order_items"), store, orders, products,
+        "stream_order_items_state", max_files_per_trigger=max_files_per_trigger, clean_name="stream_order_items",
+    )
+    return handler.following["stream_order_items"].read()
+
+
+def stream_quarantine_rejects(spark: SparkSession, source_dir: str, store: TableStore | None = None,
+                              landing: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Order lines whose newest version fails a check, kept current from the stream with the first check they fail."""
+    store = store or TableStore.for_source(spark, source_dir)
+    orders, products = stored_parents(store, RetailModel(spark, source_dir))
     handler = start_order_line_stream(
         spark, landing or landed_table_pattern(source_dir, "order_items"), store, orders, products,
-        "stream_order_items_state", max_files_per_trigger=max_files_per_trigger,
+        "stream_quarantine_state", max_files_per_trigger=max_files_per_trigger, rejected_name="stream_rejected_order_items",
     )
-    return handler.current()
+    return handler.following["stream_rejected_order_items"].read()
 
 
 def streaming_revenue_by_day(spark: SparkSession, source_dir: str, store: TableStore | None = None,
                              landing: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Running lines and revenue per order day, kept current as order lines stream in."""
     store = store or TableStore.for_source(spark, source_dir)
-    orders, products = _parents(store, RetailModel(spark, source_dir))
+    orders, products = stored_parents(store, RetailModel(spark, source_dir))
     start_order_line_stream(
         spark, landing or landed_table_pattern(source_dir, "order_items"), store, orders, products,
         "stream_revenue_order_items_state", daily_name="stream_revenue_by_day",
@@ -205,6 +220,15 @@ def streaming_shipment_status_counts(spark: SparkSession, source_dir: str, store
 # arrived they equal the batch computations.
 STREAMING_ORDER_ITEMS_INGEST_SQL = SILVER_ORDER_ITEMS_SQL
 
+STREAM_QUARANTINE_REJECTS_SQL = RETAIL_MODEL_SQL + """
+SELECT order_item_id,
+       CASE WHEN NOT coalesce(price > 0, false) THEN 'rule:price' WHEN NOT coalesce(qty > 0, false) THEN 'rule:qty'
+            WHEN order_id IS NULL OR order_id NOT IN (SELECT order_id FROM silver_orders) THEN 'fk:order_id'
+            ELSE 'fk:product_id' END AS reason,
+       order_id, product_id, qty, price, ingestion_timestamp
+FROM latest_order_items WHERE order_item_id NOT IN (SELECT order_item_id FROM silver_order_items)
+"""
+
 STREAMING_REVENUE_BY_DAY_SQL = RETAIL_MODEL_SQL + """
 SELECT order_date, count(*)::BIGINT AS lines, CAST(sum(total_price) AS DECIMAL(20,2)) AS revenue
 FROM fact_order_items GROUP BY order_date

@@ -30,14 +30,16 @@ def test_order_lines_stream_in_any_order_and_survive_a_restart(spark, scratch_di
         land(spark, drop, f"part-{i}", [row], SCHEMAS["order_items"])
     landing_files = os.path.join(drop, "*", "*.parquet")
     first = landing.start_order_line_stream(spark, landing_files, store, orders, products, "state",
-                                            daily_name="daily", max_files_per_trigger=2)
+                                            daily_name="daily", max_files_per_trigger=2, clean_name="clean", rejected_name="rejected")
     for i, row in enumerate(rows[5:], start=5):         # more files land after a stop
         land(spark, drop, f"part-{i}", [row], SCHEMAS["order_items"])
     second = landing.start_order_line_stream(spark, landing_files, store, orders, products, "state",
-                                             daily_name="daily", max_files_per_trigger=2)
+                                             daily_name="daily", max_files_per_trigger=2, clean_name="clean", rejected_name="rejected")
     expected = silver.clean(ORDER_ITEMS, lines(spark), {"orders": orders, "products": products})
-    got = second.current()
-    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+    for got in (second.current(), second.following["clean"].read()):
+        assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+    rejected = {r["order_item_id"]: (r["reason"], r["price"]) for r in second.following["rejected"].read().collect()}
+    assert rejected == {1002: ("rule:price", -1.0)}
     fact = gold.fact_order_items(expected, orders)
     daily_expected = fact.groupBy("order_date").agg(F.count(F.lit(1)).alias("lines"),
                                                     F.sum("total_price").cast("decimal(20,2)").alias("revenue"))
