@@ -42,3 +42,11 @@ def change_periods(
         F.col(version_col).alias("valid_from"),
         F.lead(version_col).over(w).alias("valid_to"),
     ).withColumn("is_current", F.col("valid_to").isNull())
+
+
+def current_until(versions: DataFrame, key: str, order_col: str = "ingestion_timestamp") -> DataFrame:
+    """Adds ``current_until``, when the key's next version landed; NULL for the newest.
+
+    Of copies of a version all but one last no time at all, so a moment meets one row of each key at most.
+    """
+    return versions.withColumn("current_until", F.lead(order_col).over(Window.partitionBy(key).orderBy(order_col)))

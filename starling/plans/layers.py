@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import uuid
+from collections.abc import Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -257,7 +258,23 @@ def build_dimension(store: TableStore, name: str, dim: DataFrame, key: str) -> i
     return int(observed["rows"])
 
 
-def run_gold_layer(store: TableStore, silver: dict[str, DataFrame], raise_on_failure: bool = True,
+class StoredSilver(Mapping):
+    """The stored silver tables by entity, each opened when it is asked for."""
+
+    def __init__(self, store: TableStore) -> None:
+        self.store = store
+
+    def __getitem__(self, entity: str) -> DataFrame:
+        return self.store.read(silver_table(entity))
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(ENTITIES)
+
+    def __len__(self) -> int:
+        return len(ENTITIES)
+
+
+def run_gold_layer(store: TableStore, silver: Mapping[str, DataFrame], raise_on_failure: bool = True,
                    calendar_start: dt.date = gold.CALENDAR_START, calendar_end: dt.date = gold.CALENDAR_END,
                    silver_rows: dict[str, int] | None = None,
                    parallelism: int = DEFAULT_PARALLELISM) -> list[BuildResult]:
@@ -299,17 +316,18 @@ def run_gold_layer(store: TableStore, silver: dict[str, DataFrame], raise_on_fai
     return _finish("gold", results, raise_on_failure)
 
 
-def gold_layer(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+def gold_layer(spark: SparkSession, source_dir: str, store: TableStore | None = None, raise_on_failure: bool = True) -> DataFrame:
     """Build the star schema from the current silver tables; report status per table.
 
+    Each build opens only the tables that it reads, so an unreadable one fails no other build.
+
     Silver tables are read from the store when it holds them all, and are
     built from the landings first otherwise.
     """
     store = store or TableStore.for_source(spark, source_dir)
     if not all(store.exists(silver_table(e)) for e in ENTITIES):
         run_silver_layer(store, read_all_raw(spark, source_dir))
-    silver = {e: store.read(silver_table(e)) for e in ENTITIES}
-    return status_frame(spark, run_gold_layer(store, silver))
+    return status_frame(spark, run_gold_layer(store, StoredSilver(store), raise_on_failure))
 
 
 # --- end to end ---------------------------------------------------------------------------
@@ -331,8 +349,7 @@ def run_refresh(store: TableStore, landed: dict[str, DataFrame]) -> list[BuildRe
     else:
         silver = [BuildResult(e, "skipped", None, "skipped: bronze layer failed", None, "silver") for e in ENTITIES]
     if all(r.status == "ok" for r in silver):
-        gold_results = run_gold_layer(store, {e: store.read(silver_table(e)) for e in ENTITIES},
-                                      raise_on_failure=False, silver_rows={r.table_name: r.rows for r in silver})
+        gold_results = run_gold_layer(store, StoredSilver(store), raise_on_failure=False, silver_rows={r.table_name: r.rows for r in silver})
     else:
         gold_results = [BuildResult(t, "skipped", None, "skipped: silver layer failed", None, "gold")
                         for t in GOLD_TABLES]

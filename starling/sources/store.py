@@ -24,6 +24,7 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -145,10 +146,17 @@ class TableStore:
     # --- names for SQL ------------------------------------------------------------
 
     def publish(self, name: str) -> None:
-        """Make the table's current contents the view ``name`` of the session's catalog; publish again after a refresh."""
+        """Make the table's current contents the view ``name`` of the session's catalog; every refresh then renews it."""
         path = self.current_path(name)
         self.spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS SELECT * FROM parquet.`{path}`")
 
+    def is_published(self, name: str) -> bool:
+        """Whether the view ``name`` shows this table."""
+        try:
+            return f"{self.table_dir(name)}/" in self.spark.sql(f"SHOW CREATE TABLE `{name}`").first()[0]
+        except AnalysisException:  # there is no such view
+            return False
+
     # --- reading ------------------------------------------------------------------
 
     def read(self, name: str, columns: Sequence[str] | None = None) -> DataFrame:
@@ -228,6 +236,9 @@ class TableStore:
         """Make a staged version the table's current contents."""
         self._touch(f"{path}/{COMMIT_MARKER}")
         self._committed.add(path)
+        name = path.removeprefix(f"{self.root}/").rsplit("/", 1)[0]
+        if self.is_published(name):
+            self.publish(name)
 
     def discard(self, path: str) -> None:
         """Drop a staged version that failed its checks."""

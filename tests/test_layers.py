@@ -112,3 +112,18 @@ def test_fact_losing_lines_fails_and_keeps_the_old_fact(spark, store):
     fact = {r.table_name: r for r in results}["fact_order_items"]
     assert fact.status == "failed" and "check_row_count" in fact.error
     assert store.read("fact_order_items").count() == before
+
+
+def test_an_unreadable_table_fails_only_the_builds_that_read_it(spark, store, scratch_dir):
+    for entity, rows in frames(spark).items():
+        rows.write.parquet(os.path.join(scratch_dir, f"raw_{entity}.parquet"))
+    layers.silver_layer(spark, scratch_dir, store)
+    for entity, failed in (("payments", []), ("products", ["dim_products"])):
+        folder = store.current_path(layers.silver_table(entity)).removeprefix("file:")
+        for name in os.listdir(folder):
+            if name.endswith(".parquet"):
+                with open(os.path.join(folder, name), "wb") as file:
+                    file.write(b"deliberately damaged for this test")
+                os.path.exists(crc := os.path.join(folder, f".{name}.crc")) and os.remove(crc)
+        status = {r["table_name"]: r["status"] for r in layers.gold_layer(spark, scratch_dir, store, raise_on_failure=False).collect()}
+        assert [table for table, state in status.items() if state != "ok"] == failed

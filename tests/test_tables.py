@@ -49,10 +49,14 @@ def test_a_parent_without_rows_leaves_its_children_empty(spark, store):
 
 
 def test_a_refreshed_table_is_found_under_the_same_name(spark, store):
-    for rows in (3, 5):
-        store.replace(spark.range(rows), "published_numbers")
-        store.publish("published_numbers")
+    store.replace(spark.range(3), "published_numbers")
+    assert not store.is_published("published_numbers")
+    store.publish("published_numbers")
+    for rows, refreshing in ((5, store), (7, TableStore(spark, store.root))):  # also by another job
+        refreshing.replace(spark.range(rows), "published_numbers")
         assert spark.sql("SELECT count(*) FROM published_numbers").first()[0] == rows
+    TableStore(spark, f"{store.root}-other").replace(spark.range(1), "published_numbers")
+    assert spark.sql("SELECT count(*) FROM published_numbers").first()[0] == 7
 
 
 def test_only_own_versions_beyond_the_newest_are_removed(spark, store):
