@@ -7,6 +7,7 @@ looks at stretches of words with digits or ``@``; all other words are outside an
 
 from __future__ import annotations
 
+import bisect
 import random
 import re
 from collections.abc import Iterator
@@ -200,24 +201,38 @@ def trained_field(examples: int = 1500, seed: int = 3) -> SpanField:
     return field
 
 
+class Covered:
+    """The places that spans cover, joined where they overlap, so that looking one up takes few steps however many there are."""
+
+    def __init__(self, spans: list[Span]) -> None:
+        self.starts: list[int] = []
+        self.ends: list[int] = []
+        for start, end, _ in spans:  # by start
+            if self.ends and start < self.ends[-1]:
+                self.ends[-1] = max(self.ends[-1], end)
+            else:
+                self.starts.append(start)
+                self.ends.append(end)
+
+    def meets(self, start: int, end: int) -> bool:
+        """Whether some place from ``start`` to before ``end`` is covered."""
+        before = bisect.bisect_left(self.starts, end)
+        return before > 0 and self.ends[before - 1] > start
+
+
 def find_spans(text: str, field: SpanField) -> tuple[list[Span], list[Span]]:
     """The exact patterns' spans, and all spans: those, and the field's that overlap none of them."""
     if not _HINT.search(text):
         return [], []
     base = pattern_spans(text)
-    taken = [(start, end) for start, end, _ in base]
-    added, passed = [], 0
+    taken, added = Covered(base), []
     for stretch in _STRETCH.finditer(text):
-        while passed < len(taken) and taken[passed][1] <= stretch.start() and (passed == 0 or taken[passed - 1][1] <= taken[passed][1]):
-            passed += 1
-        near = [t for t in taken[max(0, passed - 4):] if t[0] < stretch.end() and t[1] > stretch.start()]
-        inside = [h.start() + stretch.start() for h in _HINT.finditer(stretch[0])]
-        if all(any(s <= i < e for s, e in near) for i in inside):
+        if all(taken.meets(hint.start(), hint.end()) for hint in _HINT.finditer(text, stretch.start(), stretch.end())):
             continue
         before = text[max(0, stretch.start() - 20):stretch.start()].rstrip(" :").rpartition(" ")[2]
         for start, end, kind in field.best(stretch[0], before):
             start, end = start + stretch.start(), end + stretch.start()
-            if not any(s < end and e > start for s, e in near):
+            if not taken.meets(start, end):
                 added.append((start, end, kind))
     return base, sorted([*base, *added], key=lambda s: (s[0], KINDS.index(s[2])))
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 
 import numpy as np
 import pandas as pd
@@ -21,6 +22,11 @@ VOCABULARY = "byte_bpe_50k.tiktoken"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+# White space as the pattern means it. Looking ahead from within a very long run of it fails, so such runs are found beforehand.
+LONG_SPACE = 1 << 16
+_SPACE = "[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+
+
 class Encoder:
     """A byte-level tokenizer that gives the byte length of each token of a text."""
 
@@ -28,12 +34,19 @@ class Encoder:
         pairs = [line.split() for line in ranks.splitlines() if line]
         known = {base64.b64decode(token): int(rank) for token, rank in pairs}
         self.encoding = tiktoken.Encoding("sections", pat_str=SPLIT, mergeable_ranks=known, special_tokens={})
+        self.unsplit = tiktoken.Encoding("unsplit", pat_str=r"[\s\S]+", mergeable_ranks=known, special_tokens={})
+        self.long_space = re.compile(f"{_SPACE}{{{LONG_SPACE},}}")
         self.lengths = np.zeros(max(known.values()) + 1, np.int64)
         for token, rank in known.items():
             self.lengths[rank] = len(token)
 
     def token_lengths(self, text: str) -> np.ndarray:
-        return self.lengths[self.encoding.encode_ordinary(text)]
+        tokens, at = [], 0
+        for run in self.long_space.finditer(text):
+            end = run.end() - (run.end() < len(text))  # the last one may belong to the word that follows
+            tokens += self.encoding.encode_ordinary(text[at:run.start()]) + self.unsplit.encode_ordinary(text[run.start():end])
+            at = end
+        return self.lengths[tokens + self.encoding.encode_ordinary(text[at:])]
 
 
 def attribute(token_lengths: np.ndarray, section_ends: np.ndarray) -> np.ndarray:

@@ -62,6 +62,23 @@ def test_personal_data_is_masked_and_the_field_adds_what_patterns_miss(spark, do
     assert masked[1][0] == docs.where("doc_id = 1").first()["text"] and masked[2] == (None, None) and masked[3] == ("", 0)
 
 
+def test_covered_places_are_those_of_any_span():
+    draw = random.Random(8)
+    for _ in range(300):
+        spans = sorted((a, a + draw.randint(1, 9), "ip") for a in draw.choices(range(40), k=draw.randint(0, 8)))
+        covered = personal_data.Covered(spans)
+        for start in range(50):
+            for end in range(start + 1, 50):
+                assert covered.meets(start, end) == any(a < end and b > start for a, b, _ in spans)
+
+
+def test_very_many_addresses_on_a_line_take_linear_time():
+    # made-up addresses
+    text = " ".join(f"10.0.{i // 250 % 250}.{i % 250}" for i in range(100_000))
+    base, spans = personal_data.find_spans(text, personal_data.trained_field(60))
+    assert len(base) == 100_000 and spans == base
+
+
 def test_long_runs_take_linear_time():
     field = personal_data.trained_field(60)
     for text in ("1" * 200_000, "a" * 200_000 + "@", "1 " * 2_000, "a-" * 100_000 + "1", "+1" * 50_000):

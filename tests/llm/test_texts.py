@@ -1,4 +1,5 @@
 import os
+import random
 
 import numpy as np
 
@@ -60,6 +61,18 @@ def test_section_counts_add_up(spark, documents):
         assert sum(r["n_tokens"] for r in own) == own[0]["doc_tokens"] == len(encoder.token_lengths(text))
 
 
+def test_long_white_space_gives_the_same_tokens(monkeypatch):
+    monkeypatch.setattr(token_counts, "LONG_SPACE", 5)
+    with open(f"{os.environ['TOKENIZER_DIR']}/{token_counts.VOCABULARY}", "rb") as file:
+        encoder = token_counts.Encoder(file.read())
+    draw = random.Random(9)
+    for _ in range(2000):
+        text = "".join(draw.choice(["a", "b1", ".", "é", *[draw.choice(" \n\t\r\xa0\u2003\x1c") * draw.randint(1, 12)] * 4]) for _ in range(draw.randint(0, 9)))
+        assert encoder.token_lengths(text).tolist() == encoder.lengths[encoder.encoding.encode_ordinary(text)].tolist()
+    for space in ("\n", " ", " \t"):
+        assert encoder.token_lengths(f"a{space * 1_000_000}b").sum() == len(space) * 1_000_000 + 2
+
+
 def test_mix_meets_its_targets(spark, documents):
     rows = [(i, "w " * (1 + i * 7 % 40), source) for i, source in enumerate(["a"] * 600 + ["b"] * 200 + ["c"] * 40 + [None] * 100)]
     mixed = mixing.mix_sources(documents([*rows, (5000, None, "a"), (5001, "", "empty"), rows[0]]).selectExpr("*", "'x' AS size"))
