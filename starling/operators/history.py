@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starling.operators.dedup import distinct_versions
+from starling.functions.scalars import utc_date
+from starling.operators.dedup import distinct_versions, latest_per_key
 
 
 def change_periods(
@@ -50,3 +52,21 @@ def current_until(versions: DataFrame, key: str, order_col: str = "ingestion_tim
     Of copies of a version all but one last no time at all, so a moment meets one row of each key at most.
     """
     return versions.withColumn("current_until", F.lead(order_col).over(Window.partitionBy(key).orderBy(order_col)))
+
+
+# Bounds of the first and the last period of a history by days.
+FIRST_DAY, LAST_DAY = dt.date(1900, 1, 1), dt.date(9999, 12, 31)
+
+
+def daily_periods(versions: DataFrame, key: str, tracked: Mapping[str, Column], carried: Mapping[str, Column] | None = None) -> DataFrame:
+    """Periods of days with unchanged ``tracked`` values per key, so that any date from ``FIRST_DAY`` on meets exactly one.
+
+    A day has the values of the newest version landed by its end (UTC); days before the first landing have those of that
+    first day. A period holds the dates from ``valid_from`` to before ``valid_to``.
+    """
+    daily = latest_per_key(versions.withColumn("_day", utc_date("ingestion_timestamp")), [key, "_day"])
+    periods = change_periods(daily, key, tracked, carried, "_day")
+    first = F.row_number().over(Window.partitionBy(key).orderBy("valid_from"))
+    return periods.withColumn("version", first).withColumn(
+        "valid_from", F.when(F.col("version") == 1, F.lit(FIRST_DAY)).otherwise(F.col("valid_from"))).withColumn(
+        "valid_to", F.coalesce("valid_to", F.lit(LAST_DAY)))

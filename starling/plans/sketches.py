@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starling.plans.model import RetailModel
+from starling.sources.store import TableStore
 
 # Relative standard deviation of the HyperLogLog++ distinct count.
 DISTINCT_RSD = 0.01
@@ -61,3 +64,38 @@ def heavy_products(fact: DataFrame, share: float = 0.01) -> DataFrame:
 def approx_heavy_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """Products that each make up at least 1% of all order lines, with their line counts."""
     return heavy_products(RetailModel(spark, source_dir).fact)
+
+
+# --- distinct buyers of any span, from stored monthly summaries ------------------------------------------
+
+BUYERS_TABLE = "buyers_by_month"
+SKETCH_BITS = 14  # 2^14 registers: a standard error under 1%
+
+
+def renew_buyer_summaries(store: TableStore, fact: DataFrame, months: Sequence[str] | None = None) -> None:
+    """Store lines and a mergeable sketch of the buyers of each of ``months``, those that a load touched, or of all.
+
+    Only those months' lines are read, and other months' summaries stay as they are. A month left without lines loses its summary.
+    """
+    lines = fact.where(F.col("order_month").isNotNull() if months is None else F.col("order_month").isin(list(months)))
+    summaries = lines.groupBy("order_month").agg(F.count(F.lit(1)).alias("lines"), F.hll_sketch_agg("customer_id", SKETCH_BITS).alias("buyers"))
+    store.replace_slices(summaries, BUYERS_TABLE, "order_month", num_partitions=1, emptied=months or ())
+
+
+def buyers_by_span(store: TableStore) -> DataFrame:
+    """(from_month, to_month, lines, customers_estimate) of every span between two stored months, from the summaries alone."""
+    months = store.read_slices(BUYERS_TABLE, ["order_month", "lines", "buyers"], "order_month").where(F.col("order_month").isNotNull())
+    known = months.agg(F.sort_array(F.collect_set("order_month")).alias("known"))  # as many as months have passed
+    # a month counts in every span that starts by it and ends with it or later
+    spans = months.join(F.broadcast(known), F.size("known") > 0)
+    spans = spans.withColumn("from_month", F.explode(F.expr("filter(known, m -> m <= order_month)")))
+    spans = spans.withColumn("to_month", F.explode(F.expr("filter(known, m -> m >= order_month)")))
+    return spans.groupBy("from_month", "to_month").agg(F.sum("lines").alias("lines"),
+                                                        F.hll_sketch_estimate(F.hll_union_agg("buyers")).cast("double").alias("customers_estimate"))
+
+
+def buyers_in_any_period(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Distinct buyers in any span of months, answered from stored monthly summaries."""
+    store = store or TableStore.for_source(spark, source_dir)
+    renew_buyer_summaries(store, RetailModel(spark, source_dir).fact)
+    return buyers_by_span(store)

@@ -24,7 +24,6 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -152,10 +151,8 @@ class TableStore:
 
     def is_published(self, name: str) -> bool:
         """Whether the view ``name`` shows this table."""
-        try:
-            return f"{self.table_dir(name)}/" in self.spark.sql(f"SHOW CREATE TABLE `{name}`").first()[0]
-        except AnalysisException:  # there is no such view
-            return False
+        return (self.spark.catalog.tableExists(f"`{name}`")
+                and f"{self.table_dir(name)}/" in self.spark.sql(f"SHOW CREATE TABLE `{name}`").first()[0])
 
     # --- reading ------------------------------------------------------------------
 
@@ -205,15 +202,15 @@ class TableStore:
         files with disjoint key ranges for data skipping.
         """
         path = self.new_version_path(name, tag)
-        n = num_partitions or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        tasks = [num_partitions] if num_partitions else []  # else Spark chooses by size
         cluster = [] if not cluster_by else [cluster_by] if isinstance(cluster_by, str) else list(cluster_by)
         laid_out = df
         if partition_by:
-            laid_out = df.repartitionByRange(n, partition_by, *cluster)
+            laid_out = df.repartitionByRange(*tasks, partition_by, *cluster)
             if cluster:
                 laid_out = laid_out.sortWithinPartitions(partition_by, *cluster)
         elif cluster:
-            laid_out = df.repartitionByRange(n, *cluster).sortWithinPartitions(*cluster)
+            laid_out = df.repartitionByRange(*tasks, *cluster).sortWithinPartitions(*cluster)
         # Observed above the range exchange: its sampling pass must not count rows.
         rows_obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
         writer_df = laid_out.observe(rows_obs, F.count(F.lit(1)).alias("rows"), *metrics)

@@ -76,6 +76,8 @@ CASES = {
     "raw_to_star_refresh": (layers.raw_to_star_refresh, layers.RAW_TO_STAR_REFRESH_SQL),
     "ingestion_run_log": (layers.ingestion_run_log, layers.INGESTION_RUN_LOG_SQL),
     "incremental_bronze_append": (incremental.incremental_bronze_append, incremental.INCREMENTAL_BRONZE_APPEND_SQL),
+    "scd2_dim_customers": (history.scd2_dim_customers, history.SCD2_DIM_CUSTOMERS_SQL),
+    "discount_from_list_price_by_month": (history.discount_from_list_price_by_month, history.DISCOUNT_FROM_LIST_PRICE_BY_MONTH_SQL),
     "stream_quarantine_rejects": (landing.stream_quarantine_rejects, landing.STREAM_QUARANTINE_REJECTS_SQL),
     "silver_upsert_merge": (incremental.silver_upsert_merge, incremental.SILVER_UPSERT_MERGE_SQL),
     "fact_incremental_month_refresh": (incremental.fact_incremental_month_refresh,

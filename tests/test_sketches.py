@@ -9,6 +9,7 @@ import pytest
 from comparison import data_root
 from starling.plans import sketches
 from starling.plans.model import RetailModel
+from starling.sources.store import TableStore
 
 
 @pytest.fixture(scope="module")
@@ -47,3 +48,18 @@ def test_heavy_products_are_all_there(fact):
     found = {r["product_id"]: r["lines_estimate"] for r in sketches.heavy_products(fact[0]).collect()}
     assert {p for p, n in lines.items() if n >= 0.01 * total} <= found.keys()
     assert all(lines[p] >= 0.009 * total and abs(lines[p] - n) <= 0.001 * total for p, n in found.items())
+
+
+def test_spans_are_answered_from_summaries_that_loads_renew(spark, scratch_dir):
+    rows = [(f"2023-{m:02}", c) for m in range(1, 7) for c in range(m * 300, m * 300 + 2000)]
+    fact = spark.createDataFrame([*rows, (None, 1), ("2023-01", 300)], "order_month string, customer_id long")
+    store = TableStore(spark, scratch_dir)
+    sketches.renew_buyer_summaries(store, fact.where("order_month != '2023-03'"))
+    sketches.renew_buyer_summaries(store, fact.where("order_month IN ('2023-03', '2023-05')"), ["2023-03"])  # reads one month
+    found = {(r["from_month"], r["to_month"]): r for r in sketches.buyers_by_span(store).collect()}
+    assert len(found) == 21
+    for (first, last), r in found.items():
+        span = [(m, c) for m, c in [*rows, ("2023-01", 300)] if first <= m <= last]
+        assert r["lines"] == len(span) and abs(r["customers_estimate"] / len({c for _, c in span}) - 1) < 0.05
+    sketches.renew_buyer_summaries(store, fact.limit(0), ["2023-06"])
+    assert sketches.buyers_by_span(store).count() == 15
