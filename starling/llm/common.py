@@ -19,6 +19,11 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def whole_row(frame: DataFrame) -> Column:
+    """All columns as one struct, which keeps them apart from columns that an operator adds, whatever their names."""
+    return F.struct(*(F.col(f"`{c.replace('`', '``')}`") for c in frame.columns))
+
+
 def utf8(column: str) -> Column:
     """The UTF-8 bytes of a text column, NULL as empty."""
     return F.coalesce(F.col(column), F.lit("")).cast("binary")

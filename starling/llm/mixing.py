@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starling.llm.common import WORD_PATTERN
+from starling.llm.common import WORD_PATTERN, whole_row
 
 MAX_COPIES = 3
 # Parts that each size class of a source is split into, so that one large source spreads over many tasks.
@@ -23,9 +23,9 @@ def _source_key() -> Column:
 
 
 def _with_strata(documents: DataFrame, seed: int) -> DataFrame:
-    """Adds ``_mix``: size in words, source key, size class (eight per doubling) and part."""
+    """Each document as ``row`` with its size in words, source key, size class (eight per doubling) and part."""
     size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD_PATTERN)).cast("long")
-    frame = documents.withColumn("_mix_size", size)
+    frame = documents.select(whole_row(documents).alias("row"), "doc_id", "source", size.alias("_mix_size"))
     size_class = F.floor(8 * F.log2(F.col("_mix_size") + 1)).cast("int")
     order = F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("_mix_size"))
     return (frame.withColumn("_mix_source", _source_key()).withColumn("_mix_class", size_class)
@@ -87,11 +87,11 @@ def mix_sources(documents: DataFrame, max_copies: int = MAX_COPIES, seed: int =
     copies = F.floor(offset + rate * end) - F.floor(offset + rate * (end - 1))
     return (placed.withColumn("copies", copies.cast("int")).withColumnRenamed("_mix_size", "size")
             .withColumn("taken", F.col("copies") * F.col("size"))
-            .select(*documents.columns, "size", "source_size", "target", "copies", "taken"))
+            .select("row.*", "size", "source_size", "target", "copies", "taken"))
 
 
 def emit_copies(mixed: DataFrame) -> DataFrame:
-    """One row for each copy that the mix takes, numbered from 1 in ``copy``; ``taken`` is then the copy's own words."""
+    """One row for each copy that the mix takes, numbered from 1 in ``copy``, which replaces a column of that name; ``taken`` is then the copy's own words."""
     return (mixed.where(F.col("copies") > 0).withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
             .withColumn("taken", F.col("size")))
 

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starling.llm.common import checkpointed, utf8
+from starling.llm.common import checkpointed, utf8, whole_row
 from starling.llm.components import connected_components
 
 SHINGLE_WORDS = 3
@@ -171,8 +171,8 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
             .mapInArrow(_links_of_sorted(max_bits), "a long, b long"))
 
 
-def near_duplicate_groups(rows: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
-    """``rows`` (``print``, ``member``) with ``first``: the least ``member`` of all rows whose fingerprints are connected.
+def group_firsts(rows: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """(print, first) for the fingerprints of ``rows`` (``print``, ``member``): the least ``member`` whose fingerprint is connected.
 
     Rows of one fingerprint are summed up before they are shuffled, and links join fingerprints,
     so many exact copies cost no more than one.
@@ -182,7 +182,7 @@ def near_duplicate_groups(rows: DataFrame, max_bits: int = MAX_BITS) -> DataFram
     linked = roots.withColumnRenamed("node", "print").join(firsts, "print")
     groups = linked.groupBy("root").agg(F.min("own").alias("shared"))
     shared = linked.join(groups, "root").select("print", "shared")
-    return rows.join(firsts.join(shared, "print", "left").select("print", F.coalesce("shared", "own").alias("first")), "print")
+    return firsts.join(shared, "print", "left").select("print", F.coalesce("shared", "own").alias("first"))
 
 
 def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
@@ -194,7 +194,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, ma
     """
     prints = checkpointed(documents.select(F.col("doc_id").alias("member"),
                                            fingerprint_column(shingle_words)(utf8("text")).alias("print")))
-    return near_duplicate_groups(prints, max_bits).select(
+    return prints.join(group_firsts(prints, max_bits), "print").select(
         F.col("member").alias("doc_id"), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"),
         F.col("first").alias("component_id"))
 
@@ -208,11 +208,11 @@ def keep_one_of_each_group(documents: DataFrame, shingle_words: int = SHINGLE_WO
     member = F.struct(F.col("doc_id").isNull().alias("none"), F.col("doc_id").alias("id"), row_key.alias("row"))
     prints = checkpointed(documents.select(member.alias("member"),
                                            fingerprint_column(shingle_words)(utf8("text")).alias("print")))
-    kept = near_duplicate_groups(prints, max_bits).select(F.col("first.row").alias("_kept_row")).distinct()
-    rows = documents.withColumn("_row", row_key)
-    found = rows.join(kept, F.col("_row") == F.col("_kept_row"), "left_semi")
-    place = F.row_number().over(Window.partitionBy("_row").orderBy("_row"))
-    return found.withColumn("_place", place).where("_place = 1").select(*documents.columns)
+    kept = group_firsts(prints, max_bits).select("first.row", "first.id").distinct()
+    rows = documents.select(whole_row(documents).alias("document"), row_key.alias("row"), F.col("doc_id").alias("id")).alias("rows")
+    found = rows.join(kept.alias("kept"), (F.col("rows.row") == F.col("kept.row")) & F.col("rows.id").eqNullSafe(F.col("kept.id")), "left_semi")
+    place = F.row_number().over(Window.partitionBy("row", "id").orderBy("row"))
+    return found.withColumn("place", place).where("place = 1").select("document.*")
 
 
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:

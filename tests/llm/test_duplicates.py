@@ -35,7 +35,7 @@ def test_links_connect_what_brute_force_connects(spark):
             a, b = sorted((find(i), find(int(j))))
             root[b] = a
     rows = spark.createDataFrame([(int(p), i) for i, p in enumerate(values.view(np.int64))], "print BIGINT, member INT")
-    found = {r["member"]: r["first"] for r in simhash.near_duplicate_groups(rows).collect()}
+    found = {r["member"]: r["first"] for r in rows.join(simhash.group_firsts(rows), "print").collect()}
     assert found == {i: find(i) for i in range(len(prints))}
 
 
