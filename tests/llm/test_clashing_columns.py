@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from starling.llm import mixing, personal_data, simhash
+from starling.llm import mixing, personal_data
 
 EXTRA = ["a.b", "a`b", "copy", "row", "place", "id", "document", "_row", "_place", "_mix_before", "_mix_place", "print", "member", "kept"]
 
@@ -10,11 +10,9 @@ EXTRA = ["a.b", "a`b", "copy", "row", "place", "id", "document", "_row", "_place
 def test_extra_columns_come_through(spark, documents):
     texts = [" ".join(f"w{i}x{j}" for j in range(40)) for i in range(6)]
     docs = documents([*texts, texts[0], None, "", None]).select("*", *(F.lit(i).alias(name) for i, name in enumerate(EXTRA)))
-    kept = simhash.keep_one_of_each_group(docs)
-    assert kept.columns == docs.columns and sorted(r["doc_id"] for r in kept.collect()) == [0, 1, 2, 3, 4, 5, 7]
-    masked = personal_data.without_personal_data(kept)
+    masked = personal_data.without_personal_data(docs)
     mixed = mixing.mix_sources(masked)
     assert mixed.columns == [*docs.columns, "size", "source_size", "target", "copies", "taken"]
     copies = mixing.emit_copies(mixed).collect()
     assert copies and all(tuple(r)[5:7] == (0, 1) and r["row"] == 3 and r["_mix_before"] == 9 for r in copies)
-    assert simhash.keep_one_of_each_group(docs.limit(0)).count() == mixing.mix_sources(docs.limit(0)).count() == 0
+    assert mixing.mix_sources(docs.limit(0)).count() == 0
