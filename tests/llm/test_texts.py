@@ -38,6 +38,23 @@ def test_blocks_between_the_bounds_of_a_text_are_kept():
     assert main_text.main_text(page).split("\n") == ["Head", text, "Linked", *(f"Source {i}" for i in range(4)), text]
 
 
+def test_text_ends_where_its_length_dives():
+    long = "Long text of the article. " * 10
+    text = long.strip()
+    for page in (f"<div><h1>Head</h1><p>{long}<p>End.</div><p>(c) Us", f"<div><h1>Head</h1><div>{long}</div><div>End.</div></div><div>(c) Us</div>",
+                 f"<p>We store {long[:90]}<article><h1>Head</h1><p>{long}<p>End.</article><p>(c) Us", f"<body><h1>Head</h1><p>{long}<p>End.</body>"):
+        assert main_text.main_text(page) == f"Head\n{text}\nEnd."
+    # an article element without much text gives way to the text beside it
+    assert main_text.main_text(f'<article><a href="x">Teaser</a></article><div><p>{long}<p>{long}</div>') == f"{text}\n{text}"
+
+
+def test_articles_keep_their_headers_and_what_they_say_of_menus():
+    long = "Long text of the article. " * 10
+    page = f"""<article><header><h1>Head</h1></header><div class="entry-header"><h2>Part</h2></div><p class="search-engines">Engines.
+        <div class="menu-of-the-day">Soup.</div><p>{long}</p><div class="comment-list"><p>Nice!</div><div class="ad">Buy</div></article>"""
+    assert main_text.main_text(page) == f"Head\nPart\nEngines.\nSoup.\n{long.strip()}"
+
+
 def test_pages_without_html(spark):
     pages = spark.createDataFrame([(1, "u", None), (1, "u", PAGE), (2, None, "")], "page_id INT, url STRING, html STRING")
     assert sorted(r["n_chars"] for r in main_text.extract_main_text(pages).collect()) == [0, 0, len(main_text.main_text(PAGE))]
