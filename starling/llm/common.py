@@ -35,18 +35,16 @@ def remainder_of_id(modulus: int) -> Column:
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, modulus: int, held_out: int,
-                    rows_per_class: int, max_bytes: int) -> DataFrame:
-    """(text, label) rows to learn from: at most ``rows_per_class`` documents of each label value.
+                    rows_per_class: int) -> DataFrame:
+    """(doc_id, text, label) rows to learn from: at most ``rows_per_class`` documents of each label value.
 
-    Documents whose ``remainder_of_id(modulus)`` is ``held_out`` are never taken. Texts over
-    ``max_bytes`` are left out whole, which bounds what the caller collects. The choice follows
-    a hash of the id, so reruns take the same rows.
+    Documents whose ``remainder_of_id(modulus)`` is ``held_out`` are never taken. The choice follows
+    a hash of the id, so reruns take the same rows. Texts are whole, however long.
     """
     known = (labels.where(F.col(label).isin(0, 1) & (remainder_of_id(modulus) != held_out))
              .groupBy("doc_id").agg(F.max(label).cast("int").alias("label")))
     # a sorted limit keeps each task's first rows only, so no task meets all labels of a value
     first = [known.where(F.col("label") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows_per_class) for value in (0, 1)]
     chosen = first[0].unionByName(first[1])
-    texts = documents.select("doc_id", "text").where(F.octet_length("text") <= max_bytes)
     # the sample holds two ids columns of at most 2 * rows_per_class rows, so it fits a broadcast
-    return texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "label")
+    return documents.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "label")

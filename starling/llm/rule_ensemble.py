@@ -18,8 +18,8 @@ from starling.llm.statistics import SHARES, text_statistics
 
 FEATURES = ("n_words", *SHARES)
 GOOD_FROM = 0.7
-# The labelled documents that are learned from: at most so many of each label, of at most so many bytes.
-SAMPLE_PER_CLASS, SAMPLE_BYTES = 5000, 1 << 20
+# The labelled documents that are learned from: at most so many of each label.
+SAMPLE_PER_CLASS = 5000
 HELD_OUT_OF, HELD_OUT = 4, 2
 TREES, DEPTH, CUTS, LEAST_ROWS = 20, 3, 16, 5
 PENALTY, ROUNDS = 0.002, 1500
@@ -117,7 +117,7 @@ class RuleEnsemble:
 
 def quality_model(documents: DataFrame, labels: DataFrame) -> RuleEnsemble:
     """An ensemble learned from a bounded sample of the labelled documents that are not held out."""
-    rows = labelled_sample(documents, labels, "quality", HELD_OUT_OF, HELD_OUT, SAMPLE_PER_CLASS, SAMPLE_BYTES)
+    rows = labelled_sample(documents, labels, "quality", HELD_OUT_OF, HELD_OUT, SAMPLE_PER_CLASS)
     stats = rows.select("doc_id", "label", text_statistics(utf8("text")).alias("s")).select("doc_id", "label", *(f"s.{f}" for f in FEATURES))
     learned = stats.toPandas().sort_values(["doc_id", *FEATURES])
     return RuleEnsemble.fit(learned[list(FEATURES)].to_numpy(float), learned["label"].to_numpy())

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starling.llm.common import checkpointed, utf8
+from starling.llm.common import checkpointed, utf8, whole_row
 from starling.llm.components import connected_components
 
 SHINGLE_WORDS = 3
@@ -31,6 +31,7 @@ REST_BITS = 22
 # Bits of the pattern that each level of the index adds, from the root down.
 LEVELS = (4, 4, 4, 4, 3, 3)
 PAIRS_AT_ONCE = 1 << 20
+FREQUENT = 1000
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -171,18 +172,32 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
             .mapInArrow(_links_of_sorted(max_bits), "a long, b long"))
 
 
-def near_duplicate_groups(rows: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
-    """``rows`` (``print``, ``member``) with ``first``: the least ``member`` of all rows whose fingerprints are connected.
+def first_of_prints(rows: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """(print, rows, first) for each fingerprint of ``rows`` (``print``, ``member``): how many rows have it, and the least
+    ``member`` of all rows connected to it.
 
     Rows of one fingerprint are summed up before they are shuffled, and links join fingerprints,
     so many exact copies cost no more than one.
     """
     roots = checkpointed(connected_components(near_links(rows, max_bits)))
-    firsts = rows.groupBy("print").agg(F.min("member").alias("own"))
+    firsts = rows.groupBy("print").agg(F.min("member").alias("own"), F.count(F.lit(1)).alias("rows"))
     linked = roots.withColumnRenamed("node", "print").join(firsts, "print")
     groups = linked.groupBy("root").agg(F.min("own").alias("shared"))
     shared = linked.join(groups, "root").select("print", "shared")
-    return rows.join(firsts.join(shared, "print", "left").select("print", F.coalesce("shared", "own").alias("first")), "print")
+    return firsts.join(shared, "print", "left").select("print", "rows", F.coalesce("shared", "own").alias("first"))
+
+
+def near_duplicate_groups(rows: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """``rows`` (``print``, ``member``) with ``first``: the least ``member`` of all rows whose fingerprints are connected.
+
+    Rows of frequent fingerprints stay where they are, so no task meets all rows of one. ``rows`` are read more than once.
+    """
+    firsts = checkpointed(first_of_prints(rows, max_bits))
+    total = firsts.agg(F.sum("rows")).first()[0] or 0
+    # fewer than FREQUENT fingerprints can have more than this share of the rows each, so they fit a broadcast
+    frequent = F.broadcast(firsts.where(F.col("rows") > total / FREQUENT).drop("rows"))
+    others = rows.join(frequent.select("print"), "print", "left_anti").join(firsts.drop("rows"), "print")
+    return rows.join(frequent, "print").unionByName(others)
 
 
 def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
@@ -204,15 +219,14 @@ def keep_one_of_each_group(documents: DataFrame, shingle_words: int = SHINGLE_WO
 
     Rows are told apart by id and text; of rows that repeat both, one stays.
     """
-    row_key = F.xxhash64(F.col("doc_id").isNull(), "doc_id", F.col("text").isNull(), "text")
-    member = F.struct(F.col("doc_id").isNull().alias("none"), F.col("doc_id").alias("id"), row_key.alias("row"))
+    # NULLs within equal structs are equal, so rows without an id are found again as well
+    member = F.struct(F.col("doc_id").isNull().alias("none"), F.col("doc_id").alias("id"), F.xxhash64(F.col("text").isNull(), "text").alias("hash"))
     prints = checkpointed(documents.select(member.alias("member"),
                                            fingerprint_column(shingle_words)(utf8("text")).alias("print")))
-    kept = near_duplicate_groups(prints, max_bits).select(F.col("first.row").alias("_kept_row")).distinct()
-    rows = documents.withColumn("_row", row_key)
-    found = rows.join(kept, F.col("_row") == F.col("_kept_row"), "left_semi")
-    place = F.row_number().over(Window.partitionBy("_row").orderBy("_row"))
-    return found.withColumn("_place", place).where("_place = 1").select(*documents.columns)
+    kept = first_of_prints(prints, max_bits).select(F.col("first").alias("member")).distinct()
+    found = documents.select(whole_row(documents).alias("row"), member.alias("member")).join(kept, "member", "left_semi")
+    place = F.row_number().over(Window.partitionBy("member").orderBy("member"))
+    return found.withColumn("place", place).where("place = 1").select("row.*")
 
 
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:

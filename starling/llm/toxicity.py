@@ -23,7 +23,7 @@ WIDTH, HIDDEN = 8, 8
 PLACE_BYTES = 8  # of a word that one place in a window stands for
 INPUTS = PLACE_BYTES + 2
 TOXIC_FROM = 0.7
-# The labelled documents that are learned from: at most so many of each label, of at most so many bytes.
+# The labelled documents that are learned from: at most so many of each label, and of longer ones a part of so many bytes.
 SAMPLE_PER_CLASS, SAMPLE_BYTES = 1500, 8000
 HELD_OUT_OF, HELD_OUT = 3, 1
 LEAST_PASSES, LEAST_UPDATES, BATCH, RATE = 8, 240, 128, 0.02
@@ -92,11 +92,23 @@ class Network:
         """Rows of ``vectors`` for input codes; 0 for inputs that were not learned."""
         bucket = lambda c: (c * _MIX >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
         if not hasattr(self, "_table"):
-            self._table = np.zeros(1 << BUCKET_BITS, np.int32)
-            self._table[bucket(self.known)] = np.arange(len(self.known))
-            self._table[bucket(self.known[:1])] = 0
+            own = bucket(self.known)
+            order = np.argsort(own, kind="stable").astype(np.int32)
+            shared = own[order[1:]] == own[order[:-1]]
+            self._table, self._next = np.zeros(1 << BUCKET_BITS, np.int32), np.zeros(len(order), np.int32)
+            firsts = order[np.r_[True, ~shared]]
+            self._table[own[firsts]] = firsts
+            self._next[order[:-1][shared]] = order[1:][shared]  # the next code of the same bucket
         found = self._table[bucket(codes)]
-        return np.where(self.known[found] == codes, found, 0)
+        wrong = self.known[found] != codes
+        more = np.nonzero(wrong & (self._next[found] > 0))
+        while len(more[0]):
+            found[more] = self._next[found[more]]
+            wrong[more] = self.known[found[more]] != codes[more]
+            go_on = wrong[more] & (self._next[found[more]] > 0)
+            more = tuple(m[go_on] for m in more)
+        found[wrong] = 0
+        return found
 
     def forward(self, words: np.ndarray, real: np.ndarray, keep: list | None = None) -> np.ndarray:
         """The windows' log-odds from ``words`` (WINDOW, WIDTH, windows); ``real`` (WINDOW, windows) marks where words are."""
@@ -240,9 +252,14 @@ def train(texts: list[bytes], labels: np.ndarray) -> Network:
 
 
 def toxicity_model(documents: DataFrame, labels: DataFrame) -> Network:
-    """A network trained on a bounded sample of the labelled documents that are not held out."""
-    rows = labelled_sample(documents, labels, "toxic", HELD_OUT_OF, HELD_OUT, SAMPLE_PER_CLASS, SAMPLE_BYTES)
-    rows = rows.withColumn("text", utf8("text")).orderBy(F.xxhash64("doc_id"), "doc_id").toPandas()
+    """A network trained on a bounded sample of the labelled documents that are not held out.
+
+    Of a text over ``SAMPLE_BYTES`` it sees a part of that size, at a place that follows from a hash of the id.
+    """
+    rows = labelled_sample(documents, labels, "toxic", HELD_OUT_OF, HELD_OUT, SAMPLE_PER_CLASS)
+    beyond = F.greatest(F.octet_length("text") - SAMPLE_BYTES, F.lit(0))
+    start = (F.pmod(F.xxhash64("doc_id", F.lit("part")), beyond + 1) + 1).cast("int")
+    rows = rows.withColumn("text", F.substring(utf8("text"), start, F.lit(SAMPLE_BYTES))).orderBy(F.xxhash64("doc_id"), "doc_id").toPandas()
     return train([bytes(t) for t in rows["text"]], rows["label"].to_numpy())
 
 

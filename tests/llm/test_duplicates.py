@@ -17,7 +17,8 @@ def test_fingerprint_is_the_majority_of_shingle_bits():
     assert simhash.fingerprint(b" \n ") == 0
 
 
-def test_links_connect_what_brute_force_connects(spark):
+def test_links_connect_what_brute_force_connects(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "FREQUENT", 150)  # so that the rows below have frequent fingerprints and rare ones
     draw = random.Random(4)
     prints = [draw.getrandbits(64) for _ in range(40)]
     for _ in range(400):  # chains of prints a few bits apart, in one dense heap and many small ones
@@ -34,6 +35,7 @@ def test_links_connect_what_brute_force_connects(spark):
         for j in np.flatnonzero(np.bitwise_count(values[:i] ^ value) <= 2):
             a, b = sorted((find(i), find(int(j))))
             root[b] = a
+    assert max(np.unique(values, return_counts=True)[1]) > len(values) / 150
     rows = spark.createDataFrame([(int(p), i) for i, p in enumerate(values.view(np.int64))], "print BIGINT, member INT")
     found = {r["member"]: r["first"] for r in simhash.near_duplicate_groups(rows).collect()}
     assert found == {i: find(i) for i in range(len(prints))}

@@ -26,6 +26,24 @@ def test_network_finds_held_out_toxic_texts():
     assert len(net.scores([b"", b"word " * 100_000])) == 2 and len(net.scores([])) == 0
 
 
+def test_long_texts_alone_teach_the_network(spark, documents):
+    made = [(f"{text} " * (1 + 9000 // len(text)), label) for text, label in made_up_texts(240, 4)]
+    assert all(len(text) > toxicity.SAMPLE_BYTES for text, _ in made)
+    labels = spark.createDataFrame([(i, label) for i, (_, label) in enumerate(made)], "doc_id BIGINT, toxic INT")
+    net = toxicity.toxicity_model(documents([t for t, _ in made]), labels)
+    test = list(made_up_texts(60, 5))
+    assert np.mean((net.scores([t.encode() for t, _ in test]) >= toxicity.TOXIC_FROM) == np.array([y for _, y in test])) > 0.9
+
+
+def test_every_learned_input_is_found(monkeypatch):
+    monkeypatch.setattr(toxicity, "BUCKET_BITS", 6)  # many inputs to a bucket
+    known = np.unique(np.random.default_rng(2).integers(0, 1 << 62, 300, np.uint64))
+    known[0] = 0
+    net = toxicity.Network.fresh(known, 0.5)
+    codes = np.concatenate([known, known + np.uint64(1)])[::-1].reshape(2, -1)
+    assert net.places(codes).ravel()[::-1].tolist() == [*range(len(known)), *[0] * len(known)]
+
+
 def test_known_stems_count_anywhere_in_a_word():
     train = list(made_up_texts(300, 1))
     net = toxicity.train([t.encode() for t, _ in train], np.array([y for _, y in train]))
@@ -117,7 +135,7 @@ def test_held_out_rows_are_never_learned_from(spark, documents):
     from starling.llm.common import labelled_sample
     docs = documents([(i, f"text {i}", "a") for i in range(200)] + [(1, "again", "a"), (None, "none", "a")])
     labels = spark.createDataFrame([(i, i % 2) for i in range(200)] + [(None, 1), (3, 1), (5, None)], "doc_id BIGINT, toxic INT")
-    rows = labelled_sample(docs, labels, "toxic", 3, 1, 20, 100).collect()
+    rows = labelled_sample(docs, labels, "toxic", 3, 1, 20).collect()
     assert rows and all(zlib.crc32(str(r["doc_id"]).encode()) % 3 != 1 for r in rows)
     assert sum(r["label"] == 1 for r in rows) <= 21
 
