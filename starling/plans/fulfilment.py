@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -157,6 +159,65 @@ def order_fulfilment_status(spark: SparkSession, source_dir: str) -> DataFrame:
     return fulfilment_state(m.silver["orders"], m.silver["shipments"])
 
 
+# --- order lifecycle ----------------------------------------------------------------
+
+SHIPMENT_STEPS = ("shipped", "delivered", "late")
+
+
+def milestones(raw: Mapping[str, DataFrame], silver: Mapping[str, DataFrame]) -> DataFrame:
+    """Per clean order, when it was placed, paid, shipped, delivered, reported late and returned: the first landing of each.
+
+    Payments and returns count if their newest version is clean. Shipments all count, whatever became of them later, and
+    belong to the order that their newest version names.
+    """
+    landed = F.min("ingestion_timestamp")
+    placed = raw["orders"].groupBy("order_id").agg(landed.alias("placed_at"))
+    paid = (silver["payments"].select("payment_id", "order_id")
+            .join(raw["payments"].groupBy("payment_id").agg(landed.alias("at")), "payment_id")
+            .groupBy("order_id").agg(F.min("at").alias("paid_at")))
+    steps = [f"{step}_at" for step in SHIPMENT_STEPS]
+    reported = [F.min(F.when(fold_text("status") == step, F.col("ingestion_timestamp"))).alias(f"{step}_at") for step in SHIPMENT_STEPS]
+    newest_order = F.max(F.struct("ingestion_timestamp", "order_id"))["order_id"].alias("order_id")
+    sent = (raw["shipments"].groupBy("shipment_id").agg(newest_order, *reported)
+            .groupBy("order_id").agg(*(F.min(step).alias(step) for step in steps)))
+    returned = (silver["returns"].select("return_id", "order_item_id")
+                .join(raw["returns"].groupBy("return_id").agg(landed.alias("at")), "return_id")
+                .groupBy("order_item_id").agg(F.min("at").alias("at"))
+                .join(silver["order_items"].select("order_item_id", "order_id"), "order_item_id")
+                .groupBy("order_id").agg(F.min("at").alias("returned_at")))
+    orders = silver["orders"].select("order_id", "customer_id", "order_date")
+    for moments in (placed, paid, sent, returned):
+        orders = orders.join(moments, "order_id", "left")
+    return orders.select("order_id", "customer_id", "order_date", "placed_at", "paid_at", *steps, "returned_at")
+
+
+def order_milestones(spark: SparkSession, source_dir: str) -> DataFrame:
+    """When each clean order reached each step of its life, to find where orders get stuck."""
+    m = RetailModel(spark, source_dir)
+    return milestones({entity: m.raw(entity) for entity in ("orders", "payments", "shipments", "returns")}, m.silver)
+
+
+ORDER_MILESTONES_SQL = RETAIL_MODEL_SQL + """,
+placed AS (SELECT order_id, min(ingestion_timestamp) AS placed_at FROM raw_orders GROUP BY 1),
+paid AS (
+  SELECT p.order_id, min(r.ingestion_timestamp) AS paid_at
+  FROM silver_payments p JOIN raw_payments r ON r.payment_id = p.payment_id GROUP BY 1),
+sent AS (
+  SELECT s.order_id,
+         min(r.ingestion_timestamp) FILTER (WHERE lower(trim(r.status, ' ')) = 'shipped') AS shipped_at,
+         min(r.ingestion_timestamp) FILTER (WHERE lower(trim(r.status, ' ')) = 'delivered') AS delivered_at,
+         min(r.ingestion_timestamp) FILTER (WHERE lower(trim(r.status, ' ')) = 'late') AS late_at
+  FROM latest_shipments s JOIN raw_shipments r ON r.shipment_id = s.shipment_id GROUP BY 1),
+returned AS (
+  SELECT i.order_id, min(r.ingestion_timestamp) AS returned_at
+  FROM silver_returns s JOIN raw_returns r ON r.return_id = s.return_id
+  JOIN silver_order_items i ON i.order_item_id = s.order_item_id GROUP BY 1)
+SELECT o.order_id, o.customer_id, o.order_date, placed_at, paid_at, shipped_at, delivered_at, late_at, returned_at
+FROM silver_orders o LEFT JOIN placed USING (order_id) LEFT JOIN paid USING (order_id)
+LEFT JOIN sent USING (order_id) LEFT JOIN returned USING (order_id)
+"""
+
+
 # --- returns -----------------------------------------------------------------------
 
 def refunds_over_line_total(silver_returns: DataFrame, silver_order_items: DataFrame) -> DataFrame:

@@ -7,9 +7,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starling.operators.layout import interleaved_ranks
 from starling.plans import gold
 from starling.plans.layers import (
     GOLD_TABLES, build_dimension, build_fact, build_silver, run_gold_layer, silver_table,
@@ -153,6 +154,28 @@ def fact_version_retention(spark: SparkSession, source_dir: str, keep: int = 3,
     return report
 
 
+# --- a layout for look-ups by product and by customer ------------------------------------------------
+
+LOOKUP_COLUMNS = ("product_id", "customer_id")
+
+
+def fact_clustered_layout(spark: SparkSession, source_dir: str, files: int = 64, store: TableStore | None = None) -> DataFrame:
+    """Store the fact once more in ``files`` files that each hold a narrow range of products and of customers; report the ranges.
+
+    Readers that look for one product or one customer skip most files by the ranges in the files' own statistics.
+    The line's id as last part of the order lets a product or customer with very many lines take several files.
+    """
+    store = store or TableStore.for_source(spark, source_dir)
+    fact = fact_order_items(spark, source_dir, store)
+    store.replace(fact, "fact_order_items_clustered", cluster_by=[interleaved_ranks(fact, LOOKUP_COLUMNS), "order_item_id"],
+                  num_partitions=files)
+    ranges = [f(c).alias(f"{f.__name__}_{c}") for c in LOOKUP_COLUMNS for f in (F.min, F.max)]
+    stored = store.read("fact_order_items_clustered").groupBy(F.col("_metadata.file_path").alias("file"))
+    # one row a file, so numbering them in one task is bounded by ``files``
+    number = F.row_number().over(Window.orderBy("file")).alias("file_no")
+    return stored.agg(F.count(F.lit(1)).alias("lines"), *ranges).where("lines > 0").select(number, "lines", *(f"{f}_{c}" for c in LOOKUP_COLUMNS for f in ("min", "max")))
+
+
 # The two reports stated in DuckDB SQL over the raw tables, for tests.
 STAR_SALES_CUBE_SQL = RETAIL_MODEL_SQL + STAR_SALES_CUBE
 

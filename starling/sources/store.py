@@ -24,7 +24,7 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -185,7 +185,7 @@ class TableStore:
         df: DataFrame,
         name: str,
         partition_by: str | None = None,
-        cluster_by: str | Sequence[str] | None = None,
+        cluster_by: str | Sequence[str | Column] | None = None,
         metrics: Sequence = (),
         num_partitions: int | None = None,
         tag: str | None = None,
@@ -242,7 +242,7 @@ class TableStore:
         self._remove_own(path)
 
     def replace(self, df: DataFrame, name: str, partition_by: str | None = None,
-                cluster_by: str | Sequence[str] | None = None, num_partitions: int | None = None,
+                cluster_by: str | Sequence[str | Column] | None = None, num_partitions: int | None = None,
                 tag: str | None = None) -> int:
         """Replace a table's whole contents; returns the rows written.
 

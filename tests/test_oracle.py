@@ -5,7 +5,7 @@ import os
 import pytest
 
 from comparison import data_root, duck_rows, spark_rows
-from starling.plans import basket, customers, fulfilment, history, incremental, layers, model, monitor, quality, sales, tables
+from starling.plans import basket, customers, fulfilment, history, identities, incremental, layers, model, monitor, quality, sales, tables
 from starling.streaming import landing
 
 CASES = {
@@ -52,6 +52,8 @@ CASES = {
                                     fulfilment.LATE_SHIPMENT_RATE_BY_STORE_SQL),
     "carrier_performance": (fulfilment.carrier_performance, fulfilment.CARRIER_PERFORMANCE_SQL),
     "order_fulfilment_status": (fulfilment.order_fulfilment_status, fulfilment.ORDER_FULFILMENT_STATUS_SQL),
+    "order_milestones": (fulfilment.order_milestones, fulfilment.ORDER_MILESTONES_SQL),
+    "customer_identities": (identities.customer_identities, identities.CUSTOMER_IDENTITIES_SQL),
     "refund_exceeds_line_total": (fulfilment.refund_exceeds_line_total, fulfilment.REFUND_EXCEEDS_LINE_TOTAL_SQL),
     "net_revenue_by_month": (fulfilment.net_revenue_by_month, fulfilment.NET_REVENUE_BY_MONTH_SQL),
     "return_rate_by_category": (fulfilment.return_rate_by_category, fulfilment.RETURN_RATE_BY_CATEGORY_SQL),

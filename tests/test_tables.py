@@ -5,6 +5,7 @@ import os
 
 import pytest
 
+from comparison import data_root
 from retail_rows import frames
 from starling.plans import gold, layers, tables
 from starling.sources.store import TableStore
@@ -69,3 +70,15 @@ def test_only_own_versions_beyond_the_newest_are_removed(spark, store):
     assert later.remove_old_versions("numbers", keep=2) == []
     assert [spark.read.parquet(p).count() for p in later.version_paths("numbers")] == [1, 3, 4]
     assert later.read("numbers").count() == 4
+
+
+def test_clustered_fact_lets_look_ups_by_either_column_skip_files(spark, store):
+    source = os.path.join(data_root(), "sf0.001")
+    files = tables.fact_clustered_layout(spark, source, store=store).collect()
+    fact, stored = store.read("fact_order_items", gold.FACT_COLUMNS), store.read("fact_order_items_clustered")
+    assert stored.columns == fact.columns and sorted(stored.collect()) == sorted(fact.collect())
+    assert 48 <= len(files) <= 80 and sum(f["lines"] for f in files) == fact.count()
+    for column in tables.LOOKUP_COLUMNS:
+        values = [r[0] for r in fact.select(column).collect()]
+        read = sum(f[f"min_{column}"] <= v <= f[f"max_{column}"] for v in values for f in files) / len(values) / len(files)
+        assert read <= 0.3
