@@ -5,20 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starling.session import shared_dir
-
 # ASCII white space separates words; every other byte, UTF-8 included, belongs to a word.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 
-def checkpointed(frame: DataFrame) -> DataFrame:
-    """``frame`` computed once and written to the shared checkpoint folder, so lost executors cost no recomputation."""
-    context = frame.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_dir(frame.sparkSession))
-    return frame.checkpoint()
-
-
 def whole_row(frame: DataFrame) -> Column:
     """All columns as one struct, which keeps them apart from columns that an operator adds, whatever their names."""
     return F.struct(*(F.col(f"`{c.replace('`', '``')}`") for c in frame.columns))

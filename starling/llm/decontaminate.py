@@ -15,7 +15,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starling.llm.common import checkpointed, utf8
+from starling.llm.common import utf8
+from starling.session import checkpointed
 
 WINDOW_WORDS = 10
 BLOCK_WORDS = 3

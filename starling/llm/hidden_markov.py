@@ -20,8 +20,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starling.llm.common import checkpointed, remainder_of_id, utf8
-from starling.session import shared_dir
+from starling.llm.common import remainder_of_id, utf8
+from starling.session import checkpointed, shared_dir
 
 STATES = 12
 ENDINGS = 1 << 11  # kinds of words that are not frequent; frequent words follow as kinds of their own

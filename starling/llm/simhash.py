@@ -19,8 +19,9 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starling.llm.common import checkpointed, utf8, whole_row
-from starling.llm.components import connected_components
+from starling.llm.common import utf8, whole_row
+from starling.operators.components import connected_components
+from starling.session import checkpointed
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2

@@ -11,8 +11,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starling.llm.common import checkpointed, utf8
+from starling.llm.common import utf8
 from starling.llm.statistics import COUNTS, VARIETY, text_statistics
+from starling.session import checkpointed
 
 KEEP_FROM = 0.5
 ROUNDS = 100

@@ -4,7 +4,6 @@ import numpy as np
 import xxhash
 
 from starling.llm import simhash
-from starling.llm.components import connected_components
 
 
 def test_fingerprint_is_the_majority_of_shingle_bits():
@@ -41,13 +40,6 @@ def test_links_connect_what_brute_force_connects(spark, monkeypatch):
     assert found == {i: find(i) for i in range(len(prints))}
 
 
-def test_components_of_a_long_chain(spark):
-    links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101), (101, 101)], "a BIGINT, b BIGINT")
-    roots = {r["node"]: r["root"] for r in connected_components(links).collect()}
-    assert roots == {**dict.fromkeys(range(61), 0), 100: 100, 101: 100}
-    assert connected_components(links.limit(0)).count() == 0
-
-
 def test_one_row_of_each_group_stays(spark, documents):
     text = "one two three four five six seven eight"
     docs = documents([(7, text, "a"), (3, text.upper(), "b"), (3, text.upper(), "b"), (None, text, "c"), (9, "something else entirely here", "a"),
