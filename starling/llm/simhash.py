@@ -26,9 +26,10 @@ from starling.session import checkpointed
 SHINGLE_WORDS = 3
 MAX_BITS = 2
 HASH_SEED = 42
-# Widths of the six blocks of a fingerprint, from the lowest bit up.
+# Widths of the six blocks of a fingerprint, from the lowest bit up. Two blocks hold REST_BITS at most, the other four KEPT_BITS.
 BLOCKS = (11, 11, 11, 11, 10, 10)
 REST_BITS = 22
+KEPT_BITS = 44
 # Bits of the pattern that each level of the index adds, from the root down.
 LEVELS = (4, 4, 4, 4, 3, 3)
 PAIRS_AT_ONCE = 1 << 20
@@ -64,12 +65,14 @@ def _file_under_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         prints = batch.column("print").to_numpy().view(np.uint64)
         blocks = [(prints >> np.uint64(s)) & np.uint64((1 << w) - 1) for s, w in zip(starts, BLOCKS)]
         for table, free in enumerate(combinations(range(6), 2)):
-            bucket, rest = np.full(len(prints), table, np.uint64), np.zeros(len(prints), np.uint64)
+            bucket, rest = np.zeros(len(prints), np.uint64), np.zeros(len(prints), np.uint64)
             for i, (block, width) in enumerate(zip(blocks, BLOCKS)):
                 if i in free:
                     rest = (rest << np.uint64(width)) | block
                 else:
                     bucket = (bucket << np.uint64(width)) | block
+            # above the widest choice of blocks, so buckets of different choices never meet
+            bucket |= np.uint64(table << KEPT_BITS)
             rank = rest.copy()
             for shift in (1, 2, 4, 8, 16):  # the place of a value in Gray order is its running parity
                 rank ^= rank >> np.uint64(shift)

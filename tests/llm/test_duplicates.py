@@ -40,6 +40,14 @@ def test_links_connect_what_brute_force_connects(spark, monkeypatch):
     assert found == {i: find(i) for i in range(len(prints))}
 
 
+def test_fingerprint_zero_joins_no_other_groups(spark):
+    draw = random.Random(6)
+    firsts = [draw.getrandbits(63) for _ in range(60)]
+    rows = [(0, 0)] + [(p ^ b, 2 * i + b + 1) for i, p in enumerate(firsts) for b in (0, 1)]
+    found = simhash.near_duplicate_groups(spark.createDataFrame(rows, "print BIGINT, member INT")).collect()
+    assert {r["member"]: r["first"] for r in found} == {0: 0} | {m: m - (m + 1) % 2 for _, m in rows[1:]}
+
+
 def test_one_row_of_each_group_stays(spark, documents):
     text = "one two three four five six seven eight"
     docs = documents([(7, text, "a"), (3, text.upper(), "b"), (3, text.upper(), "b"), (None, text, "c"), (9, "something else entirely here", "a"),
