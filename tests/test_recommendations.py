@@ -3,6 +3,7 @@
 import datetime as dt
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -42,3 +43,22 @@ def test_blocks_of_products_give_the_same_as_all_at_once(spark, fact):
     whole, parts = (sorted((r["customer_id"], r["rank"], r["product_id"]) for r in recommendations.best_new_products(customers, products, bought, 4, block).collect())
                     for block in (1000, 40))
     assert sum(a != b for a, b in zip(whole, parts)) < 0.01 * len(whole) and len(whole) == len(parts)
+
+
+def test_search_finds_the_best_and_skips_weak_regions():
+    draw = np.random.default_rng(3)
+    ids, features = draw.permutation(4000) * 7, draw.normal(size=(4000, 3)).astype(np.float32)
+    features[:, 2] = np.floor(draw.random(4000) * 200)  # with equal scores once taste is left out
+    for taste in (1.0, 0.0):
+        part = (features * [taste, taste, 1]).astype(np.float32)
+        customers = np.c_[draw.normal(size=(20, 2)), np.ones(20)].astype(np.float32)
+        bought = [ids[np.argsort(-part[:, 2])[:n]] for n in range(20)]
+        catalogue = recommendations.Catalogue(ids, part, 100)
+        weakest = catalogue.high[2].argmin()
+        catalogue.features[weakest] = None  # must not be read
+        found = {}
+        for customer, product, _ in zip(*catalogue.best(customers, bought, 6)):
+            found.setdefault(int(customer), []).append(int(product))
+        for i, (scores, own) in enumerate(zip(customers @ part.T, bought)):
+            order = [int(ids[j]) for j in np.lexsort((ids, -scores)) if ids[j] not in own]
+            assert found[i] == order[:6]
