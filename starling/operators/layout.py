@@ -20,16 +20,22 @@ def interleaved_ranks(rows: DataFrame, columns: Sequence[str], bits: int = RANK_
     """
     shares = [i / 2 ** bits for i in range(1, 2 ** bits)]
     borders = rows.approxQuantile(list(columns), shares, BORDER_ERROR)
-    ranks = [_rank(F.col(column).cast("double"), found) for column, found in zip(columns, borders)]
-    key = F.lit(0).cast("long")
-    for bit in reversed(range(bits)):
-        for rank in ranks:
-            key = key * 2 + F.shiftright(rank, bit).bitwiseAND(F.lit(1))
+    first, *others = (_spread_rank(F.col(column).cast("double"), found, len(columns)) for column, found in zip(columns, borders))
+    key = first
+    for spread in others:
+        key = key * 2 + spread
     return key
 
 
-def _rank(value: Column, borders: Sequence[float]) -> Column:
-    """How many of ``borders`` are at most ``value``; 0 for NULL."""
-    if not borders:
-        return F.lit(0)
-    return F.when(value.isNull(), 0).otherwise(F.size(F.filter(F.array(*map(F.lit, borders)), lambda border: border <= value)))
+def _spread_rank(value: Column, borders: Sequence[float], gap: int) -> Column:
+    """How many of ``borders`` are at most ``value``, 0 for NULL, with that number's bits ``gap`` places apart.
+
+    The comparisons halve the borders, and the bits are spread beforehand, so a row costs one comparison for each bit.
+    """
+    def within(low: int, high: int) -> Column:
+        if low == high:
+            return F.lit(sum((low >> bit & 1) << bit * gap for bit in range(low.bit_length()))).cast("long")
+        middle = (low + high) // 2
+        return F.when(value < borders[middle], within(low, middle)).otherwise(within(middle + 1, high))
+
+    return F.when(value.isNull(), F.lit(0).cast("long")).otherwise(within(0, len(borders)))

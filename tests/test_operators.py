@@ -1,5 +1,6 @@
 """Operators against brute-force statements of what they compute, on rows the tests build."""
 
+import bisect
 import datetime as dt
 import itertools
 import random
@@ -12,6 +13,7 @@ from starling.operators.basket import pair_counts
 from starling.operators.dedup import latest_per_key
 from starling.operators.history import change_periods
 from starling.operators.keys import foreign_key_filter
+from starling.operators.layout import interleaved_ranks
 from starling.operators.ranking import top_k_with_ties
 
 
@@ -78,3 +80,14 @@ def test_money_rounding_matches_printed_decimal(spark):
     got = [(r[0], r[1]) for r in df.select(to_money("p"), line_total("q", to_money("p"))).collect()]
     assert got == [(Decimal("1.01"), Decimal("3.03")), (Decimal("0.00"), Decimal("0.00")),
                    (Decimal("2.68"), Decimal("5.36")), (Decimal("-1.01"), Decimal("-1.01"))]
+
+
+def test_interleaved_ranks_take_the_bits_of_each_rank_in_turn(spark):
+    draw = random.Random(8)
+    rows = spark.createDataFrame([(draw.choice([None, 3, draw.randrange(500)]), draw.randrange(90)) for _ in range(700)], "a INT, b INT")
+    borders = rows.approxQuantile(["a", "b"], [i / 8 for i in range(1, 8)], 0.002)
+    ranked = rows.withColumn("key", interleaved_ranks(rows, ["a", "b"], bits=3))
+    for row in ranked.collect():
+        a, b = (0 if v is None else bisect.bisect_right(found, v) for v, found in zip(row, borders))
+        assert row["key"] == int("".join(x + y for x, y in zip(f"{a:03b}", f"{b:03b}")), 2)
+    assert "lambda" not in ranked._jdf.queryExecution().toString()  # comparing a value with all borders is slow
