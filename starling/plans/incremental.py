@@ -148,9 +148,10 @@ def refresh_fact_months(store: TableStore, state: LatestVersionTable, load: Data
     their new clean versions. Other months' files are not touched.
     """
     keys = load.select(ORDER_ITEMS.key).distinct()
-    with state.merge(load) as (_, after):
-        new_fact = gold.fact_order_items(current_order_items(after, silver_orders, silver_products, strict),
-                                         silver_orders)
+    with state.merge(load) as (_, after), store.scratch() as written:
+        # written once, since both the touched months and their new contents are read from it
+        new_fact = written(gold.fact_order_items(current_order_items(after, silver_orders, silver_products, strict),
+                                                 silver_orders))
         touched, stored = new_fact.select("order_month"), store.has_slices(name)
         if stored:
             # files are laid out by line id, so the load's range of ids skips most of them
@@ -178,10 +179,10 @@ def fact_incremental_month_refresh(spark: SparkSession, source_dir: str, store:
     m = RetailModel(spark, source_dir)
     raw_cols = m.raw("order_items").columns
     loads = with_batch_ids(m.raw("order_items"))
+    orders, products = stored_parents(store, m)
     state = LatestVersionTable(store, "fact_refresh_order_items_state", ORDER_ITEMS.key, bucket_width=bucket_width)
     for load in backfill_and_nights(loads):
-        refresh_fact_months(store, state, load.select(*raw_cols), m.silver["orders"],
-                            m.silver["products"], strict=m.strict)
+        refresh_fact_months(store, state, load.select(*raw_cols), orders, products, strict=m.strict)
     return store.read_slices(FACT_MONTHS_TABLE, list(FACT_COLUMNS), slice_col="order_month")
 
 

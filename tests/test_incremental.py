@@ -151,3 +151,10 @@ def test_stopped_replacement_leaves_all_slices_as_before(spark, store, monkeypat
     assert read() == [("a", 3)]
     store.replace_slices(rows(4).limit(0), "stopped", "run", emptied=["a"])
     assert read() == []
+
+
+def test_month_refresh_reads_stored_parents(spark, store, scratch_dir):
+    for entity, rows in frames(spark).items():
+        rows.write.parquet(os.path.join(scratch_dir, f"raw_{entity}.parquet"))
+    assert incremental.fact_incremental_month_refresh(spark, scratch_dir, store).count() == 4
+    assert store.exists("parent_orders") and store.exists("parent_products")
