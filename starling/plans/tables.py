@@ -98,17 +98,34 @@ def dim_customers(spark: SparkSession, source_dir: str, store: TableStore | None
 
 # --- SQL over the star tables by name ------------------------------------------------------
 
+# Distinct orders and customers are counted by marking the first line of each, so all subtotals are plain sums and lines are
+# shuffled once. An order has one date and one customer, and a customer one signup year, so only the other attributes part them.
 STAR_SALES_CUBE = """
-SELECT grouping(d.year) = 0 AS by_year, grouping(p.category_id) = 0 AS by_category,
-       grouping(year(c.signup_date)) = 0 AS by_signup_year,
-       d.year, p.category_id, year(c.signup_date) AS signup_year,
-       count(DISTINCT f.order_id) AS orders, count(DISTINCT f.customer_id) AS customers,
-       CAST(coalesce(sum(f.total_price), 0) AS DECIMAL(20,2)) AS revenue
-FROM fact_order_items f
-LEFT JOIN dim_date d ON f.order_date = d.date
-LEFT JOIN dim_products p ON f.product_id = p.product_id
-LEFT JOIN dim_customers c ON f.customer_id = c.customer_id
-GROUP BY CUBE (d.year, p.category_id, year(c.signup_date))
+WITH lines AS (
+  SELECT d.year, p.category_id, year(c.signup_date) AS signup_year, f.customer_id, f.order_id, f.total_price
+  FROM fact_order_items f
+  LEFT JOIN dim_date d ON f.order_date = d.date
+  LEFT JOIN dim_products p ON f.product_id = p.product_id
+  LEFT JOIN dim_customers c ON f.customer_id = c.customer_id),
+marked AS (
+  SELECT year, category_id, signup_year, total_price,
+         row_number() OVER (PARTITION BY customer_id, order_id ORDER BY category_id) = 1 AS new_order,
+         row_number() OVER (PARTITION BY customer_id, order_id, category_id ORDER BY year) = 1 AS new_order_category,
+         row_number() OVER (PARTITION BY customer_id ORDER BY year, category_id) = 1 AS new_customer,
+         row_number() OVER (PARTITION BY customer_id, year ORDER BY category_id) = 1 AS new_customer_year,
+         row_number() OVER (PARTITION BY customer_id, category_id ORDER BY year) = 1 AS new_customer_category,
+         row_number() OVER (PARTITION BY customer_id, year, category_id ORDER BY order_id) = 1 AS new_customer_year_category
+  FROM lines)
+SELECT grouping(year) = 0 AS by_year, grouping(category_id) = 0 AS by_category, grouping(signup_year) = 0 AS by_signup_year,
+       year, category_id, signup_year,
+       CASE WHEN grouping(category_id) = 0 THEN count_if(new_order_category) ELSE count_if(new_order) END AS orders,
+       CASE WHEN grouping(year) = 0 AND grouping(category_id) = 0 THEN count_if(new_customer_year_category)
+            WHEN grouping(year) = 0 THEN count_if(new_customer_year)
+            WHEN grouping(category_id) = 0 THEN count_if(new_customer_category)
+            ELSE count_if(new_customer) END AS customers,
+       CAST(coalesce(sum(total_price), 0) AS DECIMAL(20,2)) AS revenue
+FROM marked
+GROUP BY CUBE (year, category_id, signup_year)
 """
 
 
@@ -177,7 +194,18 @@ def fact_clustered_layout(spark: SparkSession, source_dir: str, files: int = 64,
 
 
 # The two reports stated in DuckDB SQL over the raw tables, for tests.
-STAR_SALES_CUBE_SQL = RETAIL_MODEL_SQL + STAR_SALES_CUBE
+STAR_SALES_CUBE_SQL = RETAIL_MODEL_SQL + """
+SELECT grouping(d.year) = 0 AS by_year, grouping(p.category_id) = 0 AS by_category,
+       grouping(year(c.signup_date)) = 0 AS by_signup_year,
+       d.year, p.category_id, year(c.signup_date) AS signup_year,
+       count(DISTINCT f.order_id) AS orders, count(DISTINCT f.customer_id) AS customers,
+       CAST(coalesce(sum(f.total_price), 0) AS DECIMAL(20,2)) AS revenue
+FROM fact_order_items f
+LEFT JOIN dim_date d ON f.order_date = d.date
+LEFT JOIN dim_products p ON f.product_id = p.product_id
+LEFT JOIN dim_customers c ON f.customer_id = c.customer_id
+GROUP BY CUBE (d.year, p.category_id, year(c.signup_date))
+"""
 
 
 FACT_VERSION_RETENTION_SQL = "\nUNION ALL\n".join(

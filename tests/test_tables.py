@@ -82,3 +82,11 @@ def test_clustered_fact_lets_look_ups_by_either_column_skip_files(spark, store):
         values = [r[0] for r in fact.select(column).collect()]
         read = sum(f[f"min_{column}"] <= v <= f[f"max_{column}"] for v in values for f in files) / len(values) / len(files)
         assert read <= 0.3
+
+
+def test_sales_cube_multiplies_lines_only_for_its_subtotals(spark, store, landed):
+    cube = tables.star_sales_cube(spark, landed, store)
+    assert cube._jdf.queryExecution().optimizedPlan().toString().count("Expand") == 1
+    total = cube.where("NOT by_year AND NOT by_category AND NOT by_signup_year").first()
+    fact = store.read("fact_order_items")
+    assert (total["orders"], total["customers"]) == tuple(fact.select(column).distinct().count() for column in ("order_id", "customer_id"))
