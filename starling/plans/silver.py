@@ -117,13 +117,14 @@ def annotate(spec: TableSpec, raw: DataFrame, parents: dict[str, DataFrame] | No
     parents = parents or {}
     df = latest_per_key(raw, spec.key).withColumn("_rule", first_failed_rule(spec))
     for i, fk in enumerate(spec.foreign_keys):
-        keys = (
-            parents[fk.parent].select(F.col(fk.parent_column).alias(f"_pk{i}"))
-            .where(F.col(f"_pk{i}").isNotNull()).distinct()
-            .withColumn(f"_has{i}", F.lit(True))
-        )
-        if SPECS[fk.parent].bounded and keys.count() <= broadcast_max_keys:
-            keys = F.broadcast(keys)
+        keys = parents[fk.parent].select(F.col(fk.parent_column).alias(f"_pk{i}")).where(F.col(f"_pk{i}").isNotNull())
+        if SPECS[fk.parent].bounded and keys.distinct().count() <= broadcast_max_keys:
+            keys = F.broadcast(keys.distinct())
+        else:
+            # Keys alone take so few shuffled bytes that Spark would merge their partitions until one task sorts
+            # many millions of them. It leaves a given number of partitions as it is.
+            keys = keys.repartition(int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions")), f"_pk{i}").distinct()
+        keys = keys.withColumn(f"_has{i}", F.lit(True))
         df = df.join(keys, df[fk.column] == keys[f"_pk{i}"], "left").drop(f"_pk{i}")
         df = df.withColumn(f"_has{i}", F.coalesce(F.col(f"_has{i}"), F.lit(False)))
     return df

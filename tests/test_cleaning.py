@@ -129,3 +129,16 @@ def test_line_returned_with_an_unknown_refund_counts_as_returned(spark):
     assert net_revenue(fact, returns).first()["returned_lines"] == 1
     products = spark.createDataFrame([(5, 3)], "product_id BIGINT, category_id INT")
     assert category_returns(fact, products, returns).first()["return_rate"] == 0.5
+
+
+def test_parents_keys_stay_spread_over_tasks(spark):
+    lines = spark.range(20000).withColumnRenamed("id", "order_item_id")
+    returns = spark.range(40).selectExpr("id AS return_id", "id * 1000 AS order_item_id", "1D AS refund", "TIMESTAMP '2023-01-01' AS ingestion_timestamp")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        tagged = silver.annotate(SPECS["returns"], returns, {"order_items": lines}).select("return_id", "_has0", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert sorted(r["return_id"] for r in tagged if r["_has0"]) == list(range(20)) and len(tagged) == 40
+    assert len({r["task"] for r in tagged}) == int(spark.conf.get("spark.sql.shuffle.partitions"))
