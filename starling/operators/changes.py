@@ -38,7 +38,7 @@ class KeyedTable:
     """
 
     def __init__(self, store: TableStore, name: str, key: str, width: int = 1 << 20, slice_col: str | None = None) -> None:
-        self.store, self.name, self.key = store, name, key
+        self.store, self.name, self.key, self.width = store, name, key, width
         self.slice_col = slice_col or "_keys"
         self.slice = F.col(slice_col) if slice_col else F.floor(F.col(key) / F.lit(width)).cast("long")
 
@@ -66,6 +66,16 @@ class KeyedTable:
             rows = kept.join(changes.select(self.key), self.key, "left_anti").select(*columns).unionByName(new)
         return self.store.stage_slices(rows.withColumn(self.slice_col, self.slice), self.name, self.slice_col, self.key, emptied=touched)
 
+    def stage_first(self, rows: DataFrame) -> tuple[DataFrame, StagedSlices]:
+        """Write the first rows of a new table, without publishing them; also gives them as changes (see ``compare``)."""
+        sliced, by_keys = rows.withColumn(self.slice_col, self.slice), self.slice_col == "_keys"
+        if by_keys:  # in sixteenths of a slice: cuts that need no look at the rows, so counts observed in ``rows`` hold
+            tasks = int(self.store.spark.conf.get("spark.sql.shuffle.partitions"))
+            sliced = sliced.repartition(tasks, F.floor(F.col(self.key) * 16 / F.lit(self.width)))
+        staged = self.store.stage_slices(sliced, self.name, self.slice_col, self.key, dealt=by_keys)
+        stored = self.read(rows.columns, staged).select(self.key, F.struct(*rows.columns).alias("after"))
+        return stored.select(self.key, F.lit(None).cast(stored.schema["after"].dataType).alias("before"), "after"), staged
+
     def apply(self, changes: DataFrame) -> None:
         """Store the table with ``changes`` in one step; applying them again leaves it as it is."""
         self.store.publish_slices(self.stage(changes))

@@ -58,20 +58,28 @@ class LatestVersionTable:
         without error, so tables derived inside the block are written before
         the merge commits: a rerun after a stop sees the same before and
         after rows. The staging folder is removed when the block ends.
+        A new table needs no staging folder: its buckets are written once and
+        count when the block ends without error.
         """
-        spark = self.store.spark
         incoming = self._bucket(load)
+        if not self.exists():
+            first = self.store.stage_slices(latest_per_key(incoming, self.key, self.version_col), self.name, BUCKET_COL)
+            after = self.store.read_slices(self.name, load.columns, staged=first)
+            try:
+                yield after.limit(0), after
+            except BaseException:
+                self.store.discard_slices(first)
+                raise
+            self.store.publish_slices(first)
+            return
+        spark = self.store.spark
         load_keys = incoming.select(self.key).distinct()
         columns = incoming.columns
-        if self.exists():
-            # one number for each ``bucket_width`` keys; listing them prunes the stored partitions
-            touched = [r[0] for r in incoming.select(BUCKET_COL).distinct().collect()]
-            stored = self.store.read_slices(self.name).where(F.col(BUCKET_COL).isin(touched)).select(*columns)
-            before = stored.join(load_keys, self.key, "left_semi")
-            merged = latest_per_key(stored.unionByName(incoming), self.key, self.version_col)
-        else:
-            before = spark.createDataFrame([], incoming.schema)
-            merged = latest_per_key(incoming, self.key, self.version_col)
+        # one number for each ``bucket_width`` keys; listing them prunes the stored partitions
+        touched = [r[0] for r in incoming.select(BUCKET_COL).distinct().collect()]
+        stored = self.store.read_slices(self.name).where(F.col(BUCKET_COL).isin(touched)).select(*columns)
+        before = stored.join(load_keys, self.key, "left_semi")
+        merged = latest_per_key(stored.unionByName(incoming), self.key, self.version_col)
         staging = f"{self.store.table_dir(self.name)}/_staging-{uuid.uuid4().hex}"
         try:
             tagged_after = merged.join(load_keys.withColumn("_in_load", F.lit(True)), self.key, "left")

@@ -68,6 +68,14 @@ class StarTables:
                 publishing.push(lambda error, *_: None if error else self.store.publish_slices(staged))
                 return staged
 
+            def merged(table: KeyedTable, difference: DataFrame) -> tuple[DataFrame, StagedSlices]:
+                """The changes of a table, computed once, and the table with them. All rows of a new table are changes."""
+                if table.exists():
+                    known = written(difference)
+                    return known, later(table.stage(known))
+                known, staged = table.stage_first(side(difference, "after"))
+                return known, later(staged)
+
             for e in ENTITIES:
                 earlier = self.read(f"bronze_{e}", load_id).count() if before[f"bronze_{e}"] else 0
                 changed[f"bronze_{e}"] = {"inserted": later(self._bronze(e, load[e], load_id)).rows - earlier}
@@ -75,19 +83,16 @@ class StarTables:
             for e, spec in SPECS.items():
                 _, latest = publishing.enter_context(self.newest[e].merge(load[e].select(*self.landing_columns[e])))
                 difference, steps = self._clean_changes(spec, latest, clean, changes)
-                changes[e] = written(difference)
+                changes[e], staged = merged(self.silver[e], difference)
                 log.info("silver %s, rows cleaned anew: %s", e, {step: int(counts_of(seen)["rows"]) for step, seen in steps.items()})
-                staged = later(self.silver[e].stage(changes[e]))
                 clean[e] = self.silver[e].read(changes[e].schema["after"].dataType.names, staged)
                 changed[f"silver_{e}"] = count_changes(changes[e])
             for name, (e, build) in DIMENSIONS.items():
                 new, table = build(side(changes[e], "after")), self.gold[name]
                 old = table.read(new.columns).join(changes[e].select(table.key), table.key, "left_semi") if table.exists() else new.limit(0)
-                difference = written(compare(old, new, table.key))
-                later(self.gold[name].stage(difference))
+                difference, _ = merged(table, compare(old, new, table.key))
                 changed[name] = count_changes(difference)
-            difference = written(self._fact_changes(clean, changes))
-            staged = later(self.gold["fact_order_items"].stage(difference))
+            difference, staged = merged(self.gold["fact_order_items"], self._fact_changes(clean, changes))
             changed["fact_order_items"] = count_changes(difference)
             lines, facts = clean["order_items"].count(), self.gold["fact_order_items"].read(gold.FACT_COLUMNS, staged).count()
             if lines != facts:
@@ -105,7 +110,7 @@ class StarTables:
         check_required_columns(load, SPECS[entity].required)
         if not load.where(F.col(SPECS[entity].key).isNull()).isEmpty():
             raise ValueError(f"check_nulls failed: {entity} has rows without {SPECS[entity].key}")
-        return self.store.stage_slices(load.withColumn("_load", F.lit(load_id)), f"bronze_{entity}", "_load", SPECS[entity].key, emptied=[load_id])
+        return self.store.stage_slices(load.withColumn("_load", F.lit(load_id)), f"bronze_{entity}", "_load", emptied=[load_id], dealt=True)
 
     def _clean_changes(self, spec: TableSpec, latest: DataFrame, clean: dict[str, DataFrame], changes: dict[str, DataFrame]) -> tuple[DataFrame, dict[str, Observation]]:
         """How the clean table changes through the load's newest versions and through parents that entered or left.
@@ -137,13 +142,15 @@ class StarTables:
 
     def _fact_changes(self, clean: dict[str, DataFrame], changes: dict[str, DataFrame]) -> DataFrame:
         """How the fact changes through changed lines and through orders with another customer or date."""
-        orders, lines = changes["orders"], clean["order_items"]
+        orders, lines, fact = changes["orders"], clean["order_items"], self.gold["fact_order_items"]
+        if not fact.exists():
+            first = gold.fact_order_items(lines, clean["orders"])
+            return compare(first.limit(0), first, "order_item_id")
         moved = orders.where("before.customer_id IS DISTINCT FROM after.customer_id OR before.order_date IS DISTINCT FROM after.order_date")
         keys = changes["order_items"].select("order_item_id").union(
             lines.join(moved.select("order_id"), "order_id", "left_semi").select("order_item_id")).distinct()
         after = gold.fact_order_items(lines.join(keys, "order_item_id", "left_semi"), clean["orders"])
-        fact = self.gold["fact_order_items"]
-        before = fact.read(gold.FACT_COLUMNS).join(keys, "order_item_id", "left_semi") if fact.exists() else after.limit(0)
+        before = fact.read(gold.FACT_COLUMNS).join(keys, "order_item_id", "left_semi")
         return compare(before, after, "order_item_id")
 
 

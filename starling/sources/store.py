@@ -288,14 +288,17 @@ class TableStore:
             raise RuntimeError(f"another writer replaced slices of {name} at the same time")
 
     def stage_slices(self, df: DataFrame, name: str, slice_col: str, cluster_by: str | None = None,
-                     num_partitions: int | None = None, emptied: Sequence = ()) -> StagedSlices:
-        """Write new slices that don't count yet; see ``replace_slices``."""
+                     num_partitions: int | None = None, emptied: Sequence = (), dealt: bool = False) -> StagedSlices:
+        """Write new slices that don't count yet; see ``replace_slices``.
+
+        Rows that are ``dealt`` already are written by the tasks that hold them, without another shuffle.
+        """
         version, base = uuid.uuid4().hex, self.slices_dir(name)
         keys = [slice_col] + ([cluster_by] if cluster_by else [])
         rows_obs = Observation(f"rows_{version[:8]}")
         # a given number keeps small tables with very many slices from being written by one task
         spread = num_partitions or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        out = df.repartitionByRange(spread, *keys).observe(rows_obs, F.count(F.lit(1)).alias("rows")).withColumn("_version", F.lit(version))
+        out = (df if dealt else df.repartitionByRange(spread, *keys)).observe(rows_obs, F.count(F.lit(1)).alias("rows")).withColumn("_version", F.lit(version))
         out.write.mode("append").partitionBy(slice_col, "_version").parquet(base)
         p, fs = self._fs(f"{base}/*/_version={version}")
         written = {f"{st.getPath().getParent().getName()}/_version={version}" for st in fs.globStatus(p) or []}
@@ -316,6 +319,11 @@ class TableStore:
                 self._remove_own(f"{self.slices_dir(staged.name)}/{old}")
         self._written.update((staged.name, new) for new in staged.after if new not in staged.before)
 
+    def discard_slices(self, staged: StagedSlices) -> None:
+        """Remove staged slices that were not published."""
+        for new in set(staged.after) - set(staged.before):
+            self._remove_own(f"{self.slices_dir(staged.name)}/{new}")
+
     def replace_slices(self, df: DataFrame, name: str, slice_col: str, cluster_by: str | None = None,
                        num_partitions: int | None = None, emptied: Sequence = ()) -> int:
         """Replace exactly the ``slice_col`` values present in ``df``; other slices stay untouched.

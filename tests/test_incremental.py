@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from retail_rows import SCHEMAS, frames
+from starling.operators.changes import KeyedTable, count_changes
 from starling.operators.upsert import LatestVersionTable
 from starling.plans import gold, incremental, silver
 from starling.plans.spec import ORDER_ITEMS
@@ -95,6 +96,23 @@ def test_merge_reports_before_and_after(spark, store):
         assert sorted((r["order_item_id"], r["qty"]) for r in after.collect()) == [(1000, 1)]
 
 
+def test_rows_of_a_new_table_are_written_once(spark, store):
+    state, clean = LatestVersionTable(store, "newest_lines", "order_item_id"), KeyedTable(store, "clean_lines", "order_item_id", width=4)
+    with pytest.raises(KeyError), state.merge(lines(spark)) as (_, after):
+        raise KeyError
+    assert not state.exists() and not any(os.scandir(f"{store.slices_dir('newest_lines')}/_bucket=0"))
+    with state.merge(lines(spark)) as (before, after):
+        assert before.isEmpty() and not state.exists()
+        written = set(after.inputFiles())
+        changes, staged = clean.stage_first(after)
+        assert count_changes(changes) == {"inserted": 5, "updated": 0, "deleted": 0}
+        changed = set(changes.inputFiles())
+    store.publish_slices(staged)
+    assert set(state.read().inputFiles()) == written
+    stored = clean.read(after.columns)
+    assert set(stored.inputFiles()) == changed and same_rows(stored, state.read().select(*after.columns))
+
+
 def test_month_refresh_rewrites_only_touched_months(spark, store):
     orders, products = parents(spark)
     state = LatestVersionTable(store, "fact_state", ORDER_ITEMS.key, bucket_width=2)
